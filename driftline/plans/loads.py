@@ -39,6 +39,7 @@ REQUIRED = tuple(P.Var(n, s, 1 if n in ("PRES", "TEMP", "PSAL") else 0) for n, s
 @dataclass(frozen=True)
 class Store:
     root: str
+    cursor_dir: str | None = None
 
     @property
     def profiles(self) -> str:
@@ -50,7 +51,7 @@ class Store:
 
     @property
     def cursor(self) -> str:
-        return f"{self.root}/cursor"
+        return self.cursor_dir or f"{self.root}/cursor"
 
     @property
     def decoded(self) -> str:
