@@ -40,6 +40,15 @@ def juld_to_timestamp(juld: Column) -> Column:
     return F.when(valid_juld(juld), F.timestamp_micros(micros))
 
 
+def juld_month(juld: Column) -> Column:
+    """``yyyy-MM`` of the UTC observation day, computed on dates so the
+    session time zone plays no part; null where the timestamp is null."""
+    micros = F.round(juld * F.lit(86_400_000_000.0))
+    days = F.floor(micros / F.lit(86_400_000_000.0)).cast("int")
+    day = F.date_add(F.lit("1950-01-01").cast("date"), days)
+    return F.when(valid_juld(juld), F.date_format(day, "yyyy-MM"))
+
+
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance on a sphere of radius 6371 km."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

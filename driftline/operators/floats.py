@@ -17,7 +17,7 @@ from driftline.functions.geo import (
     EARTH_RADIUS_KM,
     JULD_FILL,
     haversine_km,
-    juld_to_timestamp,
+    juld_month,
     unit_vector,
     valid_juld,
     valid_position,
@@ -53,7 +53,7 @@ def cell_month(df: DataFrame, cell_degrees: int = 5) -> DataFrame:
         {
             "cell_lat": (F.floor(F.col("latitude") / cell_degrees) * cell_degrees).cast("int"),
             "cell_lon": (F.floor(F.col("longitude") / cell_degrees) * cell_degrees).cast("int"),
-            "month": F.date_format(juld_to_timestamp(F.col("juld")), "yyyy-MM"),
+            "month": juld_month(F.col("juld")),
         }
     )
 
