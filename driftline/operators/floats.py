@@ -23,7 +23,7 @@ from driftline.functions.geo import (
     valid_position,
 )
 from driftline.operators.joins import join_small
-from driftline.operators.levels import temperature_at, valid_temperature_points
+from driftline.operators.levels import with_temperatures
 
 CYCLES_PER_BUCKET = 256
 
@@ -60,8 +60,11 @@ def cell_month(df: DataFrame, cell_degrees: int = 5) -> DataFrame:
 
 def temperature_100(current_rows: DataFrame) -> DataFrame:
     """Current profiles with a valid position and a temperature at 100 dbar."""
-    with_temp = current_rows.where(valid_position(F.col("latitude"), F.col("longitude"))).withColumn(
-        "temp", temperature_at(valid_temperature_points(), 100)
+    located = current_rows.where(valid_position(F.col("latitude"), F.col("longitude")))
+    with_temp = (
+        with_temperatures(located, [100], "t")
+        .drop("PRES", "TEMP", "PSAL")
+        .withColumnRenamed("t100", "temp")
     )
     return cell_month(with_temp.where(F.col("temp").isNotNull()))
 

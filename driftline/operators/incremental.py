@@ -50,15 +50,17 @@ def read_cursor_table(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def cursor_save(spark: SparkSession, path: str, stamp: str | None) -> bool:
+def cursor_save(spark: SparkSession, path: str, stamp: str | None, current: str | None = None) -> bool:
     """Append ``(0, stamp)`` when it is newer than the saved cursor.
 
     Returns whether a row was written. The cursor never moves back, and an
-    empty or invalid stamp changes nothing.
+    empty or invalid stamp changes nothing. A caller that has just read or
+    written the cursor may pass it as ``current`` to skip reading it again.
     """
     if not stamp:
         return False
-    current = cursor_value(read_cursor_table(spark, path))
+    if current is None:
+        current = cursor_value(read_cursor_table(spark, path))
     if stamp <= current:
         return False
     spark.createDataFrame([(CURSOR_ID, stamp)], CURSOR_SCHEMA).coalesce(1).write.mode("append").parquet(path)
@@ -95,22 +97,6 @@ def _stamp_counts(pending: DataFrame) -> DataFrame:
     return materialize(pending.groupBy("date_update").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _next_bound(stamps: DataFrame, lower: str, size: int) -> tuple[str, int] | None:
-    """Upper stamp and row count of the batch after ``lower``.
-
-    At most ``size + 1`` distinct stamps can be needed (each holds at least one
-    entry), so only that many small rows reach the driver."""
-    head = stamps.where(F.col("date_update") > F.lit(lower)).orderBy("date_update").limit(size + 1).collect()
-    if not head:
-        return None
-    total = 0
-    for row in head:
-        total += row["n"]
-        if total >= size + 1:
-            return row["date_update"], total
-    return head[-1]["date_update"], total
-
-
 def next_batch(entries: DataFrame, cursor: str, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The next backfill batch after ``cursor``: every pending entry with a
     stamp up to that of the ``size + 1``-th oldest one; empty when none is pending."""
@@ -127,18 +113,38 @@ def next_batch(entries: DataFrame, cursor: str, size: int = DEFAULT_BATCH_SIZE)
     return pending.where(F.col("date_update") <= F.lit(hi))
 
 
-def plan_batches(entries: DataFrame, cursor: str, size: int = DEFAULT_BATCH_SIZE) -> list[Batch]:
-    """Every batch from ``cursor`` to the end, as (batch, lower, upper, entries)."""
+def plan_batches(
+    entries: DataFrame, cursor: str, size: int = DEFAULT_BATCH_SIZE, batches_per_fetch: int = 16
+) -> list[Batch]:
+    """Every batch from ``cursor`` to the end, as (batch, lower, upper, entries).
+
+    Works on per-stamp counts. Each batch needs at most ``size + 1`` distinct
+    stamps (every stamp holds at least one entry), so fetching the next
+    ``batches_per_fetch * (size + 1)`` stamps in order always plans that many
+    batches; only those small rows reach the driver, one fetch at a time."""
     stamps = _stamp_counts(since(entries, cursor))
     batches: list[Batch] = []
     lower = cursor
+    fetch = batches_per_fetch * (size + 1)
     while True:
-        bound = _next_bound(stamps, lower, size)
-        if bound is None:
+        head = (
+            stamps.where(F.col("date_update") > F.lit(lower)).orderBy("date_update").limit(fetch).collect()
+        )
+        if not head:
+            return batches
+        i = 0
+        while i < len(head):
+            total, j = 0, i
+            while j < len(head) and total < size + 1:
+                total += head[j]["n"]
+                j += 1
+            if total < size + 1 and len(head) == fetch:
+                break  # the batch may continue past this fetch
+            upper = head[j - 1]["date_update"]
+            batches.append(Batch(len(batches) + 1, lower, upper, total))
+            lower, i = upper, j
+        if len(head) < fetch:
             return batches
-        upper, count = bound
-        batches.append(Batch(len(batches) + 1, lower, upper, count))
-        lower = upper
 
 
 BATCH_SCHEMA = T.StructType(

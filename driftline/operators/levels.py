@@ -103,10 +103,9 @@ def summary(profiles: DataFrame) -> DataFrame:
     )
 
 
-def temperature_at(points: Column, pressure: float) -> Column:
-    """TEMP interpolated linearly in PRES at ``pressure`` from valid points
-    (an array of structs ``p, i, t``); exact at a measured pressure, null
-    outside the measured range. Of equal pressures the first level counts."""
+def _bracket(points: Column, pressure: float) -> tuple[Column, Column]:
+    """The valid points at or just below and at or just above ``pressure``
+    (structs ``p, i, t``); of equal pressures the first level counts."""
     p = F.lit(float(pressure))
     below = F.array_max(
         F.transform(
@@ -115,10 +114,17 @@ def temperature_at(points: Column, pressure: float) -> Column:
         )
     )
     above = F.array_min(F.filter(points, lambda x: x["p"] >= p))
+    return below, above
+
+
+def _interpolate(below: Column, above: Column, pressure: float) -> Column:
+    p = F.lit(float(pressure))
     interpolated = below["t"] + (above["t"] - below["t"]) * (p - below["p"]) / (above["p"] - below["p"])
-    return F.when(below.isNull() | above.isNull(), F.lit(None).cast("double")).when(
-        below["p"] == above["p"], below["t"]
-    ).otherwise(interpolated)
+    return (
+        F.when(below.isNull() | above.isNull(), F.lit(None).cast("double"))
+        .when(below["p"] == above["p"], below["t"])
+        .otherwise(interpolated)
+    )
 
 
 def valid_temperature_points() -> Column:
@@ -130,12 +136,29 @@ def valid_temperature_points() -> Column:
     )
 
 
+def with_temperatures(df: DataFrame, pressures: Sequence[int], prefix: str = "t") -> DataFrame:
+    """Add ``<prefix><p>``: TEMP interpolated linearly in PRES at each pressure
+    from valid points (PRES and TEMP not the fill value); exact at a measured
+    pressure, null outside the measured range.
+
+    Points and bracketing levels are separate projections, so each is computed
+    once per profile rather than once per use."""
+    keep = df.columns
+    staged = df.withColumn("_pts", valid_temperature_points())
+    brackets = {}
+    for p in pressures:
+        below, above = _bracket(F.col("_pts"), p)
+        brackets[f"_lo{p}"] = below
+        brackets[f"_hi{p}"] = above
+    staged = staged.withColumns(brackets)
+    temps = {f"{prefix}{p}": _interpolate(F.col(f"_lo{p}"), F.col(f"_hi{p}"), p) for p in pressures}
+    return staged.withColumns(temps).select(*keep, *temps)
+
+
 def temperature_at_pressures(
     profiles: DataFrame, pressures: Sequence[int] = STANDARD_PRESSURES, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per (profile, standard pressure) with the interpolated temperature."""
-    with_points = profiles.select(*KEY, *keep, valid_temperature_points().alias("_pts"))
-    per_pressure = F.array(
-        *[F.struct(F.lit(p).alias("pres"), temperature_at(F.col("_pts"), p).alias("temp")) for p in pressures]
-    )
-    return with_points.select(*KEY, F.inline(per_pressure), *keep)
+    base = with_temperatures(profiles.select(*KEY, *keep, "PRES", "TEMP"), pressures, "_t")
+    per_pressure = F.array(*[F.struct(F.lit(p).alias("pres"), F.col(f"_t{p}").alias("temp")) for p in pressures])
+    return base.select(*KEY, F.inline(per_pressure), *keep)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.geo import valid_position
 from driftline.operators.joins import join_small, materialize
-from driftline.operators.levels import temperature_at, valid_temperature_points
+from driftline.operators.levels import with_temperatures
 
 
 def _nearest(centres: Sequence[tuple[float, float]]):
@@ -88,16 +88,16 @@ def profile_outliers(current_rows: DataFrame, cell_degrees: int = 10, min_neighb
     profiles; a profile's score is the root mean square of its z-scores over
     the pressures it reaches. Cells with fewer than ``min_neighbours``
     profiles get no score."""
-    points = valid_temperature_points()
-    base = current_rows.where(valid_position(F.col("latitude"), F.col("longitude"))).select(
+    located = current_rows.where(valid_position(F.col("latitude"), F.col("longitude"))).select(
         "path",
         "platformNumber",
         "cycleNumber",
         (F.floor(F.col("latitude") / cell_degrees) * cell_degrees).cast("int").alias("cell_lat"),
         (F.floor(F.col("longitude") / cell_degrees) * cell_degrees).cast("int").alias("cell_lon"),
-        *[temperature_at(points, p).alias(f"t{p}") for p in SHAPE_PRESSURES],
+        "PRES",
+        "TEMP",
     )
-    base = materialize(base)
+    base = materialize(with_temperatures(located, SHAPE_PRESSURES, "t").drop("PRES", "TEMP"))
     aggs = [F.count(F.lit(1)).alias("n_neighbours")]
     for p in SHAPE_PRESSURES:
         aggs += [F.avg(f"t{p}").alias(f"m{p}"), F.stddev_pop(f"t{p}").alias(f"s{p}")]

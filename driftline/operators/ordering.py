@@ -4,7 +4,8 @@
 range-partition on the sort key (Spark samples the key to balance partitions,
 so even one hot stamp is split by the tie-breaking columns), sort inside each
 partition, number rows locally, and add the row counts of all earlier
-partitions. Only one row per partition reaches the offset step.
+partitions. Only one row per partition reaches the offset step, and the
+numbering stays in the JVM.
 
 ``top_k_per_group`` keeps the k smallest rows per group in two rounds: first
 per (group, salt), which splits a hot group over many tasks, then per group
@@ -15,29 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from driftline.operators.joins import materialize
-from driftline.session import ship_package
 
 
-def _number_partition(batches):
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    offset = 0
-    for batch in batches:
-        n = batch.num_rows
-        yield pa.RecordBatch.from_arrays(
-            list(batch.columns)
-            + [pa.array(np.full(n, part, dtype=np.int32)), pa.array(np.arange(offset, offset + n, dtype=np.int64))],
-            names=list(batch.schema.names) + ["_part", "_local"],
-        )
-        offset += n
+_LOCAL_BITS = 33
 
 
 def positions(
@@ -45,16 +30,18 @@ def positions(
 ) -> DataFrame:
     """Add ``name``: the 0-based rank of each row under ``order`` (ascending,
     nulls first). The order columns must make rows unique for a gap-free,
-    repeatable numbering."""
+    repeatable numbering.
+
+    The range-partitioned, sorted rows are checkpointed, which fixes which
+    rows each partition holds and in what order; ``monotonically_increasing_id``
+    then encodes (partition, row within partition) the same way every time
+    the checkpoint is read."""
     spark = df.sparkSession
-    ship_package(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = T.StructType(
-        df.schema.fields
-        + [T.StructField("_part", T.IntegerType(), False), T.StructField("_local", T.LongType(), False)]
-    )
-    numbered = materialize(
-        df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).mapInArrow(_number_partition, schema)
+    ranged = materialize(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order))
+    mid = F.monotonically_increasing_id()
+    numbered = ranged.withColumns(
+        {"_part": F.shiftright(mid, _LOCAL_BITS), "_local": mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))}
     )
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single ordered window over them is tiny.

@@ -7,8 +7,8 @@ A store is a folder with
   replayed batch never duplicates rows.
 - ``rejects/``: ``index_path, line_no, path, date_update, reason`` per load.
 - ``cursor/``: the append-only cursor table ``(_id, date)``.
-- ``decoded/``: file versions decoded once, partitioned by the day of their
-  stamp, so each batch reads only the days it covers.
+- ``decoded/``: file versions decoded once, partitioned by the month of their
+  stamp, so each batch reads only the months it covers.
 
 Data is written before the cursor moves; a stop between the two replays the
 batch into the same partition.
@@ -88,8 +88,8 @@ def load_cursor(spark: SparkSession, store: Store) -> str:
 
 def stage_decoded(spark: SparkSession, nc_files: DataFrame, store: Store, extra=()) -> DataFrame:
     """Decode every file version once (profile 0, the required variables) and
-    write it partitioned by stamp day. Range partitioning on (version, url)
-    keeps identical versions together for de-duplication and balances a day
+    write it partitioned by stamp month. Range partitioning on (version, url)
+    keeps identical versions together for de-duplication and balances a month
     that holds a burst of re-processed files."""
     variables = P._variables_of(P.PROFILE_FIELDS, extra)
     decoded = netcdf.decode(
@@ -101,19 +101,19 @@ def stage_decoded(spark: SparkSession, nc_files: DataFrame, store: Store, extra=
     staged = (
         decoded.repartitionByRange(n_parts, "version", "url")
         .dropDuplicates(["url", "version"])
-        .withColumn("day", F.substring("version", 1, 8))
+        .withColumn("month", F.substring("version", 1, 6))
     )
-    staged.write.mode("overwrite").partitionBy("day").parquet(store.decoded)
+    staged.write.mode("overwrite").partitionBy("month").parquet(store.decoded)
     return spark.read.parquet(store.decoded)
 
 
 def _decoded_for(decoded: DataFrame, lower: str | None, upper: str | None) -> DataFrame:
     cond = F.lit(True)
     if lower is not None:
-        cond = cond & (F.col("day") >= F.lit(lower[:8]))
+        cond = cond & (F.col("month") >= F.lit(lower[:6]))
     if upper is not None:
-        cond = cond & (F.col("day") <= F.lit(upper[:8]))
-    return decoded.where(cond).drop("day")
+        cond = cond & (F.col("month") <= F.lit(upper[:6]))
+    return decoded.where(cond).drop("month")
 
 
 def _write_load(attached: DataFrame, store: Store, load: str, keep: Sequence[str] = ()) -> None:
@@ -159,7 +159,7 @@ def backfill(
         )
         attached = P.attach_decoded(in_batch, _decoded_for(decoded, batch.lower, batch.upper), REQUIRED)
         _write_load(attached, store, f"b{batch.lower}", keep)
-        incremental.cursor_save(spark, store.cursor, batch.upper)
+        incremental.cursor_save(spark, store.cursor, batch.upper, current=batch.lower)
     if cursor == START_STAMP or plan:
         # Entries that can never load (bad lines) are recorded once per run.
         early = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
@@ -192,9 +192,9 @@ def weekly_load(
     if stamps is None or stamps["hi"] is None:
         return spark.createDataFrame([], P.profile_schema())
     files = decoded if decoded is not None else P.decode_for(nc_files, REQUIRED)
-    if "day" in files.columns:
-        days = checked.where(F.col("reason").isNull()).select(F.substring("date_update", 1, 8).alias("day"))
-        files = files.join(days.distinct(), "day", "left_semi").drop("day")
+    if "month" in files.columns:
+        months = checked.where(F.col("reason").isNull()).select(F.substring("date_update", 1, 6).alias("month"))
+        files = files.join(months.distinct(), "month", "left_semi").drop("month")
     attached = P.attach_decoded(checked, files, REQUIRED)
     load = f"w{snapshot_name(snapshot)}"
     keep = ("path",) if skip_loaded else ()

@@ -78,44 +78,45 @@ def _pad4(n: int) -> int:
     return (n + 3) & ~3
 
 
+_U32 = struct.Struct(">I")
+_U64 = struct.Struct(">Q")
+
+
 class _Cursor:
+    """Reads header words; running past the end raises ``struct.error``,
+    which :func:`parse_header` reports as a file that is not complete."""
+
     def __init__(self, buf: bytes, version: int):
         self.buf = buf
         self.pos = 4
-        self.offset_size = 8 if version == 2 else 4
-
-    def need(self, n: int) -> None:
-        if n < 0 or self.pos + n > len(self.buf):
-            raise NotClassicNetCDF("header runs past the end of the content")
+        self.offset = self._offset64 if version == 2 else self.u32
 
     def u32(self) -> int:
-        self.need(4)
-        (value,) = struct.unpack_from(">I", self.buf, self.pos)
+        (value,) = _U32.unpack_from(self.buf, self.pos)
         self.pos += 4
         return value
 
-    def offset(self) -> int:
-        self.need(self.offset_size)
-        fmt = ">Q" if self.offset_size == 8 else ">I"
-        (value,) = struct.unpack_from(fmt, self.buf, self.pos)
-        self.pos += self.offset_size
+    def _offset64(self) -> int:
+        (value,) = _U64.unpack_from(self.buf, self.pos)
+        self.pos += 8
         return value
 
-    def name(self) -> str:
-        n = self.u32()
-        self.need(_pad4(n))
-        raw = self.buf[self.pos : self.pos + n]
+    def take(self, n: int) -> bytes:
+        end = self.pos + n
+        if end > len(self.buf):
+            raise NotClassicNetCDF("header runs past the end of the content")
+        raw = self.buf[self.pos : end]
         self.pos += _pad4(n)
-        return raw.decode("utf-8", errors="replace")
+        return raw
+
+    def name(self) -> str:
+        return self.take(self.u32()).decode("utf-8", errors="replace")
 
     def values(self, type_code: int, count: int):
         if type_code not in NC_TYPES:
             raise NotClassicNetCDF(f"unknown type code {type_code}")
         _, dtype, size = NC_TYPES[type_code]
-        nbytes = size * count
-        self.need(_pad4(nbytes))
-        raw = self.buf[self.pos : self.pos + nbytes]
-        self.pos += _pad4(nbytes)
+        raw = self.take(size * count)
         if type_code == 2:
             return raw.rstrip(b"\x00").decode("utf-8", errors="replace")
         return np.frombuffer(raw, dtype=dtype).astype(dtype[1:])
@@ -131,18 +132,32 @@ class _Cursor:
             raise NotClassicNetCDF(f"expected list tag {expected_tag}, got {tag}")
         return count
 
-    def attributes(self) -> dict[str, object]:
+    def attributes(self, keep: bool = True) -> dict[str, object]:
         out: dict[str, object] = {}
         for _ in range(self.list_header(_TAG_ATTRIBUTE)):
             name = self.name()
             type_code = self.u32()
             count = self.u32()
-            out[name] = self.values(type_code, count)
+            if keep:
+                out[name] = self.values(type_code, count)
+            elif type_code in NC_TYPES:
+                self.take(NC_TYPES[type_code][2] * count)
+            else:
+                raise NotClassicNetCDF(f"unknown type code {type_code}")
         return out
 
 
-def parse_header(buf: bytes) -> Header:
-    """Parse the header of a classic file and check that all data is present."""
+def parse_header(buf: bytes, variable_attributes: bool = False) -> Header:
+    """Parse the header of a classic file and check that all data is present.
+
+    Variable attributes are skipped unless ``variable_attributes`` is set."""
+    try:
+        return _parse_header(buf, variable_attributes)
+    except struct.error as err:
+        raise NotClassicNetCDF("header runs past the end of the content") from err
+
+
+def _parse_header(buf: bytes, variable_attributes: bool) -> Header:
     if len(buf) < 8 or buf[:3] != b"CDF" or buf[3] not in (1, 2):
         raise NotClassicNetCDF("not a NetCDF classic file")
     version = buf[3]
@@ -162,7 +177,7 @@ def parse_header(buf: bytes) -> Header:
         dim_ids = tuple(cur.u32() for _ in range(ndims))
         if any(d >= len(dimensions) for d in dim_ids):
             raise NotClassicNetCDF(f"variable {name} names an unknown dimension")
-        var_attrs = cur.attributes()
+        var_attrs = cur.attributes(keep=variable_attributes)
         type_code = cur.u32()
         if type_code not in NC_TYPES:
             raise NotClassicNetCDF(f"variable {name} has unknown type {type_code}")

@@ -216,6 +216,7 @@ def decode(
 ) -> DataFrame:
     """Decode the ``content`` of every row; other columns pass through."""
     ship_package(files.sparkSession)
+    files = spread(files)
     passthrough = [f for f in files.schema.fields if f.name != "content"]
     fields = passthrough + [
         T.StructField("error", T.StringType()),
@@ -250,6 +251,19 @@ def decode(
     return files.mapInArrow(run, spark_schema)
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Give decoding at least one task per core.
+
+    Decoding costs far more per row than reading, so a file table that the
+    scan reads in fewer splits than the cluster has cores (one small Parquet
+    file, say) is redistributed round-robin. A large table already has many
+    splits and keeps them: its bytes are never shuffled for this."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def file_versions(nc_files: DataFrame) -> DataFrame:
     """``url, version, content`` of the file table; stored copies are removed
     after decoding, where rows are smaller, by :func:`distinct_versions`."""
