@@ -192,20 +192,26 @@ def attach(
     extra_variables: Sequence[Var] = (),
     required_variables: Sequence[Var] | None = None,
     all_profiles: bool = False,
+    with_index_rejects: bool = True,
 ) -> DataFrame:
     """Entries with their decoded file and a ``reason`` column.
 
     ``checked_entries`` comes from :func:`index.entries_with_checks`.
     ``required_variables`` must exist with their stored type for a row to
     convert (default: every variable the fields read). ``extra_variables`` are
-    decoded too but not checked. Rejected rows keep null variables.
+    decoded too but not checked. Rejected rows keep null variables. Without
+    ``with_index_rejects`` the entries that failed an index check are left out,
+    which is all a job that only converts needs.
     """
     variables = _variables_of(fields, extra_variables)
     files = decode_for(nc_files, variables, all_profiles)
-    return attach_decoded(checked_entries, files, needed_variables(fields, required_variables))
+    needed = needed_variables(fields, required_variables)
+    return attach_decoded(checked_entries, files, needed, with_index_rejects)
 
 
-def attach_decoded(checked_entries: DataFrame, files: DataFrame, needed: Sequence[Var]) -> DataFrame:
+def attach_decoded(
+    checked_entries: DataFrame, files: DataFrame, needed: Sequence[Var], with_index_rejects: bool = True
+) -> DataFrame:
     """As :func:`attach`, for files decoded (and de-duplicated) beforehand."""
     loadable = checked_entries.where(F.col("reason").isNull()).drop("reason")
     early = checked_entries.where(F.col("reason").isNotNull())
@@ -215,6 +221,8 @@ def attach_decoded(checked_entries: DataFrame, files: DataFrame, needed: Sequenc
         "left",
     )
     with_reason = joined.withColumn("reason", _file_reason(needed))
+    if not with_index_rejects:
+        return with_reason
     # Rows rejected by the index checks never reach the join (their keys may be
     # null, which would all hash to one task); add them back with null files.
     missing_cols = [c for c in with_reason.columns if c not in early.columns]

@@ -33,8 +33,10 @@ def attached(
     extra=(),
     required=REQUIRED,
     all_profiles: bool = False,
+    with_index_rejects: bool = True,
 ) -> DataFrame:
-    """All entries of all index files with their decoded file and reason."""
+    """All entries of all index files with their decoded file and reason
+    (without those rejected by index checks unless ``with_index_rejects``)."""
     return P.attach(
         index.entries_with_checks(_lines(spark, tables_dir)),
         _files(spark, tables_dir),
@@ -42,22 +44,27 @@ def attached(
         extra_variables=extra,
         required_variables=required,
         all_profiles=all_profiles,
+        with_index_rejects=with_index_rejects,
     )
 
 
+def _converting(spark: SparkSession, tables_dir: str, fields=P.PROFILE_FIELDS, **options) -> DataFrame:
+    return attached(spark, tables_dir, fields, with_index_rejects=False, **options)
+
+
 def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standard 13-column profile row of every converting entry."""
-    return P.convert(attached(spark, tables_dir))
+    return P.convert(_converting(spark, tables_dir))
 
 
 def profiles_with(spark: SparkSession, tables_dir: str, keep=(), extra=()) -> DataFrame:
     """Profile rows plus entry or decoded columns named in ``keep``."""
-    return P.convert(attached(spark, tables_dir, extra=extra), P.PROFILE_FIELDS, keep)
+    return P.convert(_converting(spark, tables_dir, extra=extra), P.PROFILE_FIELDS, keep)
 
 
 def all_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per (converting entry, profile index)."""
-    return P.all_profiles(attached(spark, tables_dir, all_profiles=True))
+    return P.all_profiles(_converting(spark, tables_dir, all_profiles=True))
 
 
 def profile_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +96,7 @@ CONVERT_FIELDS = (
 
 def convert_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply a user's ordered field list; only the variables it reads must exist."""
-    return P.convert(attached(spark, tables_dir, CONVERT_FIELDS, required=None), CONVERT_FIELDS)
+    return P.convert(_converting(spark, tables_dir, CONVERT_FIELDS, required=None), CONVERT_FIELDS)
 
 
 def _kelvin(values):
@@ -106,7 +113,9 @@ CUSTOM_CONVERSION_FIELDS = (
 
 def custom_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature in kelvin with the fill value masked, as a user conversion."""
-    return P.convert(attached(spark, tables_dir, CUSTOM_CONVERSION_FIELDS, extra=REQUIRED), CUSTOM_CONVERSION_FIELDS)
+    return P.convert(
+        _converting(spark, tables_dir, CUSTOM_CONVERSION_FIELDS, extra=REQUIRED), CUSTOM_CONVERSION_FIELDS
+    )
 
 
 def _file_mode():
@@ -124,7 +133,9 @@ CUSTOM_EXTRACTOR_FIELDS = (
 
 def custom_extractor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep delayed-mode files only, via a field computed from the entry."""
-    return P.convert(attached(spark, tables_dir, CUSTOM_EXTRACTOR_FIELDS, extra=REQUIRED), CUSTOM_EXTRACTOR_FIELDS)
+    return P.convert(
+        _converting(spark, tables_dir, CUSTOM_EXTRACTOR_FIELDS, extra=REQUIRED), CUSTOM_EXTRACTOR_FIELDS
+    )
 
 
 # ---------------------------------------------------------------- fetching
