@@ -27,7 +27,7 @@ from driftline.functions.stamps import START_STAMP
 from driftline.operators import incremental
 from driftline.operators import profiles as P
 from driftline.operators.floats import merge_current
-from driftline.operators.joins import materialize
+from driftline.operators.joins import join_small, materialize
 from driftline.sources import index, netcdf
 from driftline.sources.netcdf import VariableRequest
 
@@ -191,7 +191,19 @@ def weekly_load(
     stamps = checked.where(F.col("reason").isNull()).agg(F.max("date_update").alias("hi")).first()
     if stamps is None or stamps["hi"] is None:
         return spark.createDataFrame([], P.profile_schema())
-    files = decoded if decoded is not None else P.decode_for(nc_files, REQUIRED)
+    if decoded is not None:
+        files = decoded
+    else:
+        # Decode only this snapshot's file versions: its (url, version) keys are
+        # bounded by the snapshot's size and reach the file scan as a
+        # size-checked broadcast semi-join.
+        keys = (
+            checked.where(F.col("reason").isNull())
+            .select(F.col("path").alias("url"), F.col("date_update").alias("version"))
+            .distinct()
+        )
+        wanted = join_small(nc_files, keys, ["url", "version"], "left_semi", salt_source=F.col("url"))
+        files = P.decode_for(wanted, REQUIRED)
     if "month" in files.columns:
         months = checked.where(F.col("reason").isNull()).select(F.substring("date_update", 1, 6).alias("month"))
         files = files.join(months.distinct(), "month", "left_semi").drop("month")

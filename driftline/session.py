@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 # Settings that suit the jobs of this package: AQE for runtime re-planning and
 # skew handling, UTC for stamp and Julian-day arithmetic, and Arrow batches
 # capped by bytes because one row of a file table carries a whole file.
+# Checkpoints of intermediate tables are removed by Spark once unreferenced.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +27,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

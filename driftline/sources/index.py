@@ -164,6 +164,34 @@ def whole_text(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_index_files(spark, path: str) -> DataFrame:
+    """Index files on storage as the table of numbered lines.
+
+    Each file is read whole, which keeps exact line numbers; this suits weekly
+    snapshots and other files of moderate size. For a very large global index,
+    :func:`read_index_csv` splits the file across tasks instead."""
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("index_path"), F.regexp_replace("value", r"\r?\n\z", "").alias("value")
+    )
+    return lines_from_text(files)
+
+
+def read_index_csv(spark, path: str) -> DataFrame:
+    """Index files read as CSV in splits: comment lines skipped, the column
+    line as header, all eight columns as strings, plus the file's path."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in INDEX_COLUMNS])
+    return (
+        spark.read.schema(schema)
+        .option("comment", "#")
+        .option("header", "true")
+        .option("ignoreTrailingWhiteSpace", "true")
+        .csv(path)
+        .select(F.col("_metadata.file_path").alias("index_path"), *INDEX_COLUMNS)
+    )
+
+
 def lines_from_text(files: DataFrame, path_col: str = "index_path", text_col: str = "value") -> DataFrame:
     """Split whole index files (one row per file) back into numbered lines."""
     exploded = files.select(

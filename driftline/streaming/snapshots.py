@@ -43,9 +43,10 @@ def follow(
     decoded: DataFrame | None = None,
     files_per_batch: int = 1,
 ) -> None:
-    """Load every snapshot file matching ``pattern`` not loaded before, then stop."""
-    if decoded is None:
-        decoded = loads.stage_decoded(spark, nc_files, store)
+    """Load every snapshot file matching ``pattern`` not loaded before, then stop.
+
+    ``decoded`` is a staged decoded file table to reuse (as a backfill leaves
+    behind); without it each snapshot decodes only its own file versions."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         lines = _lines(batch).persist()
