@@ -79,122 +79,111 @@ def _pad4(n: int) -> int:
 
 
 _U32 = struct.Struct(">I")
+_U32X2 = struct.Struct(">II")
 _U64 = struct.Struct(">Q")
 
 
-class _Cursor:
-    """Reads header words; running past the end raises ``struct.error``,
-    which :func:`parse_header` reports as a file that is not complete."""
-
-    def __init__(self, buf: bytes, version: int):
-        self.buf = buf
-        self.pos = 4
-        self.offset = self._offset64 if version == 2 else self.u32
-
-    def u32(self) -> int:
-        (value,) = _U32.unpack_from(self.buf, self.pos)
-        self.pos += 4
-        return value
-
-    def _offset64(self) -> int:
-        (value,) = _U64.unpack_from(self.buf, self.pos)
-        self.pos += 8
-        return value
-
-    def take(self, n: int) -> bytes:
-        end = self.pos + n
-        if end > len(self.buf):
-            raise NotClassicNetCDF("header runs past the end of the content")
-        raw = self.buf[self.pos : end]
-        self.pos += _pad4(n)
-        return raw
-
-    def name(self) -> str:
-        return self.take(self.u32()).decode("utf-8", errors="replace")
-
-    def values(self, type_code: int, count: int):
-        if type_code not in NC_TYPES:
-            raise NotClassicNetCDF(f"unknown type code {type_code}")
-        _, dtype, size = NC_TYPES[type_code]
-        raw = self.take(size * count)
-        if type_code == 2:
-            return raw.rstrip(b"\x00").decode("utf-8", errors="replace")
-        return np.frombuffer(raw, dtype=dtype).astype(dtype[1:])
-
-    def list_header(self, expected_tag: int) -> int:
-        tag = self.u32()
-        count = self.u32()
-        if tag == 0:
-            if count != 0:
-                raise NotClassicNetCDF("malformed ABSENT list")
-            return 0
-        if tag != expected_tag:
-            raise NotClassicNetCDF(f"expected list tag {expected_tag}, got {tag}")
-        return count
-
-    def attributes(self, keep: bool = True) -> dict[str, object]:
-        out: dict[str, object] = {}
-        for _ in range(self.list_header(_TAG_ATTRIBUTE)):
-            name = self.name()
-            type_code = self.u32()
-            count = self.u32()
-            if keep:
-                out[name] = self.values(type_code, count)
-            elif type_code in NC_TYPES:
-                self.take(NC_TYPES[type_code][2] * count)
-            else:
-                raise NotClassicNetCDF(f"unknown type code {type_code}")
-        return out
-
-
 def parse_header(buf: bytes, variable_attributes: bool = False) -> Header:
     """Parse the header of a classic file and check that all data is present.
 
     Variable attributes are skipped unless ``variable_attributes`` is set."""
     try:
         return _parse_header(buf, variable_attributes)
-    except struct.error as err:
+    except (struct.error, IndexError) as err:
         raise NotClassicNetCDF("header runs past the end of the content") from err
 
 
 def _parse_header(buf: bytes, variable_attributes: bool) -> Header:
-    if len(buf) < 8 or buf[:3] != b"CDF" or buf[3] not in (1, 2):
+    size = len(buf)
+    if size < 8 or buf[:3] != b"CDF" or buf[3] not in (1, 2):
         raise NotClassicNetCDF("not a NetCDF classic file")
     version = buf[3]
-    cur = _Cursor(buf, version)
-    numrecs = cur.u32()
+    u32 = _U32.unpack_from
+    pair = _U32X2.unpack_from
+    pos = 4
+
+    def name_at(at: int) -> tuple[str, int]:
+        (n,) = u32(buf, at)
+        start = at + 4
+        if start + n > size:
+            raise NotClassicNetCDF("header runs past the end of the content")
+        return buf[start : start + n].decode("utf-8", errors="replace"), start + ((n + 3) & ~3)
 
-    dimensions = []
-    for _ in range(cur.list_header(_TAG_DIMENSION)):
-        dimensions.append((cur.name(), cur.u32()))
-    attributes = cur.attributes()
+    def list_count(at: int, tag: int) -> tuple[int, int]:
+        found, count = pair(buf, at)
+        if found == 0:
+            if count != 0:
+                raise NotClassicNetCDF("malformed ABSENT list")
+            return 0, at + 8
+        if found != tag:
+            raise NotClassicNetCDF(f"expected list tag {tag}, got {found}")
+        return count, at + 8
 
+    def attributes_at(at: int, keep: bool) -> tuple[dict[str, object], int]:
+        count, at = list_count(at, _TAG_ATTRIBUTE)
+        out: dict[str, object] = {}
+        for _ in range(count):
+            attr, at = name_at(at)
+            type_code, n = pair(buf, at)
+            at += 8
+            if type_code not in NC_TYPES:
+                raise NotClassicNetCDF(f"unknown type code {type_code}")
+            _, dtype, width = NC_TYPES[type_code]
+            nbytes = width * n
+            if at + nbytes > size:
+                raise NotClassicNetCDF("header runs past the end of the content")
+            if keep:
+                raw = buf[at : at + nbytes]
+                if type_code == 2:
+                    out[attr] = raw.rstrip(b"\x00").decode("utf-8", errors="replace")
+                else:
+                    out[attr] = np.frombuffer(raw, dtype=dtype).astype(dtype[1:])
+            at += (nbytes + 3) & ~3
+        return out, at
+
+    (numrecs,) = u32(buf, pos)
+    pos += 4
+    count, pos = list_count(pos, _TAG_DIMENSION)
+    dimensions = []
+    for _ in range(count):
+        dim_name, pos = name_at(pos)
+        (length,) = u32(buf, pos)
+        pos += 4
+        dimensions.append((dim_name, length))
+    attributes, pos = attributes_at(pos, True)
+
+    n_dims = len(dimensions)
     record_dim = next((i for i, (_, n) in enumerate(dimensions) if n == 0), None)
+    offset = _U64.unpack_from if version == 2 else u32
+    offset_size = 8 if version == 2 else 4
     variables: dict[str, Variable] = {}
-    for _ in range(cur.list_header(_TAG_VARIABLE)):
-        name = cur.name()
-        ndims = cur.u32()
-        dim_ids = tuple(cur.u32() for _ in range(ndims))
-        if any(d >= len(dimensions) for d in dim_ids):
-            raise NotClassicNetCDF(f"variable {name} names an unknown dimension")
-        var_attrs = cur.attributes(keep=variable_attributes)
-        type_code = cur.u32()
+    count, pos = list_count(pos, _TAG_VARIABLE)
+    for _ in range(count):
+        var_name, pos = name_at(pos)
+        (ndims,) = u32(buf, pos)
+        pos += 4
+        dim_ids = struct.unpack_from(f">{ndims}I", buf, pos)
+        pos += 4 * ndims
+        for d in dim_ids:
+            if d >= n_dims:
+                raise NotClassicNetCDF(f"variable {var_name} names an unknown dimension")
+        var_attrs, pos = attributes_at(pos, variable_attributes)
+        type_code, vsize = pair(buf, pos)
+        pos += 8
         if type_code not in NC_TYPES:
-            raise NotClassicNetCDF(f"variable {name} has unknown type {type_code}")
-        vsize = cur.u32()
-        begin = cur.offset()
-        is_record = bool(dim_ids) and dim_ids[0] == record_dim
-        shape = tuple(dimensions[d][1] for d in dim_ids)
-        variables[name] = Variable(
-            name=name,
+            raise NotClassicNetCDF(f"variable {var_name} has unknown type {type_code}")
+        (begin,) = offset(buf, pos)
+        pos += offset_size
+        variables[var_name] = Variable(
+            name=var_name,
             dim_ids=dim_ids,
             dims=tuple(dimensions[d][0] for d in dim_ids),
-            shape=shape,
+            shape=tuple(dimensions[d][1] for d in dim_ids),
             type_code=type_code,
             attributes=var_attrs,
             vsize=vsize,
             begin=begin,
-            is_record=is_record,
+            is_record=bool(dim_ids) and dim_ids[0] == record_dim,
         )
 
     header = Header(version, numrecs, dimensions, attributes, variables)
@@ -207,7 +196,7 @@ def _parse_header(buf: bytes, variable_attributes: bool) -> Header:
         header.record_size = _element_count(only.shape[1:]) * NC_TYPES[only.type_code][2]
     else:
         header.record_size = sum(_pad4(_slab_bytes(v)) for v in record_vars)
-    _check_extent(header, len(buf))
+    _check_extent(header, size)
     return header
 
 
