@@ -56,6 +56,43 @@ def positions(
     )
 
 
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    values: Sequence[str],
+    name: str = "_prev",
+) -> DataFrame:
+    """Add ``name``: a struct of ``values`` from the row before, within each
+    key, in ``order``; null for a key's first row.
+
+    ``bucket`` must not decrease along ``order`` (a day of a timestamp, a range
+    of cycle numbers). Rows are ordered inside (key, bucket) groups, so one
+    hot key spreads over its buckets; the first row of a bucket takes the last
+    row of the key's previous non-empty bucket, from a table with one row per
+    (key, bucket)."""
+    cols = [F.col(c).alias(c) for c in values]
+    order_and_values = list(dict.fromkeys([*order, *values]))
+    staged = df.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    staged = staged.withColumn(name, F.lag(F.struct(*cols)).over(inside))
+    last = staged.groupBy(*keys, "_bucket").agg(
+        F.max(F.struct(*[F.col(c) for c in order_and_values])).alias("_last")
+    )
+    carried = last.select(
+        *keys,
+        "_bucket",
+        F.lag(F.struct(*[F.col(f"_last.{c}").alias(c) for c in values])).over(
+            Window.partitionBy(*keys).orderBy("_bucket")
+        ).alias("_carry"),
+    )
+    firsts = staged.where(F.col(name).isNull()).drop(name)
+    firsts = firsts.join(carried, [*keys, "_bucket"], "left").withColumnRenamed("_carry", name)
+    rest = staged.where(F.col(name).isNotNull())
+    return rest.unionByName(firsts.select(*rest.columns)).drop("_bucket")
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],

@@ -6,8 +6,8 @@ previous one of the same source; the first poll of a source always signals,
 and so does a stamp that goes back. Failed polls (null ``mtime``) are ignored
 and exact repeats of a row count once.
 
-The batch form orders each source's polls by ``polled_at`` with a window (a
-source's polls are one every few hours, so a window per source stays small).
+The batch form orders each source's polls by ``polled_at``, in groups of one
+source and day, so even a source that holds most of the log is split.
 The streaming form takes rows in arrival order and keeps the last stamp per
 source as streaming state, so a late row is compared with what the watcher
 had seen when it arrived, and a restart resumes from the checkpoint.
@@ -18,11 +18,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from driftline.operators.ordering import with_previous
 from driftline.session import ship_package
 
 POLL_SCHEMA = T.StructType(
@@ -44,14 +45,17 @@ STATE_SCHEMA = T.StructType([T.StructField("last_mtime", T.StringType())])
 
 
 def changes(polls: DataFrame) -> DataFrame:
-    """Polls at which a source's modification stamp changed, in poll order."""
+    """Polls at which a source's modification stamp changed, in poll order.
+
+    The previous poll of each row comes from :func:`with_previous`, ordered
+    within (source, day) groups, so a source that holds most of the log is
+    still spread over many tasks."""
     ok = polls.where(F.col("mtime").isNotNull()).select("source", "polled_at", "mtime", "logged_at").distinct()
-    w = Window.partitionBy("source").orderBy("polled_at", "logged_at")
-    previous = F.lag("mtime").over(w)
-    return (
-        ok.withColumn("_prev", previous)
-        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("mtime")))
-        .select("source", "polled_at", "mtime")
+    ordered = with_previous(
+        ok, ["source"], ["polled_at", "logged_at"], F.to_date("polled_at"), ["mtime"], "_prev"
+    )
+    return ordered.where(F.col("_prev").isNull() | (F.col("_prev.mtime") != F.col("mtime"))).select(
+        "source", "polled_at", "mtime"
     )
 
 
