@@ -7,10 +7,12 @@ rows it wrote (read back from storage, so the result is what a reader sees).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.operators import incremental, index_reports
+from driftline.operators.profiles import profile_schema
 from driftline.plans import loads, profile_jobs
 from driftline.session import scratch_path
 from driftline.sources import archive, index
@@ -67,12 +69,13 @@ def backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, store: loads.Store) -> DataFrame:
+    """The store's profile rows; none when nothing was written."""
     try:
         return loads.read_profiles(spark, store)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], loads.P.profile_schema())
+        return spark.createDataFrame([], profile_schema())
 
 
 def weekly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def weekly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = archive.index_lines(spark, tables_dir)
     snapshots = loads.weekly_snapshots(lines)
     if not snapshots:
-        return spark.createDataFrame([], loads.P.profile_schema())
+        return spark.createDataFrame([], profile_schema())
     return loads.weekly_load(spark, lines, archive.nc_files(spark, tables_dir), store, snapshots[-1])
 
 

@@ -53,16 +53,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _SHIPPED_TO: set[str] = set()
 
 
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
 
     Functions that run Python on executors (``mapInArrow`` decoders, state
-    functions) call this. Where the package is installed on the cluster
-    already, the shipped copy is simply redundant.
+    functions) call this. A one-task probe asks a worker whether it can import
+    the package already (installed on the cluster, or sent with
+    ``--py-files``); only if not is a zip of it built on the driver and added
+    with ``addPyFile``, which Spark copies to every executor.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED_TO:
         return
+    def can_import(_) -> bool:
+        import importlib.util
+
+        return importlib.util.find_spec("driftline") is not None
+
+    if all(sc.parallelize([0], 1).map(can_import).collect()):
+        _SHIPPED_TO.add(sc.applicationId)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive_base = os.path.join(tempfile.mkdtemp(prefix="driftline-pyfiles-"), "driftline")
     zip_path = shutil.make_archive(
