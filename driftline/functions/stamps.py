@@ -3,7 +3,7 @@
 Stamps stay strings. For valid stamps string order is time order, so ``>``,
 ``<`` and ``max`` work on the text directly; there is no calendar check (month
 13 is accepted), and the start value ``00000000000000`` sorts before every
-real stamp. A timestamp is derived only on request, with ``try_to_timestamp``.
+real stamp.
 """
 
 from __future__ import annotations
@@ -58,8 +58,3 @@ def stamp_comparisons(stamp: Column, other: Column) -> list[Column]:
         (stamp >= other).alias("ge"),
         (stamp <= other).alias("le"),
     ]
-
-
-def stamp_to_timestamp(col: Column) -> Column:
-    """A timestamp for a valid stamp with a real calendar date, else null."""
-    return F.try_to_timestamp(valid_stamp(col), F.lit("yyyyMMddHHmmss"))

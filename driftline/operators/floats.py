@@ -18,6 +18,7 @@ from driftline.functions.geo import (
     JULD_FILL,
     haversine_km,
     juld_month,
+    juld_to_timestamp,
     unit_vector,
     valid_juld,
     valid_position,
@@ -104,6 +105,45 @@ def per_float(current_rows: DataFrame) -> DataFrame:
     )
 
 
+def last_positions(current_rows: DataFrame) -> DataFrame:
+    """The newest valid position of every float: the profile with the greatest
+    Julian day (then cycle), as a partial ``max_by`` per float."""
+    located = current_rows.where(valid_position(F.col("latitude"), F.col("longitude")) & valid_juld(F.col("juld")))
+    newest = F.max_by(
+        F.struct("cycleNumber", "juld", "latitude", "longitude"), F.struct("juld", "cycleNumber")
+    )
+    return (
+        located.groupBy("platformNumber")
+        .agg(newest.alias("_last"), F.count(F.lit(1)).alias("n_positions"))
+        .select(
+            "platformNumber",
+            F.col("_last.cycleNumber").alias("cycleNumber"),
+            F.col("_last.juld").alias("juld"),
+            juld_to_timestamp(F.col("_last.juld")).alias("observed"),
+            F.col("_last.latitude").alias("latitude"),
+            F.col("_last.longitude").alias("longitude"),
+            "n_positions",
+        )
+    )
+
+
+def climatology(current_rows: DataFrame, pressures=(10, 100, 500, 1000), cell_degrees: int = 5) -> DataFrame:
+    """Temperature at standard pressures per grid cell and calendar month,
+    over all years: profile count, mean and population standard deviation."""
+    located = current_rows.where(valid_position(F.col("latitude"), F.col("longitude")) & valid_juld(F.col("juld")))
+    with_temps = with_temperatures(located, pressures, "t").drop("PRES", "TEMP", "PSAL")
+    per_pressure = F.array(*[F.struct(F.lit(p).alias("pres"), F.col(f"t{p}").alias("temp")) for p in pressures])
+    rows = with_temps.select(
+        (F.floor(F.col("latitude") / cell_degrees) * cell_degrees).cast("int").alias("cell_lat"),
+        (F.floor(F.col("longitude") / cell_degrees) * cell_degrees).cast("int").alias("cell_lon"),
+        F.substring(juld_month(F.col("juld")), 6, 2).cast("int").alias("month"),
+        F.inline(per_pressure),
+    ).where(F.col("temp").isNotNull())
+    return rows.groupBy("cell_lat", "cell_lon", "month", "pres").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("temp").alias("mean_temp"), F.stddev_pop("temp").alias("sd_temp")
+    )
+
+
 def _points(current_rows: DataFrame) -> DataFrame:
     return current_rows.where(valid_position(F.col("latitude"), F.col("longitude"))).select(
         "platformNumber", F.col("cycleNumber").alias("cycle"), "juld", "latitude", "longitude"

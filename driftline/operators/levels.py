@@ -78,6 +78,21 @@ def qc_good_levels(profiles_with_qc: DataFrame) -> DataFrame:
     return rows.where(flag_ok & values_ok).select(*KEY, "level", "pres", "temp", "psal")
 
 
+def qc_flag_counts(profiles_with_qc: DataFrame) -> DataFrame:
+    """Levels per quality-flag value of each of PRES_QC, TEMP_QC and PSAL_QC
+    (one flag character per level of profile 0)."""
+    per_variable = F.array(
+        *[F.struct(F.lit(v).alias("variable"), F.col(v).alias("flags")) for v in ("PRES_QC", "TEMP_QC", "PSAL_QC")]
+    )
+    flags = profiles_with_qc.select(F.inline(per_variable)).where(F.col("flags").isNotNull())
+    return (
+        flags.select("variable", F.explode(F.split(F.col("flags"), "")).alias("flag"))
+        .where(F.col("flag") != "")
+        .groupBy("variable", "flag")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def _indexed_levels() -> Column:
     zipped = F.arrays_zip(F.col("PRES").alias("p"), F.col("TEMP").alias("t"), F.col("PSAL").alias("s"))
     return F.transform(

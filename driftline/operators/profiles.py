@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.functions.text import trim_chars, trim_chars_array
-from driftline.sources import index, netcdf
+from driftline.functions.text import trim_chars
+from driftline.sources import netcdf
 from driftline.sources.netcdf import VariableRequest
 
 # The twelve variables of the standard profile row and their stored types.
@@ -248,12 +248,6 @@ def rejects(attached: DataFrame) -> DataFrame:
     )
 
 
-def profiles_from_lines(lines: DataFrame, nc_files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The standard profile table for every entry of every index file."""
-    attached = attach(index.entries_with_checks(lines), nc_files)
-    return convert(attached, PROFILE_FIELDS, keep)
-
-
 def all_profiles(attached: DataFrame) -> DataFrame:
     """One row per (converting entry, profile index) for ``attach(...,
     all_profiles=True)`` input; profile ``p`` takes element ``p`` of every
@@ -267,7 +261,3 @@ def all_profiles(attached: DataFrame) -> DataFrame:
     return exploded.select(
         *[f.expr().cast(f.dtype).alias(f.name) for f in PROFILE_FIELDS], F.col("profile").cast("int")
     )
-
-
-def trim_text_array(col: Column) -> Column:
-    return trim_chars_array(col)

@@ -96,3 +96,21 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
         .agg(quartiles.alias("_q"))
         .select("band", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
     )
+
+
+def float_last_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest valid position and observation time of every float."""
+    return floats.last_positions(current_profiles(spark, tables_dir))
+
+
+def qc_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Levels per quality flag value and variable, over converted profiles."""
+    rows = profile_jobs.profiles_with(
+        spark, tables_dir, keep=("PRES_QC", "TEMP_QC", "PSAL_QC"), extra=QC_VARIABLES
+    )
+    return levels.qc_flag_counts(rows)
+
+
+def grid_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature climatology at standard pressures per 5-degree cell and calendar month."""
+    return floats.climatology(current_profiles(spark, tables_dir))

@@ -106,3 +106,51 @@ def test_salinity_model_beats_the_mean(spark, data_root):
 def test_current_keeps_newest(spark, data_root):
     current = analysis_jobs.current_profiles(spark, os.path.join(data_root, "odd"))
     assert current.count() == current.select("path").distinct().count()
+
+
+def test_last_positions_match_pandas(spark):
+    rows = _points(120, seed=9)
+    got = {r.platformNumber: (r.cycleNumber, r.latitude, r.longitude, r.n_positions)
+           for r in floats.last_positions(spark.createDataFrame(rows, COLS)).collect()}
+    pdf = pd.DataFrame(rows, columns=["path", "p", "cycle", "juld", "lat", "lon"])
+    pdf = pdf[pdf.lat != 99999.0]
+    expected = {}
+    for p, grp in pdf.groupby("p"):
+        last = grp.sort_values(["juld", "cycle"]).iloc[-1]
+        expected[p] = (int(last.cycle), last.lat, last.lon, len(grp))
+    assert got == expected
+
+
+def test_qc_flag_counts(spark):
+    df = spark.createDataFrame(
+        [("1124", "1111", None), ("19", "44", "12")], "PRES_QC string, TEMP_QC string, PSAL_QC string"
+    )
+    got = {(r.variable, r.flag): r.n for r in levels.qc_flag_counts(df).collect()}
+    assert got == {
+        ("PRES_QC", "1"): 3, ("PRES_QC", "2"): 1, ("PRES_QC", "4"): 1, ("PRES_QC", "9"): 1,
+        ("TEMP_QC", "1"): 4, ("TEMP_QC", "4"): 2, ("PSAL_QC", "1"): 1, ("PSAL_QC", "2"): 1,
+    }
+
+
+def test_climatology_groups_by_calendar_month(spark):
+    schema = (
+        "path string, platformNumber string, juld double, latitude double, longitude double, "
+        "PRES array<double>, TEMP array<double>, PSAL array<double>"
+    )
+    levels_ = [5.0, 200.0]
+    rows = [
+        # 2020-01-16, 2021-01-07 and 2021-02-01 (days since 1950-01-01).
+        ("a", "F1", 25582.5, 1.0, 1.0, levels_, [20.0, 10.0], [35.0, 35.0]),
+        ("b", "F2", 25940.0, 2.0, 2.0, levels_, [22.0, 12.0], [35.0, 35.0]),
+        ("c", "F3", 25964.5, 2.0, 2.0, levels_, [30.0, 20.0], [35.0, 35.0]),
+    ]
+    got = {
+        (r.month, r.pres): (r.n, r.mean_temp)
+        for r in floats.climatology(spark.createDataFrame(rows, schema)).collect()
+    }
+    t100_a = 20.0 + (10.0 - 20.0) * 95 / 195
+    t100_b = 22.0 + (12.0 - 22.0) * 95 / 195
+    t100_c = 30.0 + (20.0 - 30.0) * 95 / 195
+    assert got[(1, 100)] == (2, (t100_a + t100_b) / 2)
+    assert got[(2, 100)] == (1, t100_c)
+    assert got[(1, 10)][0] == 2 and (1, 500) not in got
