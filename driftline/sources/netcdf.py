@@ -278,3 +278,18 @@ def distinct_versions(decoded: DataFrame) -> DataFrame:
 
 def readable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNull())
+
+
+def datasets_from_list(spark, list_path: str, variables: Sequence[VariableRequest] = (), **fetch_options) -> DataFrame:
+    """One dataset row per file named in a text file of paths (one per line):
+    ``path``, global ``attributes``, ``dimensions`` and the chosen variables
+    over all profiles, plus ``error`` for files that are absent or unreadable.
+
+    The list is read with ``spark.read.text``; files are fetched and decoded on
+    the executors (see :func:`driftline.sources.fetch.fetch`)."""
+    from driftline.sources import fetch
+
+    paths = spark.read.text(list_path).select(F.trim(F.col("value")).alias("path")).where(F.col("path") != "")
+    fetched = fetch.fetch(paths, "path", **fetch_options)
+    decoded = decode(fetched.withColumnRenamed("error", "fetch_error"), variables, attributes=True, dimensions=True)
+    return decoded.withColumn("error", F.coalesce("fetch_error", "error")).drop("fetch_error")

@@ -42,11 +42,16 @@ def follow(
     checkpoint: str,
     decoded: DataFrame | None = None,
     files_per_batch: int = 1,
+    trigger: dict | None = None,
 ) -> None:
-    """Load every snapshot file matching ``pattern`` not loaded before, then stop.
+    """Load every snapshot file matching ``pattern`` not loaded before.
 
     ``decoded`` is a staged decoded file table to reuse (as a backfill leaves
-    behind); without it each snapshot decodes only its own file versions."""
+    behind); without it each snapshot decodes only its own file versions.
+    ``trigger`` is passed to ``DataStreamWriter.trigger``: by default the
+    stream processes what is there and stops (``availableNow``); a deployment
+    that watches for new snapshots passes ``{"processingTime": "1 day"}`` and
+    keeps the query running."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         lines = _lines(batch).persist()
@@ -61,10 +66,11 @@ def follow(
         snapshot_files(spark, pattern, files_per_batch)
         .writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+    if trigger is None:
+        query.awaitTermination()
 
 
 def backfill_then_follow(

@@ -93,3 +93,23 @@ def test_fetch_local_mirror(spark, scratch):
     )
     rows = P.convert(P.attach(index.entries_with_checks(lines), files)).collect()
     assert len(rows) == 1 and rows[0].platformNumber == "2000001"
+
+
+def test_datasets_from_list(spark, scratch):
+    good = os.path.join(scratch, "good.nc")
+    with open(good, "wb") as handle:
+        handle.write(cdf_writer.profile_file(n_prof=2))
+    listing = os.path.join(scratch, "files.txt")
+    with open(listing, "w") as handle:
+        handle.write(f"{good}\n{os.path.join(scratch, 'missing.nc')}\n\n")
+    from driftline.sources import netcdf
+
+    rows = {
+        os.path.basename(r.path): r
+        for r in netcdf.datasets_from_list(
+            spark, listing, [netcdf.VariableRequest("LONGITUDE", netcdf.DOUBLES)], retries=0
+        ).collect()
+    }
+    assert rows["good.nc"].error is None and rows["good.nc"].LONGITUDE == [150.25, 150.25]
+    assert rows["good.nc"].dimensions["N_PROF"] == 2 and rows["good.nc"].attributes["Conventions"] == "CF-1.6"
+    assert rows["missing.nc"].error == "absent"
