@@ -2,10 +2,11 @@
 
 Index data lines meet their file's header on ``index_path``, and one global
 index holds most lines, so a plain shuffle join would send that file to a single
-task. The small side is materialised once (a reliable checkpoint) and counted;
-it is broadcast only when the count is within a stated bound. Above the bound
-the join is salted instead: the small side is copied once per salt value and
-each big-side row picks one salt, which splits a hot key over many tasks.
+task. The small side is computed once and at most ``max_rows + 1`` of its rows
+are taken: within the bound those rows are the table, and Spark broadcasts
+them from the driver as it would any broadcast side. Above the bound the join
+is salted instead: the small side is copied once per salt value and each
+big-side row picks one salt, which splits a hot key over many tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from driftline.session import checkpoint_dir
 
 # Rows a small side may have to be broadcast. Per-index-file and per-cell
 # tables stay far below this; the bound keeps a broadcast from growing with data.
-DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_ROWS = 50_000
 DEFAULT_SALT_BUCKETS = 64
 
 
@@ -44,9 +45,11 @@ def join_small(
     ``salt_source`` picks the salt of a big-side row when the salted path is
     taken; by default a hash of the whole row.
     """
+    head = small.take(max_rows + 1)
+    if len(head) <= max_rows:
+        local = big.sparkSession.createDataFrame(head, small.schema)
+        return big.join(F.broadcast(local), list(on), how)
     small = materialize(small)
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), list(on), how)
     salt = F.pmod(F.xxhash64(salt_source if salt_source is not None else F.struct("*")), F.lit(salt_buckets))
     salted_big = big.withColumn("_salt", salt)
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
