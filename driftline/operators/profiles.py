@@ -7,9 +7,10 @@ entries:
 
 1. Entries that already failed an index check keep their reason
    (``short_row``, ``bad_stamp``, ``no_root``).
-2. The file table is decoded once, reading only the variables the fields use
-   and only profile 0 unless every profile is wanted; stored copies of one
-   version are dropped on the decoded (smaller) rows.
+2. The file table is decoded once, reading values only of the variables the
+   fields use (the other required ones are only checked for existence and
+   type) and only profile 0 unless every profile is wanted; stored copies of
+   one version are dropped on the decoded (smaller) rows.
 3. Loadable entries join their file version on ``(path, date_update) =
    (url, version)``. Both sides are hashed on that key, which is unique per
    file version, so no key is hot. The decoded side's partitioning from the
@@ -154,10 +155,15 @@ def _variables_of(fields: Sequence[Field], extra: Sequence[Var]) -> list[Var]:
     return list(seen.values())
 
 
-def decode_for(nc_files: DataFrame, variables: Sequence[Var], all_profiles: bool = False) -> DataFrame:
-    """Decoded file versions with the given variables, copies removed."""
+def decode_for(
+    nc_files: DataFrame, variables: Sequence[Var], all_profiles: bool = False, check: Sequence[Var] = ()
+) -> DataFrame:
+    """Decoded file versions with the given variables, copies removed. The
+    ``check`` variables are only looked up (existence and stored type)."""
     requests = [VariableRequest(v.name, v.spark_type(all_profiles)) for v in variables]
-    decoded = netcdf.decode(netcdf.file_versions(nc_files), requests, first_profile=not all_profiles)
+    decoded = netcdf.decode(
+        netcdf.file_versions(nc_files), requests, first_profile=not all_profiles, check=[v.name for v in check]
+    )
     return netcdf.distinct_versions(decoded)
 
 
@@ -204,8 +210,8 @@ def attach(
     which is all a job that only converts needs.
     """
     variables = _variables_of(fields, extra_variables)
-    files = decode_for(nc_files, variables, all_profiles)
     needed = needed_variables(fields, required_variables)
+    files = decode_for(nc_files, variables, all_profiles, check=needed)
     return attach_decoded(checked_entries, files, needed, with_index_rejects)
 
 

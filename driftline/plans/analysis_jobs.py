@@ -13,18 +13,34 @@ from driftline.sources import index
 
 QC_VARIABLES = tuple(P.Var(name, "char", 0) for name in ("PRES_QC", "TEMP_QC", "PSAL_QC"))
 DATA_MODE = P.Var("DATA_MODE", "char", 0)
+# Field lists narrower than the full profile row: analyses of positions need
+# no level arrays, and the decoder then reads none.
+POSITION_FIELDS = profile_jobs.profile_fields(
+    "juld", "cycleNumber", "longitude", "latitude", "platformNumber", "dateUpdate"
+)
+TEMPERATURE_FIELDS = profile_jobs.profile_fields(
+    "juld", "cycleNumber", "PRES", "TEMP", "longitude", "latitude", "platformNumber", "dateUpdate"
+)
 
 
 def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_jobs.profiles(spark, tables_dir)
 
 
-def current_profiles(spark: SparkSession, tables_dir: str, extra=(), keep=()) -> DataFrame:
-    """The current profile of every path (newest listed stamp)."""
-    rows = profile_jobs.profiles_with(spark, tables_dir, keep=("path", *keep), extra=extra)
+def current_profiles(spark: SparkSession, tables_dir: str, extra=(), keep=(), fields=P.PROFILE_FIELDS) -> DataFrame:
+    """The current profile of every path (newest listed stamp), as ``fields``."""
+    rows = profile_jobs.converted(spark, tables_dir, fields, keep=("path", *keep), extra=extra)
     return floats.current(rows)
 
 
+def current_positions(spark: SparkSession, tables_dir: str, extra=(), keep=()) -> DataFrame:
+    return current_profiles(spark, tables_dir, extra, keep, POSITION_FIELDS)
+
+
+def current_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current_profiles(spark, tables_dir, fields=TEMPERATURE_FIELDS)
+
+
 def profile_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.levels(_profiles(spark, tables_dir))
 
@@ -53,32 +69,32 @@ def temperature_at_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_grid_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return floats.grid_means(current_profiles(spark, tables_dir))
+    return floats.grid_means(current_temperatures(spark, tables_dir))
 
 
 def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return floats.anomalies(current_profiles(spark, tables_dir))
+    return floats.anomalies(current_temperatures(spark, tables_dir))
 
 
 def float_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return floats.trajectories(current_profiles(spark, tables_dir))
+    return floats.trajectories(current_positions(spark, tables_dir))
 
 
 def float_drift_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return floats.drift_speed(current_profiles(spark, tables_dir))
+    return floats.drift_speed(current_positions(spark, tables_dir))
 
 
 def profiles_per_float(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return floats.per_float(current_profiles(spark, tables_dir))
+    return floats.per_float(current_positions(spark, tables_dir))
 
 
 def colocated_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return floats.colocated(current_profiles(spark, tables_dir))
+    return floats.colocated(current_positions(spark, tables_dir))
 
 
 def data_mode_by_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files per institution in the current archive, and how many are delayed mode."""
-    rows = current_profiles(spark, tables_dir, extra=(DATA_MODE,), keep=("DATA_MODE", "text"))
+    rows = current_positions(spark, tables_dir, extra=(DATA_MODE,), keep=("DATA_MODE", "text"))
     institution = empty_to_null(F.get(index.split_fields(F.col("text")), 6))
     return rows.groupBy(institution.alias("institution")).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("DATA_MODE") == "D", 1)).alias("delayed")
@@ -100,7 +116,7 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def float_last_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest valid position and observation time of every float."""
-    return floats.last_positions(current_profiles(spark, tables_dir))
+    return floats.last_positions(current_positions(spark, tables_dir))
 
 
 def qc_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,4 +129,4 @@ def qc_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grid_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature climatology at standard pressures per 5-degree cell and calendar month."""
-    return floats.climatology(current_profiles(spark, tables_dir))
+    return floats.climatology(current_temperatures(spark, tables_dir))

@@ -10,7 +10,7 @@ from driftline.plans import analysis_jobs, profile_jobs
 
 def float_position_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current profile positions in 20 k-means regions (a converged fixed point)."""
-    return models.kmeans_positions(analysis_jobs.current_profiles(spark, tables_dir), k=20)
+    return models.kmeans_positions(analysis_jobs.current_positions(spark, tables_dir), k=20)
 
 
 def salinity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,4 +21,4 @@ def salinity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_outlier_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unusual each current profile's temperature shape is for its region."""
-    return models.profile_outliers(analysis_jobs.current_profiles(spark, tables_dir))
+    return models.profile_outliers(analysis_jobs.current_temperatures(spark, tables_dir))

@@ -62,6 +62,17 @@ def profiles_with(spark: SparkSession, tables_dir: str, keep=(), extra=()) -> Da
     return P.convert(_converting(spark, tables_dir, extra=extra), P.PROFILE_FIELDS, keep)
 
 
+def converted(spark: SparkSession, tables_dir: str, fields, keep=(), extra=()) -> DataFrame:
+    """Rows of converting entries (all twelve variables present and typed) as
+    the given fields only; the decoder reads just the values those need."""
+    return P.convert(_converting(spark, tables_dir, fields, extra=extra), fields, keep)
+
+
+def profile_fields(*names: str) -> tuple:
+    """The standard profile fields with these names, in the standard order."""
+    return tuple(f for f in P.PROFILE_FIELDS if f.name in names)
+
+
 def all_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per (converting entry, profile index)."""
     return P.all_profiles(_converting(spark, tables_dir, all_profiles=True))
@@ -113,9 +124,7 @@ CUSTOM_CONVERSION_FIELDS = (
 
 def custom_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature in kelvin with the fill value masked, as a user conversion."""
-    return P.convert(
-        _converting(spark, tables_dir, CUSTOM_CONVERSION_FIELDS, extra=REQUIRED), CUSTOM_CONVERSION_FIELDS
-    )
+    return P.convert(_converting(spark, tables_dir, CUSTOM_CONVERSION_FIELDS), CUSTOM_CONVERSION_FIELDS)
 
 
 def _file_mode():
@@ -133,9 +142,7 @@ CUSTOM_EXTRACTOR_FIELDS = (
 
 def custom_extractor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep delayed-mode files only, via a field computed from the entry."""
-    return P.convert(
-        _converting(spark, tables_dir, CUSTOM_EXTRACTOR_FIELDS, extra=REQUIRED), CUSTOM_EXTRACTOR_FIELDS
-    )
+    return P.convert(_converting(spark, tables_dir, CUSTOM_EXTRACTOR_FIELDS), CUSTOM_EXTRACTOR_FIELDS)
 
 
 # ---------------------------------------------------------------- fetching

@@ -129,8 +129,10 @@ def _attribute_text(value) -> str:
 
 
 class _Options:
-    def __init__(self, requests, first_profile, attributes, dimensions, catalog, passthrough, out_schema):
+    def __init__(self, requests, first_profile, attributes, dimensions, catalog, passthrough, out_schema, check=()):
         self.requests = [(r.name, *_leaf_and_depth(r.dtype)) for r in requests]
+        requested = {r.name for r in requests}
+        self.check = [name for name in check if name not in requested]
         self.first_profile = first_profile
         self.attributes = attributes
         self.dimensions = dimensions
@@ -163,6 +165,10 @@ def _decode_one(content: bytes | None, opts: _Options) -> dict:
                 else:
                     values = values[0]
             out[name] = _convert(np.asarray(values), leaf, depth, var.type_name)
+        for name in opts.check:
+            var = header.variables.get(name)
+            if var is not None:
+                types.append((name, var.type_name))
         out["nc_types"] = types
         out["n_prof"] = header.dim(PROFILE_DIM)
         out["n_levels"] = header.dim(LEVEL_DIM)
@@ -213,8 +219,12 @@ def decode(
     attributes: bool = False,
     dimensions: bool = False,
     catalog: bool = False,
+    check: Sequence[str] = (),
 ) -> DataFrame:
-    """Decode the ``content`` of every row; other columns pass through."""
+    """Decode the ``content`` of every row; other columns pass through.
+
+    Variables named in ``check`` are not read; only whether they exist and how
+    they are stored goes into ``nc_types``."""
     ship_package(files.sparkSession)
     files = spread(files)
     passthrough = [f for f in files.schema.fields if f.name != "content"]
@@ -243,6 +253,7 @@ def decode(
         catalog,
         {f.name for f in passthrough},
         out_schema,
+        check,
     )
 
     def run(batches):
