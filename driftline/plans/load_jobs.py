@@ -68,6 +68,20 @@ def backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, store)
 
 
+def backfill_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the global index, then count the rejected entries the run
+    recorded per load (batch, or the index checks) and reason."""
+    store = _store(spark, tables_dir, "backfill-rejects")
+    loads.backfill(spark, archive.index_lines(spark, tables_dir), archive.nc_files(spark, tables_dir), store)
+    try:
+        rejected = spark.read.parquet(store.rejects)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "load string, reason string, n bigint")
+    return rejected.groupBy("load", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _written(spark: SparkSession, store: loads.Store) -> DataFrame:
     """The store's profile rows; none when nothing was written."""
     try:
