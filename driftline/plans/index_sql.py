@@ -84,3 +84,100 @@ SELECT index_path, line_no, date_update,
        END AS units
 FROM checked
 """
+
+# Entries: every data line with its file's root, path and stamp, and the first
+# failing index check; shared by the entry queries below.
+_ENTRIES = _DATA_LINES + """
+, roots AS (
+    SELECT index_path,
+           arg_min(regexp_replace(regexp_extract(line, '^#[^:]*:(.*)$', 1), '^\\s+|\\s+$', '', 'g'), line_no)
+               FILTER (WHERE regexp_replace(regexp_extract(line, '^#([^:]*):', 1), '^\\s+|\\s+$', '', 'g')
+                             = 'FTP root number 1') AS root
+    FROM index_lines WHERE starts_with(line, '#') GROUP BY index_path
+), entries AS (
+    SELECT d.index_path, d.line_no, d.text,
+           r.root || '/' || d.f[1] AS path,
+           CASE WHEN len(d.f) >= 8 THEN regexp_replace(d.f[8], '^\\s+|\\s+$', '', 'g') END AS date_update,
+           len(d.f) AS n_fields, r.root
+    FROM fields d LEFT JOIN roots r USING (index_path)
+), checked AS (
+    SELECT *, CASE WHEN n_fields < 8 THEN 'short_row'
+                   WHEN NOT coalesce(regexp_full_match(date_update, '[0-9]{14}'), false) THEN 'bad_stamp'
+                   WHEN root IS NULL THEN 'no_root' END AS reason
+    FROM entries
+), cursor AS (
+    SELECT coalesce(max(date), '00000000000000') AS c FROM latest_progress WHERE _id = 0
+)
+"""
+
+INDEX_ENTRIES_SQL = _ENTRIES + """
+SELECT index_path, line_no, path, date_update FROM checked
+"""
+
+INDEX_REJECTS_SQL = _ENTRIES + """
+SELECT index_path, line_no, text AS line, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+ENTRIES_SINCE_SQL = _ENTRIES + """
+SELECT index_path, line_no, path, date_update FROM checked, cursor
+WHERE reason IS NULL AND date_update > c
+"""
+
+PENDING_COUNT_SQL = _ENTRIES + """
+SELECT f.index_path, count(e.line_no) AS pending
+FROM (SELECT DISTINCT index_path FROM index_lines) f
+LEFT JOIN (SELECT index_path, line_no FROM checked, cursor WHERE reason IS NULL AND date_update > c) e
+USING (index_path)
+GROUP BY f.index_path
+"""
+
+UPDATE_STAMP_TIES_SQL = _ENTRIES + """
+SELECT date_update, count(*) AS n FROM checked
+WHERE reason IS NULL AND index_path NOT LIKE '%/weekly/%' GROUP BY date_update
+"""
+
+UPDATE_ORDER_SQL = _ENTRIES + """
+SELECT index_path, line_no, path, date_update,
+       row_number() OVER (ORDER BY date_update, path, line_no, index_path) - 1 AS position
+FROM checked WHERE reason IS NULL AND index_path NOT LIKE '%/weekly/%'
+"""
+
+NEXT_BATCH_SQL = _ENTRIES + """
+, pending AS (
+    SELECT index_path, line_no, path, date_update FROM checked, cursor
+    WHERE reason IS NULL AND index_path NOT LIKE '%/weekly/%' AND date_update > c
+), bound AS (
+    SELECT max(date_update) AS hi FROM (SELECT date_update FROM pending ORDER BY date_update LIMIT 1001)
+)
+SELECT index_path, line_no, path, date_update FROM pending, bound WHERE date_update <= hi
+"""
+
+REISSUED_FILES_SQL = _ENTRIES + """
+SELECT path, count(DISTINCT date_update) AS n_versions, list_sort(list(DISTINCT date_update)) AS stamps
+FROM checked WHERE reason IS NULL GROUP BY path HAVING count(DISTINCT date_update) >= 2
+"""
+
+STAMP_COMPARE_SQL = _ENTRIES + """
+SELECT index_path, line_no, date_update, c AS cursor,
+       date_update = c AS eq, date_update > c AS gt, date_update < c AS lt,
+       date_update >= c AS ge, date_update <= c AS le
+FROM checked, cursor WHERE reason IS NULL OR reason = 'no_root'
+"""
+
+INDEX_HEADER_SQL = """
+SELECT index_path,
+       CAST(coalesce(min(line_no) FILTER (WHERE NOT starts_with(line, '#')), max(line_no) + 1) AS INTEGER)
+           AS header_lines,
+       arg_min(regexp_replace(regexp_extract(line, '^#[^:]*:(.*)$', 1), '^\\s+|\\s+$', '', 'g'), line_no)
+           FILTER (WHERE starts_with(line, '#') AND regexp_replace(regexp_extract(line, '^#([^:]*):', 1),
+                   '^\\s+|\\s+$', '', 'g') = 'FTP root number 1') AS root,
+       arg_min(regexp_replace(regexp_extract(line, '^#[^:]*:(.*)$', 1), '^\\s+|\\s+$', '', 'g'), line_no)
+           FILTER (WHERE starts_with(line, '#') AND regexp_replace(regexp_extract(line, '^#([^:]*):', 1),
+                   '^\\s+|\\s+$', '', 'g') = 'Date of update') AS updated
+FROM index_lines GROUP BY index_path
+"""
+
+INDEX_WHOLE_TEXT_SQL = """
+SELECT index_path, string_agg(line, chr(10) ORDER BY line_no) AS text, CAST(count(*) AS INTEGER) AS n_lines
+FROM index_lines GROUP BY index_path
+"""

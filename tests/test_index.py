@@ -119,6 +119,17 @@ SQL_CASES = [
     ("profiles_by_ocean_month", index_jobs.profiles_by_ocean_month, index_sql.PROFILES_BY_OCEAN_MONTH_SQL),
     ("duplicate_index_lines", index_jobs.duplicate_index_lines, index_sql.DUPLICATE_INDEX_LINES_SQL),
     ("stamp_parts", index_jobs.stamp_parts_job, index_sql.STAMP_PARTS_SQL),
+    ("index_header", index_jobs.index_header, index_sql.INDEX_HEADER_SQL),
+    ("index_whole_text", index_jobs.index_whole_text, index_sql.INDEX_WHOLE_TEXT_SQL),
+    ("index_entries", index_jobs.index_entries, index_sql.INDEX_ENTRIES_SQL),
+    ("index_rejects", index_jobs.index_rejects, index_sql.INDEX_REJECTS_SQL),
+    ("entries_since", index_jobs.entries_since, index_sql.ENTRIES_SINCE_SQL),
+    ("pending_count", index_jobs.pending_count, index_sql.PENDING_COUNT_SQL),
+    ("update_stamp_ties", index_jobs.update_stamp_ties, index_sql.UPDATE_STAMP_TIES_SQL),
+    ("update_order", index_jobs.update_order, index_sql.UPDATE_ORDER_SQL),
+    ("next_batch", index_jobs.next_batch, index_sql.NEXT_BATCH_SQL),
+    ("reissued_files", index_jobs.reissued_files, index_sql.REISSUED_FILES_SQL),
+    ("stamp_compare", index_jobs.stamp_compare, index_sql.STAMP_COMPARE_SQL),
 ]
 
 
