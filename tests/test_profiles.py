@@ -121,3 +121,15 @@ def test_trim_and_widen_jobs(spark, data_root):
     assert values and all(v.value == v.value.strip(" \x00\t") for v in values)
     widened = profile_jobs.widen_levels(spark, tables_dir).limit(50).collect()
     assert all(float(np.float32(w.value)) == w.value for w in widened)
+
+
+def test_narrow_fields_reject_like_the_full_row(archive):
+    lines, nc = archive
+    required = [P.Var(n, s, 1 if n in ("PRES", "TEMP", "PSAL") else 0) for n, s in P.REQUIRED_VARIABLES]
+    narrow = tuple(f for f in P.PROFILE_FIELDS if f.name in ("platformNumber", "latitude", "dateUpdate"))
+    attached = P.attach(index.entries_with_checks(lines), nc, narrow, required_variables=required)
+    got = {r.path.rsplit("/", 1)[-1]: r.reason for r in attached.select("path", "reason").collect()}
+    assert got == EXPECTED_REASON
+    assert "TEMP" not in attached.columns
+    rows = P.convert(attached, narrow).collect()
+    assert sorted(r.dateUpdate for r in rows) == ["20200101000000", "20200101000000", "20200102000000"]
