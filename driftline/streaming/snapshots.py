@@ -43,9 +43,13 @@ def follow(
     decoded: DataFrame | None = None,
     files_per_batch: int = 1,
     trigger: dict | None = None,
+    skip_loaded: bool = False,
 ) -> None:
     """Load every snapshot file matching ``pattern`` not loaded before.
 
+    With ``skip_loaded`` an entry whose (path, stamp) is already in the store
+    is not appended again (the store then keeps ``path`` with each row).
+
     ``decoded`` is a staged decoded file table to reuse (as a backfill leaves
     behind); without it each snapshot decodes only its own file versions.
     ``trigger`` is passed to ``DataStreamWriter.trigger``: by default the
@@ -58,7 +62,7 @@ def follow(
         try:
             names = [r["index_path"] for r in lines.select("index_path").distinct().orderBy("index_path").collect()]
             for name in names:
-                loads.weekly_load(spark, lines, nc_files, store, name, decoded=decoded)
+                loads.weekly_load(spark, lines, nc_files, store, name, decoded=decoded, skip_loaded=skip_loaded)
         finally:
             lines.unpersist()
 
