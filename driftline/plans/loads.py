@@ -211,16 +211,22 @@ def weekly_load(
     load = f"w{snapshot_name(snapshot)}"
     keep = ("path",) if skip_loaded else ()
     if skip_loaded:
-        attached = _skip_loaded(spark, attached, store)
+        attached = _skip_loaded(spark, attached, store, load)
     _write_load(attached, store, load, keep)
     incremental.cursor_save(spark, store.cursor, stamps["hi"])
     return read_profiles(spark, store, with_load=True).where(F.col("load") == load).drop("load")
 
 
-def _skip_loaded(spark: SparkSession, attached: DataFrame, store: Store) -> DataFrame:
-    """Converting entries whose (path, stamp) is not in the store yet, once each."""
+def _skip_loaded(spark: SparkSession, attached: DataFrame, store: Store, load: str) -> DataFrame:
+    """Converting entries whose (path, stamp) is not in the store yet, once
+    each. Rows of this same load do not count, so a replay writes it again
+    whole instead of finding its own rows."""
     try:
-        loaded = spark.read.parquet(store.profiles).select("path", F.col("dateUpdate").alias("date_update"))
+        loaded = (
+            spark.read.parquet(store.profiles)
+            .where(F.col("load") != F.lit(load))
+            .select("path", F.col("dateUpdate").alias("date_update"))
+        )
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -133,3 +133,15 @@ def test_upsert_is_order_independent(spark, data_root, scratch):
     b = spark.read.parquet(backward.current(last))
     assert _profile_rows(a) == _profile_rows(b)
     assert a.count() == a.select("path").distinct().count()
+
+
+def test_skip_loaded_replay_is_idempotent(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "odd")
+    lines = archive.index_lines(spark, tables_dir)
+    nc = archive.nc_files(spark, tables_dir)
+    store = loads.Store(os.path.join(scratch, "skip"))
+    snapshot = loads.weekly_snapshots(lines)[0]
+    first = loads.weekly_load(spark, lines, nc, store, snapshot, skip_loaded=True).count()
+    again = loads.weekly_load(spark, lines, nc, store, snapshot, skip_loaded=True).count()
+    assert first == again > 0
+    assert loads.read_profiles(spark, store).count() == first
