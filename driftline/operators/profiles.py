@@ -161,10 +161,9 @@ def decode_for(
     """Decoded file versions with the given variables, copies removed. The
     ``check`` variables are only looked up (existence and stored type)."""
     requests = [VariableRequest(v.name, v.spark_type(all_profiles)) for v in variables]
-    decoded = netcdf.decode(
-        netcdf.file_versions(nc_files), requests, first_profile=not all_profiles, check=[v.name for v in check]
+    return netcdf.decode_versions(
+        nc_files, requests, first_profile=not all_profiles, check=[v.name for v in check]
     )
-    return netcdf.distinct_versions(decoded)
 
 
 def _file_reason(checked: Sequence[Var], present_only: Sequence[Var] = ()) -> Column:

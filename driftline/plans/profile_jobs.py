@@ -168,7 +168,7 @@ def fetch_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _entries_with_status(spark: SparkSession, tables_dir: str, catalog: bool = False) -> DataFrame:
     entries = index.entries(_lines(spark, tables_dir)).where(F.col("path").isNotNull())
-    decoded = netcdf.distinct_versions(netcdf.decode(netcdf.file_versions(_files(spark, tables_dir)), catalog=catalog))
+    decoded = netcdf.decode_versions(_files(spark, tables_dir), catalog=catalog)
     return entries.join(
         decoded, (entries["path"] == decoded["url"]) & (entries["date_update"] == decoded["version"]), "left"
     )
@@ -198,8 +198,7 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, tables_dir: str, requests=(), **options) -> DataFrame:
-    files = netcdf.file_versions(_files(spark, tables_dir))
-    return netcdf.distinct_versions(netcdf.decode(files, requests, **options))
+    return netcdf.decode_versions(_files(spark, tables_dir), requests, **options)
 
 
 def netcdf_variables(spark: SparkSession, tables_dir: str) -> DataFrame:
