@@ -181,3 +181,52 @@ INDEX_WHOLE_TEXT_SQL = """
 SELECT index_path, string_agg(line, chr(10) ORDER BY line_no) AS text, CAST(count(*) AS INTEGER) AS n_lines
 FROM index_lines GROUP BY index_path
 """
+
+LATE_ENTRIES_SQL = _ENTRIES + """
+, weekly AS (
+    SELECT index_path, line_no, path, date_update,
+           date_update <= c AS before_cursor,
+           regexp_extract(index_path, '(\\d{8})[^/]*$', 1) AS week
+    FROM checked, cursor WHERE reason IS NULL AND index_path LIKE '%/weekly/%'
+), flagged AS (
+    SELECT *, week <> '' AND date_update < week || '000000' AS before_week FROM weekly
+)
+SELECT index_path, line_no, path, date_update,
+       CASE WHEN before_cursor AND before_week THEN 'both'
+            WHEN before_cursor THEN 'before_cursor'
+            ELSE 'before_week' END AS flag
+FROM flagged WHERE before_cursor OR before_week
+"""
+
+INDEX_SNAPSHOT_DIFF_SQL = _ENTRIES + """
+, ok AS (SELECT * FROM checked WHERE reason IS NULL),
+global_versions AS (SELECT DISTINCT path, date_update FROM ok WHERE index_path NOT LIKE '%/weekly/%'),
+per_path AS (SELECT path, max(date_update) AS global_update FROM global_versions GROUP BY path),
+weekly AS (SELECT DISTINCT index_path, path, date_update FROM ok WHERE index_path LIKE '%/weekly/%'),
+matched AS (
+    SELECT w.index_path, w.path, bool_or(g.path IS NOT NULL) AS same
+    FROM weekly w LEFT JOIN global_versions g ON g.path = w.path AND g.date_update = w.date_update
+    GROUP BY w.index_path, w.path
+)
+SELECT m.index_path, m.path,
+       CASE WHEN p.global_update IS NULL THEN 'new' WHEN m.same THEN 'same' ELSE 'reissued' END AS status,
+       p.global_update
+FROM matched m LEFT JOIN per_path p USING (path)
+"""
+
+INDEX_PREVIEW_SQL = INDEX_SCAN_SQL.replace(
+    "FROM fields\n",
+    "FROM fields\nQUALIFY row_number() OVER (PARTITION BY index_path ORDER BY nullif(f[1], '') ASC NULLS LAST, line_no) <= 3\n",
+)
+
+APPROX_HEAVY_FLOATS_SQL = _DATA_LINES + """
+, per_float AS (SELECT split_part(nullif(f[1], ''), '/', 2) AS platform, count(*) AS n FROM fields GROUP BY 1)
+SELECT nullif(platform, '') AS platform, n / (SELECT sum(n) FROM per_float) AS share
+FROM per_float WHERE platform IS NOT NULL AND platform <> '' AND n / (SELECT sum(n) FROM per_float) >= 0.01
+"""
+
+APPROX_DISTINCT_PLATFORMS_SQL = _DATA_LINES + """
+SELECT nullif(f[7], '') AS institution,
+       count(DISTINCT nullif(split_part(nullif(f[1], ''), '/', 2), '')) AS platforms
+FROM fields GROUP BY 1
+"""

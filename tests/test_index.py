@@ -130,6 +130,10 @@ SQL_CASES = [
     ("next_batch", index_jobs.next_batch, index_sql.NEXT_BATCH_SQL),
     ("reissued_files", index_jobs.reissued_files, index_sql.REISSUED_FILES_SQL),
     ("stamp_compare", index_jobs.stamp_compare, index_sql.STAMP_COMPARE_SQL),
+    ("late_entries", index_jobs.late_entries, index_sql.LATE_ENTRIES_SQL),
+    ("index_snapshot_diff", index_jobs.index_snapshot_diff, index_sql.INDEX_SNAPSHOT_DIFF_SQL),
+    ("index_preview", index_jobs.index_preview, index_sql.INDEX_PREVIEW_SQL),
+    ("approx_distinct_platforms", index_jobs.approx_distinct_platforms, index_sql.APPROX_DISTINCT_PLATFORMS_SQL),
 ]
 
 
@@ -142,6 +146,14 @@ def test_matches_sql(spark, data_root, name, job, sql, folder):
     assert _norm(got.collect()) == _norm(expected)
 
 
+def test_heavy_floats_match_sql(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    got = {r.platform: r.share for r in index_jobs.approx_heavy_floats(spark, tables_dir).collect()}
+    expected = dict(_duck(tables_dir).execute(index_sql.APPROX_HEAVY_FLOATS_SQL).fetchall())
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
+
+
 def test_index_changes_matches_sql(spark, data_root):
     tables_dir = os.path.join(data_root, "odd")
     got = [(r.source, r.polled_at.replace(tzinfo=None), r.mtime) for r in stream_jobs.index_changes(spark, tables_dir).collect()]
