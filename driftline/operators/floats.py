@@ -2,7 +2,7 @@
 
 Hot groups are the rule here: one float can hold a tenth of all profiles and
 one ocean cell many of them. Aggregations use map-side partial aggregation;
-consecutive-pair work splits each float into buckets of cycles; the
+consecutive-pair work orders each float within buckets of cycles; the
 space-time pair search joins on small grid cells, never all pairs of a group.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.geo import (
@@ -25,6 +25,7 @@ from driftline.functions.geo import (
 )
 from driftline.operators.joins import join_small
 from driftline.operators.levels import with_temperatures
+from driftline.operators.ordering import with_previous
 
 CYCLES_PER_BUCKET = 256
 
@@ -167,37 +168,22 @@ def trajectories(current_rows: DataFrame) -> DataFrame:
 def drift_speed(current_rows: DataFrame, cycles_per_bucket: int = CYCLES_PER_BUCKET) -> DataFrame:
     """Distance and speed between consecutive points of each float.
 
-    A float is split into buckets of ``cycles_per_bucket`` cycles, so a hot
-    float spreads over many tasks. Pairs inside a bucket come from ``lead``;
-    the pair across a bucket edge joins each bucket's last point to the first
-    point of the float's next non-empty bucket (one row per bucket)."""
-    pts = _points(current_rows).withColumn("_bucket", F.floor(F.col("cycle") / cycles_per_bucket))
+    The previous point comes from :func:`with_previous` with buckets of
+    ``cycles_per_bucket`` cycles, so a float with a tenth of all profiles is
+    spread over many tasks instead of one window partition."""
     order = ["cycle", "juld", "latitude", "longitude"]
-    w = Window.partitionBy("platformNumber", "_bucket").orderBy(*order)
-    nxt = F.struct(*[F.col(c).alias(c) for c in order])
-    inside = pts.select(
-        "platformNumber",
-        F.struct(*[F.col(c).alias(c) for c in order]).alias("a"),
-        F.lead(nxt).over(w).alias("b"),
-    ).where(F.col("b").isNotNull())
-
-    ends = pts.groupBy("platformNumber", "_bucket").agg(
-        F.min(F.struct(*order)).alias("_first"), F.max(F.struct(*order)).alias("_last")
+    pts = _points(current_rows)
+    bucket = F.floor(F.col("cycle") / cycles_per_bucket)
+    paired = with_previous(pts, ["platformNumber"], order, bucket, order, "a").where(
+        F.col("a").isNotNull() & (F.col("juld") > F.col("a.juld"))
     )
-    across = ends.select(
-        "platformNumber",
-        F.col("_last").alias("a"),
-        F.lead("_first").over(Window.partitionBy("platformNumber").orderBy("_bucket")).alias("b"),
-    ).where(F.col("b").isNotNull())
-
-    pairs = inside.unionByName(across).where(F.col("b.juld") > F.col("a.juld"))
-    km = haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
-    return pairs.select(
+    km = haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("latitude"), F.col("longitude"))
+    return paired.select(
         "platformNumber",
         F.col("a.cycle").alias("cycle_from"),
-        F.col("b.cycle").alias("cycle_to"),
+        F.col("cycle").alias("cycle_to"),
         km.alias("km"),
-        (km / (F.lit(24.0) * (F.col("b.juld") - F.col("a.juld")))).alias("speed_kmh"),
+        (km / (F.lit(24.0) * (F.col("juld") - F.col("a.juld")))).alias("speed_kmh"),
     )
 
 
