@@ -156,13 +156,18 @@ def _variables_of(fields: Sequence[Field], extra: Sequence[Var]) -> list[Var]:
 
 
 def decode_for(
-    nc_files: DataFrame, variables: Sequence[Var], all_profiles: bool = False, check: Sequence[Var] = ()
+    nc_files: DataFrame,
+    variables: Sequence[Var],
+    all_profiles: bool = False,
+    check: Sequence[Var] = (),
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Decoded file versions with the given variables, copies removed. The
-    ``check`` variables are only looked up (existence and stored type)."""
+    ``check`` variables are only looked up (existence and stored type);
+    ``keys`` (``url, version``) limits decoding to those versions."""
     requests = [VariableRequest(v.name, v.spark_type(all_profiles)) for v in variables]
     return netcdf.decode_versions(
-        nc_files, requests, first_profile=not all_profiles, check=[v.name for v in check]
+        nc_files, requests, keys=keys, first_profile=not all_profiles, check=[v.name for v in check]
     )
 
 

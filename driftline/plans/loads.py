@@ -27,7 +27,7 @@ from driftline.functions.stamps import START_STAMP
 from driftline.operators import incremental
 from driftline.operators import profiles as P
 from driftline.operators.floats import merge_current
-from driftline.operators.joins import join_small, materialize
+from driftline.operators.joins import materialize
 from driftline.sources import index, netcdf
 from driftline.sources.netcdf import VariableRequest
 
@@ -202,8 +202,7 @@ def weekly_load(
             .select(F.col("path").alias("url"), F.col("date_update").alias("version"))
             .distinct()
         )
-        wanted = join_small(nc_files, keys, ["url", "version"], "left_semi", salt_source=F.col("url"))
-        files = P.decode_for(wanted, REQUIRED)
+        files = P.decode_for(nc_files, REQUIRED, keys=keys)
     if "month" in files.columns:
         months = checked.where(F.col("reason").isNull()).select(F.substring("date_update", 1, 6).alias("month"))
         files = files.join(months.distinct(), "month", "left_semi").drop("month")

@@ -328,15 +328,29 @@ def without_stored_copies(nc_files: DataFrame, max_copies: int = MAX_BROADCAST_C
     return marked.join(F.broadcast(drop), ["_fp", "_ri"], "left_anti").drop("_fp", "_ri")
 
 
-def decode_versions(nc_files: DataFrame, variables: Sequence[VariableRequest] = (), **options) -> DataFrame:
+def decode_versions(
+    nc_files: DataFrame,
+    variables: Sequence[VariableRequest] = (),
+    keys: DataFrame | None = None,
+    **options,
+) -> DataFrame:
     """Decode each distinct file version of a file table once.
 
     Copies are removed before decoding when possible (no content moves for
-    it); otherwise after decoding, on the smaller decoded rows."""
+    it); otherwise after decoding, on the smaller decoded rows. ``keys``
+    (``url, version``) restricts decoding to those versions, through a
+    size-checked broadcast semi-join."""
+    from driftline.operators.joins import join_small
+
+    def restrict(files: DataFrame) -> DataFrame:
+        if keys is None:
+            return files
+        return join_small(files, keys, ["url", "version"], "left_semi", salt_source=F.col("url"))
+
     unique = without_stored_copies(nc_files)
     if unique is not None:
-        return decode(file_versions(unique), variables, **options)
-    return distinct_versions(decode(file_versions(nc_files), variables, **options))
+        return decode(file_versions(restrict(unique)), variables, **options)
+    return distinct_versions(decode(file_versions(restrict(nc_files)), variables, **options))
 
 
 def readable(decoded: DataFrame) -> DataFrame:
