@@ -70,7 +70,7 @@ def salinity_forest(levels: DataFrame, seed: int = 11) -> DataFrame:
     train = assembler.transform(complete.where(F.col("cycleNumber") % 2 == 0))
     test = assembler.transform(complete.where(F.col("cycleNumber") % 2 != 0))
     forest = RandomForestRegressor(
-        labelCol="psal", featuresCol="features", numTrees=40, maxDepth=10, seed=seed, subsamplingRate=0.8
+        labelCol="psal", featuresCol="features", numTrees=20, maxDepth=8, seed=seed, subsamplingRate=0.8
     ).fit(train)
     return forest.transform(test).select(
         "platformNumber", "cycleNumber", "dateUpdate", "level", F.col("prediction").alias("psal_pred")
