@@ -34,26 +34,32 @@ def current_profiles(spark: SparkSession, tables_dir: str, extra=(), keep=(), fi
 
 
 def current_positions(spark: SparkSession, tables_dir: str, extra=(), keep=()) -> DataFrame:
+    """Current profiles with position and time only (no level arrays decoded)."""
     return current_profiles(spark, tables_dir, extra, keep, POSITION_FIELDS)
 
 
 def current_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current profiles with position, time, PRES and TEMP."""
     return current_profiles(spark, tables_dir, fields=TEMPERATURE_FIELDS)
 
 
 def profile_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per measured level of every profile."""
     return levels.levels(_profiles(spark, tables_dir))
 
 
 def fill_masked_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Level rows with fill values as nulls."""
     return levels.fill_masked_levels(_profiles(spark, tables_dir))
 
 
 def juld_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation time of every profile as a UTC timestamp."""
     return levels.juld_timestamps(_profiles(spark, tables_dir))
 
 
 def qc_good_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Levels whose three quality flags are good or probably good."""
     rows = profile_jobs.profiles_with(
         spark, tables_dir, keep=("PRES_QC", "TEMP_QC", "PSAL_QC"), extra=QC_VARIABLES
     )
@@ -61,34 +67,42 @@ def qc_good_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid level count, deepest pressure and surface values per profile."""
     return levels.summary(_profiles(spark, tables_dir))
 
 
 def temperature_at_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature interpolated to 10, 100, 500 and 1000 dbar per profile."""
     return levels.temperature_at_pressures(_profiles(spark, tables_dir))
 
 
 def monthly_grid_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean 100 dbar temperature per 5-degree cell and month."""
     return floats.grid_means(current_temperatures(spark, tables_dir))
 
 
 def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles far from their cell-month mean at 100 dbar."""
     return floats.anomalies(current_temperatures(spark, tables_dir))
 
 
 def float_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each float's positions in cycle order."""
     return floats.trajectories(current_positions(spark, tables_dir))
 
 
 def float_drift_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance and speed between consecutive positions of each float."""
     return floats.drift_speed(current_positions(spark, tables_dir))
 
 
 def profiles_per_float(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current profiles per float with first and last observation."""
     return floats.per_float(current_positions(spark, tables_dir))
 
 
 def colocated_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of profiles of different floats within 50 km and one day."""
     return floats.colocated(current_positions(spark, tables_dir))
 
 

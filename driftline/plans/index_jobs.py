@@ -49,22 +49,27 @@ def index_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest listed file name of every index file that lists any."""
     return index_reports.first_file(index_scan(spark, tables_dir))
 
 
 def index_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first three rows of each index file by file name, then line number."""
     return index_reports.preview(index_scan(spark, tables_dir), 3)
 
 
 def count_by_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index rows per institution code in each index file."""
     return index_reports.count_by_institution(index_scan(spark, tables_dir))
 
 
 def latest_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest valid update stamp listed in each index file."""
     return index_reports.latest_update(_lines(spark, tables_dir))
 
 
 def cursor_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved load cursor, or the start value when none was saved."""
     return incremental.cursor_load(archive.latest_progress(spark, tables_dir))
 
 
@@ -115,6 +120,7 @@ def _global_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def update_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global entries numbered from 0 by stamp, then path, then line number."""
     return incremental.update_order(_global_entries(spark, tables_dir))
 
 
@@ -132,33 +138,41 @@ def backfill_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly entries stamped at or before the cursor or before their week."""
     cursor = _cursor(spark, tables_dir)
     return index_reports.late_entries(index.loadable_entries(_lines(spark, tables_dir)), cursor)
 
 
 def reissued_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths listed under at least two distinct stamps, with the stamps."""
     return index_reports.reissued_files(index.loadable_entries(_lines(spark, tables_dir)))
 
 
 def duplicate_index_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines repeated within the same index file."""
     return index_reports.duplicate_lines(_lines(spark, tables_dir))
 
 
 def update_stamp_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global entries per update stamp."""
     return index_reports.stamp_ties(_global_entries(spark, tables_dir))
 
 
 def profiles_by_ocean_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index rows per ocean code and observation month."""
     return index_reports.profiles_by_ocean_month(index_scan(spark, tables_dir))
 
 
 def index_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths of each weekly snapshot as new, reissued or the same as globally listed."""
     return index_reports.snapshot_diff(index.loadable_entries(_lines(spark, tables_dir)))
 
 
 def approx_distinct_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct floats per institution, from a sketch."""
     return index_reports.approx_distinct_platforms(index_scan(spark, tables_dir))
 
 
 def approx_heavy_floats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Floats holding at least 1% of all index rows, with their share."""
     return index_reports.heavy_floats(index_scan(spark, tables_dir))

@@ -47,10 +47,12 @@ def profile_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile table written as JSON records and read back."""
     return loads.export_json(profile_jobs.profiles(spark, tables_dir), scratch_path(spark, "json"))
 
 
 def export_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One text line per profile (key and position) written and read back."""
     return loads.export_text(profile_jobs.profiles(spark, tables_dir), scratch_path(spark, "text"))
 
 

@@ -18,24 +18,30 @@ LATEST_PROGRESS = "latest_progress"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a named table inside the folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A named archive table from the folder."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def index_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index files as lines: ``index_path, line_no, line``."""
     return read_table(spark, tables_dir, INDEX_LINES)
 
 
 def nc_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored file versions: ``url, version, content``."""
     return read_table(spark, tables_dir, NC_FILES)
 
 
 def index_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The poll log: ``source, polled_at, mtime, logged_at``."""
     return read_table(spark, tables_dir, INDEX_POLLS)
 
 
 def latest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cursor log: ``_id, date``."""
     return read_table(spark, tables_dir, LATEST_PROGRESS)
