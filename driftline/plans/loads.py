@@ -88,20 +88,15 @@ def load_cursor(spark: SparkSession, store: Store) -> str:
 
 def stage_decoded(spark: SparkSession, nc_files: DataFrame, store: Store, extra=()) -> DataFrame:
     """Decode every file version once (profile 0, the required variables) and
-    write it partitioned by stamp month. Stored copies are dropped before
-    decoding where possible; range partitioning on (version, url) keeps each
-    task's months contiguous and balances a month that holds a burst of
-    re-processed files."""
+    write it partitioned by stamp month. Range partitioning on (version, url)
+    keeps copies of a version together for de-duplication, keeps each task's
+    months contiguous, and balances a month that holds a burst of re-processed
+    files."""
     variables = P._variables_of(P.PROFILE_FIELDS, extra)
     requests = [VariableRequest(v.name, v.spark_type(False)) for v in variables]
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    unique = netcdf.without_stored_copies(nc_files)
-    if unique is not None:
-        decoded = netcdf.decode(netcdf.file_versions(unique), requests, first_profile=True)
-        ranged = decoded.repartitionByRange(n_parts, "version", "url")
-    else:
-        decoded = netcdf.decode(netcdf.file_versions(nc_files), requests, first_profile=True)
-        ranged = decoded.repartitionByRange(n_parts, "version", "url").dropDuplicates(["url", "version"])
+    decoded = netcdf.decode(netcdf.file_versions(nc_files), requests, first_profile=True)
+    ranged = decoded.repartitionByRange(n_parts, "version", "url").dropDuplicates(["url", "version"])
     staged = ranged.withColumn("month", F.substring("version", 1, 6))
     staged.write.mode("overwrite").partitionBy("month").parquet(store.decoded)
     return spark.read.parquet(store.decoded)

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -287,47 +286,6 @@ def distinct_versions(decoded: DataFrame) -> DataFrame:
     return decoded.dropDuplicates(["url", "version"])
 
 
-# Stored copies that may be dropped through a broadcast before decoding.
-MAX_BROADCAST_COPIES = 50_000
-
-
-def without_stored_copies(nc_files: DataFrame, max_copies: int = MAX_BROADCAST_COPIES) -> DataFrame | None:
-    """The file table with all but one stored row of each (url, version), or
-    None when that cannot be done before decoding.
-
-    Only the keys and each row's position in storage (``_metadata`` file path
-    and row index) are scanned, never the content; the redundant copies are
-    few, so at most ``max_copies`` of their positions are taken and dropped
-    from the content scan by a broadcast anti-join. A table that is not a file
-    scan, or has more copies than the bound, gives None and is de-duplicated
-    after decoding instead."""
-    try:
-        keyed = nc_files.select(
-            "url",
-            "version",
-            F.col("_metadata.file_path").alias("_fp"),
-            F.col("_metadata.row_index").alias("_ri"),
-        )
-    except AnalysisException:
-        return None
-    position = F.struct("_fp", "_ri")
-    repeated = (
-        keyed.groupBy("url", "version")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(position).alias("_keep"))
-        .where(F.col("_n") > 1)
-    )
-    extra = keyed.join(repeated, ["url", "version"]).where(position != F.col("_keep")).select("_fp", "_ri")
-    head = extra.take(max_copies + 1)
-    if len(head) > max_copies:
-        return None
-    if not head:
-        return nc_files
-    spark = nc_files.sparkSession
-    drop = spark.createDataFrame(head, extra.schema)
-    marked = nc_files.withColumns({"_fp": F.col("_metadata.file_path"), "_ri": F.col("_metadata.row_index")})
-    return marked.join(F.broadcast(drop), ["_fp", "_ri"], "left_anti").drop("_fp", "_ri")
-
-
 def decode_versions(
     nc_files: DataFrame,
     variables: Sequence[VariableRequest] = (),
@@ -336,21 +294,17 @@ def decode_versions(
 ) -> DataFrame:
     """Decode each distinct file version of a file table once.
 
-    Copies are removed before decoding when possible (no content moves for
-    it); otherwise after decoding, on the smaller decoded rows. ``keys``
-    (``url, version``) restricts decoding to those versions, through a
-    size-checked broadcast semi-join."""
+    Stored copies are removed after decoding, on the smaller decoded rows: the
+    de-duplication leaves rows hash-partitioned and sorted on (url, version),
+    which a join to entries on those keys then reuses. ``keys`` (``url,
+    version``) restricts decoding to those versions, through a size-checked
+    broadcast semi-join."""
     from driftline.operators.joins import join_small
 
-    def restrict(files: DataFrame) -> DataFrame:
-        if keys is None:
-            return files
-        return join_small(files, keys, ["url", "version"], "left_semi", salt_source=F.col("url"))
-
-    unique = without_stored_copies(nc_files)
-    if unique is not None:
-        return decode(file_versions(restrict(unique)), variables, **options)
-    return distinct_versions(decode(file_versions(restrict(nc_files)), variables, **options))
+    files = nc_files
+    if keys is not None:
+        files = join_small(files, keys, ["url", "version"], "left_semi", salt_source=F.col("url"))
+    return distinct_versions(decode(file_versions(files), variables, **options))
 
 
 def readable(decoded: DataFrame) -> DataFrame:
