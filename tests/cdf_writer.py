@@ -106,6 +106,7 @@ def profile_file(
     version: int = 1,
     juld: float = 25000.5,
     date_update: str = "20240101000000",
+    temp_fill_at: int | None = None,
 ) -> bytes:
     """A profile file like those the archive holds, with knobs for odd cases."""
     def text(value: str, width: int) -> np.ndarray:
@@ -115,6 +116,8 @@ def profile_file(
     pres = np.array([[5.0 * (i + 1) + p for i in range(n_levels)] for p in range(n_prof)], dtype="f4")
     temp = np.array([[20.0 - i * 0.5 - p for i in range(n_levels)] for p in range(n_prof)], dtype="f4")
     psal = np.array([[35.0 + i * 0.01 for i in range(n_levels)] for p in range(n_prof)], dtype="f4")
+    if temp_fill_at is not None and n_prof:
+        temp[0, temp_fill_at] = 99999.0
     dims = [("DATE_TIME", 14), ("STRING8", 8), ("STRING32", 32), ("STRING64", 64),
             ("N_PROF", n_prof), ("N_LEVELS", n_levels)]
     variables = [

@@ -133,3 +133,18 @@ def test_narrow_fields_reject_like_the_full_row(archive):
     assert "TEMP" not in attached.columns
     rows = P.convert(attached, narrow).collect()
     assert sorted(r.dateUpdate for r in rows) == ["20200101000000", "20200101000000", "20200102000000"]
+
+
+def test_fill_values_stay_values(spark):
+    from driftline.operators import levels
+
+    content = cdf_writer.profile_file(n_levels=3, temp_fill_at=1)
+    lines = spark.createDataFrame(
+        [("idx/g.csv", 1, HEADER[0]), ("idx/g.csv", 2, "aa/1/profiles/R1_001.nc,20200101000000,1,2,A,845,AA,20200101000000")],
+        "index_path string, line_no int, line string",
+    )
+    nc = spark.createDataFrame([(f"{ROOT}/aa/1/profiles/R1_001.nc", "20200101000000", content)], "url string, version string, content binary")
+    row = P.convert(P.attach(index.entries_with_checks(lines), nc)).first()
+    assert row.TEMP[1] == 99999.0
+    masked = levels.fill_masked_levels(P.convert(P.attach(index.entries_with_checks(lines), nc))).orderBy("level").collect()
+    assert [r.temp is None for r in masked] == [False, True, False]
