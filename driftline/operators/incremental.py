@@ -67,6 +67,19 @@ def cursor_save(spark: SparkSession, path: str, stamp: str | None, current: str
     return True
 
 
+def cursor_append(spark: SparkSession, path: str, stamps: list[str], current: str) -> int:
+    """Append the increasing ``stamps`` newer than ``current`` in one write
+    (the cursors of consecutive batches); returns how many were written."""
+    newer = []
+    for stamp in stamps:
+        if stamp and stamp > current:
+            newer.append((CURSOR_ID, stamp))
+            current = stamp
+    if newer:
+        spark.createDataFrame(newer, CURSOR_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    return len(newer)
+
+
 def since(entries: DataFrame, cursor: str) -> DataFrame:
     """Entries strictly newer than the cursor (string order)."""
     return entries.where(F.col("date_update") > F.lit(cursor))

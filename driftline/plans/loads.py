@@ -111,18 +111,32 @@ def _decoded_for(decoded: DataFrame, lower: str | None, upper: str | None) -> Da
     return decoded.where(cond).drop("month")
 
 
-def _write_load(attached: DataFrame, store: Store, load: str, keep: Sequence[str] = ()) -> None:
-    """Write a load's profile rows and rejects from one decoded, joined batch."""
-    attached = attached.persist()
+def _write_load(attached: DataFrame, store: Store, load, keep: Sequence[str] = ()) -> None:
+    """Write a load's profile rows and rejects from one decoded, joined batch.
+    ``load`` is the partition name, or a column giving it per row."""
+    load_col = F.lit(load) if isinstance(load, str) else load
+    attached = attached.withColumn("_load", load_col).persist()
     try:
-        rows = P.convert(attached, P.PROFILE_FIELDS, keep).withColumn("load", F.lit(load))
+        rows = P.convert(attached, P.PROFILE_FIELDS, (*keep, "_load")).withColumnRenamed("_load", "load")
         _dynamic_overwrite(rows, store.profiles)
-        rejected = P.rejects(attached).withColumn("load", F.lit(load))
+        rejected = attached.where(F.col("reason").isNotNull()).select(
+            *REJECT_COLUMNS, F.col("_load").alias("load")
+        )
         _dynamic_overwrite(rejected, store.rejects)
     finally:
         attached.unpersist()
 
 
+def _batch_of(batches: Sequence[incremental.Batch]):
+    """Partition name of the batch each stamp falls in, as one CASE over the
+    (few) batch bounds of a group."""
+    expr = None
+    for b in batches:
+        cond = F.col("date_update") <= F.lit(b.upper)
+        expr = F.when(cond, F.lit(f"b{b.lower}")) if expr is None else expr.when(cond, F.lit(f"b{b.lower}"))
+    return expr
+
+
 def backfill(
     spark: SparkSession,
     lines: DataFrame,
@@ -132,13 +146,17 @@ def backfill(
     max_batches: int | None = None,
     decoded: DataFrame | None = None,
     keep: Sequence[str] = (),
+    batches_per_job: int = 8,
 ) -> list[incremental.Batch]:
     """Load the global index in batches ordered by stamp, from the store's cursor.
 
-    For each batch: convert its entries, write rows and rejects into the
-    partition named by the batch's lower stamp, then save its upper stamp as
-    the cursor. ``max_batches`` stops early (a resumed run continues from the
-    saved cursor). Returns the batches done in this run."""
+    Each batch's rows and rejects go to the partition named by its lower
+    stamp, and its upper stamp is saved as the cursor after it is written.
+    Up to ``batches_per_job`` consecutive batches are written by one Spark job
+    (each row to its own batch's partition) before their cursor rows are
+    appended; a stop in between replays the same partitions with the same
+    rows. ``max_batches`` stops early (a resumed run continues from the saved
+    cursor). Returns the batches done in this run."""
     cursor = load_cursor(spark, store)
     checked = index.entries_with_checks(lines).where(~index.is_weekly(F.col("index_path")))
     checked = materialize(checked)
@@ -148,13 +166,13 @@ def backfill(
         plan = plan[:max_batches]
     if plan and decoded is None:
         decoded = stage_decoded(spark, nc_files, store)
-    for batch in plan:
-        in_batch = loadable.where(
-            (F.col("date_update") > F.lit(batch.lower)) & (F.col("date_update") <= F.lit(batch.upper))
-        )
-        attached = P.attach_decoded(in_batch, _decoded_for(decoded, batch.lower, batch.upper), REQUIRED)
-        _write_load(attached, store, f"b{batch.lower}", keep)
-        incremental.cursor_save(spark, store.cursor, batch.upper, current=batch.lower)
+    for start in range(0, len(plan), batches_per_job):
+        group = plan[start : start + batches_per_job]
+        lower, upper = group[0].lower, group[-1].upper
+        in_group = loadable.where((F.col("date_update") > F.lit(lower)) & (F.col("date_update") <= F.lit(upper)))
+        attached = P.attach_decoded(in_group, _decoded_for(decoded, lower, upper), REQUIRED)
+        _write_load(attached, store, _batch_of(group), keep)
+        incremental.cursor_append(spark, store.cursor, [b.upper for b in group], current=lower)
     if cursor == START_STAMP or plan:
         # Entries that can never load (bad lines) are recorded once per run.
         early = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
