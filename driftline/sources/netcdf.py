@@ -2,10 +2,12 @@
 
 ``decode`` maps a table of files (a ``content`` binary column plus any key
 columns, such as ``url`` and ``version``) to one row per file with the variables
-asked for as nested array columns. It is one ``mapInArrow`` stage: no shuffle,
-each file is parsed once, only the requested variables are read (column pruning
-inside the file), and with ``first_profile=True`` only profile 0 of variables
-along ``N_PROF`` is kept (slice pushdown), which is what profile loads need.
+asked for as nested array columns. It is one ``mapInArrow`` stage: each file is
+parsed once where the scan put it (only a table with fewer splits than cores is
+first spread round-robin), only the requested variables are read (column
+pruning inside the file), variables named in ``check`` are looked up without
+reading them, and with ``first_profile=True`` only profile 0 of variables along
+``N_PROF`` is kept (slice pushdown), which is what profile loads need.
 
 A file that is empty, cut short, or not in the classic format gives
 ``error = 'unreadable'`` and nulls. A requested variable the file lacks, or
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.operators.joins import join_small
 from driftline.session import ship_package
 from driftline.sources import cdf
 
@@ -299,8 +302,6 @@ def decode_versions(
     which a join to entries on those keys then reuses. ``keys`` (``url,
     version``) restricts decoding to those versions, through a size-checked
     broadcast semi-join."""
-    from driftline.operators.joins import join_small
-
     files = nc_files
     if keys is not None:
         files = join_small(files, keys, ["url", "version"], "left_semi", salt_source=F.col("url"))
