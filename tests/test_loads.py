@@ -145,3 +145,24 @@ def test_skip_loaded_replay_is_idempotent(spark, data_root, scratch):
     again = loads.weekly_load(spark, lines, nc, store, snapshot, skip_loaded=True).count()
     assert first == again > 0
     assert loads.read_profiles(spark, store).count() == first
+
+
+def test_grouped_batches_resume_like_single_batches(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "odd")
+    lines = archive.index_lines(spark, tables_dir)
+    nc = archive.nc_files(spark, tables_dir)
+    one_by_one = loads.Store(os.path.join(scratch, "single"))
+    loads.backfill(spark, lines, nc, one_by_one, size=20, batches_per_job=1)
+    grouped = loads.Store(os.path.join(scratch, "grouped"))
+    done = loads.backfill(spark, lines, nc, grouped, size=20, batches_per_job=3, max_batches=4)
+    assert len(done) == 4
+    loads.backfill(spark, lines, nc, grouped, size=20, batches_per_job=3)
+    a = loads.read_profiles(spark, one_by_one, with_load=True)
+    b = loads.read_profiles(spark, grouped, with_load=True)
+    assert _profile_rows(a) == _profile_rows(b)
+    assert sorted(r.load for r in a.select("load").distinct().collect()) == sorted(
+        r.load for r in b.select("load").distinct().collect()
+    )
+    cursors_a = sorted(r.date for r in incremental.read_cursor_table(spark, one_by_one.cursor).collect())
+    cursors_b = sorted(r.date for r in incremental.read_cursor_table(spark, grouped.cursor).collect())
+    assert cursors_a == cursors_b
