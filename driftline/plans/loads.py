@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.stamps import START_STAMP
+from driftline.functions.stamps import START_STAMP, is_stamp
 from driftline.operators import incremental
 from driftline.operators import profiles as P
 from driftline.operators.floats import merge_current
@@ -70,8 +70,17 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition: str = "load") -> Non
     )
 
 
+_EMPTY_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_profiles(spark: SparkSession, store: Store, with_load: bool = False) -> DataFrame:
-    df = spark.read.parquet(store.profiles)
+    """The store's profile rows; an empty table when no rows were written yet."""
+    try:
+        df = spark.read.parquet(store.profiles)
+    except AnalysisException as err:
+        if err.getCondition() not in _EMPTY_TABLE:
+            raise
+        df = spark.createDataFrame([], P.profile_schema().add("load", "string"))
     return df if with_load else df.drop("load")
 
 
@@ -201,7 +210,9 @@ def weekly_load(
     Returns the rows appended."""
     checked = index.entries_with_checks(lines.where(F.col("index_path") == F.lit(snapshot)))
     checked = materialize(checked)
-    stamps = checked.where(F.col("reason").isNull()).agg(F.max("date_update").alias("hi")).first()
+    # The snapshot's greatest valid stamp, whether or not its entries have a
+    # root to load from; a snapshot with no valid stamp changes nothing.
+    stamps = checked.where(is_stamp(F.col("date_update"))).agg(F.max("date_update").alias("hi")).first()
     if stamps is None or stamps["hi"] is None:
         return spark.createDataFrame([], P.profile_schema())
     if decoded is not None:
@@ -233,16 +244,12 @@ def _skip_loaded(spark: SparkSession, attached: DataFrame, store: Store, load: s
     """Converting entries whose (path, stamp) is not in the store yet, once
     each. Rows of this same load do not count, so a replay writes it again
     whole instead of finding its own rows."""
-    try:
-        loaded = (
-            spark.read.parquet(store.profiles)
-            .where(F.col("load") != F.lit(load))
-            .select("path", F.col("dateUpdate").alias("date_update"))
+    stored = read_profiles(spark, store, with_load=True)
+    loaded = None
+    if "path" in stored.columns:
+        loaded = stored.where(F.col("load") != F.lit(load)).select(
+            "path", F.col("dateUpdate").alias("date_update")
         )
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        loaded = None
     ok = attached.where(F.col("reason").isNull()).dropDuplicates(["path", "date_update"])
     if loaded is not None:
         ok = ok.join(loaded.distinct(), ["path", "date_update"], "left_anti")
