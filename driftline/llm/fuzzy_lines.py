@@ -1,9 +1,9 @@
 """Near-duplicate lines by MinHash, with SQL functions only.
 
 A line's shingles are the ``SHINGLE_CHARS`` characters from each word's start
-on. The six smallest shingle hashes are its signature, and each pair of them a
-band key: two lines at the threshold share a key with a chance of 99.8%, and
-practically never if little of them is alike. Each line is compared exactly with
+on. The eight smallest shingle hashes are its signature, and each two neighbours
+among them a band key: two lines at the threshold share a key with a chance of
+over 99%, and hardly ever if little of them is alike. Each line is compared exactly with
 the smallest line of its keys; links make components, of which one line stays.
 """
 
@@ -16,8 +16,10 @@ from driftline.llm.components import components
 from driftline.operators.joins import materialize
 
 SHINGLE_CHARS = 8
-SIGNATURE = 6
+SIGNATURE = 8
 PERCENT = 80
+# Candidate lines (8 bytes each) up to which tasks get them all; beyond, the lines are shuffled.
+BROADCAST_IDS = 1_000_000
 
 _SHINGLE = rf"(?s)(?<![^\x20\x09-\x0D])(?=([^\x20\x09-\x0D].{{0,{SHINGLE_CHARS - 1}}}))"
 
@@ -34,21 +36,36 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _band_keys() -> Column:
-    """A key per pair of signature hashes; a single hash is its own key."""
-    pairs = F.flatten(
-        F.transform("signature", lambda a, i: F.transform(F.slice("signature", i + 2, F.lit(SIGNATURE)), lambda b: F.xxhash64(a, b)))
+    """A key per two neighbours in the signature; a single hash is its own key."""
+    pairs = F.transform(
+        F.slice("signature", F.lit(1), F.size("signature") - 1), lambda a, i: F.xxhash64(a, F.get("signature", i + 1))
     )
     return F.when(F.size("signature") > 1, pairs).otherwise(F.col("signature"))
 
 
-def line_links(lines: DataFrame) -> DataFrame:
-    """Verified links (``a``, ``b``) between the lines in ``id`` and ``line``."""
-    signed = lines.select("id", F.slice(shingles(F.col("line")), 1, SIGNATURE).alias("signature"))
+def _candidates(lines: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of lines that share a band key and, as all but very
+    few pairs at the threshold do, three eighths of their signatures."""
+    # Half the bytes of full hashes do for a signature; links are checked exactly.
+    short = F.transform(F.slice(shingles(F.col("line")), 1, SIGNATURE), lambda h: F.hash(h))
+    signed = materialize(lines.select("id", short.alias("signature")).distinct())
     keyed = signed.select("id", F.explode(_band_keys()).alias("key"))
     heads = keyed.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last").drop("last")
-    pairs = materialize(keyed.join(heads, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct())
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = materialize(lines.join(ids, "id", "left_semi").dropDuplicates(["id"]).select("id", shingles(F.col("line")).alias("set")))
+    pairs = keyed.join(heads, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    left, right = (signed.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
+    shared = F.size(F.array_intersect("signature_a", "signature_b"))
+    close = 8 * shared >= 3 * F.least(F.size("signature_a"), F.size("signature_b"))
+    return materialize(pairs.join(left, "a").join(right, "b").where(close).select("a", "b"))
+
+
+def line_links(lines: DataFrame) -> DataFrame:
+    """Verified links (``a``, ``b``) between the lines in ``id`` and ``line``."""
+    pairs = _candidates(lines)
+    ids = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    texts = lines.join(ids, "id", "left_semi").distinct()
+    texts = materialize(texts.select("id", shingles(F.col("line")).alias("set")))
     left, right = (texts.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
     both = pairs.join(left, "a").join(right, "b").withColumn("n", F.size(F.array_intersect("set_a", "set_b")))
     union = F.size("set_a") + F.size("set_b") - F.col("n")
