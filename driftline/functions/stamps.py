@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 START_STAMP = "00000000000000"
-_STAMP_PATTERN = r"^[0-9]{14}$"
+_STAMP_PATTERN = r"^[0-9]{14}\z"
 
 # (name, 1-based position, length) of each unit inside a stamp.
 STAMP_UNITS = (

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Java regex classes: \s is [ \t\n\x0B\f\r]; [\x00-\x20] is every character up
 # to and including the blank, which is what Java's String.trim removes.
-_TRAILING_WS = r"\s+$"
-_SURROUNDING_WS = r"^\s+|\s+$"
-_PADDING = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_TRAILING_WS = r"\s+\z"
+_SURROUNDING_WS = r"^\s+|\s+\z"
+_PADDING = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def rstrip_ws(col: Column) -> Column:

@@ -31,26 +31,25 @@ def _nearest(centres: Sequence[tuple[float, float]]):
     return F.array_min(F.array(*candidates))["i"]
 
 
-def kmeans_positions(points: DataFrame, k: int = 20, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def kmeans_positions(points: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """Cluster ``path, latitude, longitude`` into ``k`` groups.
 
     Spark ML's k-means|| gives the starting centres; exact Lloyd rounds then
-    run until no centre moves, so every point's centre is its nearest and
-    every centre is the mean of its points."""
+    run until no point changes its cluster, so every point's centre is its
+    nearest and every centre is the mean of its points."""
     pts = materialize(
         points.where(valid_position(F.col("latitude"), F.col("longitude"))).select("path", "latitude", "longitude")
     )
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(features)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = pts.withColumn("cluster", _nearest(centres))
         means = assigned.groupBy("cluster").agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"))
         updated = list(centres)
         for row in means.collect():
             updated[row["cluster"]] = (row["lat"], row["lon"])
-        moved = max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(updated, centres))
-        if moved <= 1e-12:
+        if pts.where(_nearest(centres) != _nearest(updated)).isEmpty():
             break
         centres = updated
     assigned = pts.withColumn("cluster", _nearest(centres))
@@ -65,12 +64,14 @@ FEATURES = ("pres", "temp", "latitude", "longitude")
 def salinity_forest(levels: DataFrame, seed: int = 11) -> DataFrame:
     """Learn salinity from pressure, temperature and position on profiles with
     an even cycle number; predict the levels of odd ones."""
-    complete = levels.where(F.greatest(*[F.col(c).isNull() for c in (*FEATURES, "psal")]) == F.lit(False))
+    complete = materialize(
+        levels.where(F.greatest(*[F.col(c).isNull() for c in (*FEATURES, "psal")]) == F.lit(False))
+    )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     train = assembler.transform(complete.where(F.col("cycleNumber") % 2 == 0))
     test = assembler.transform(complete.where(F.col("cycleNumber") % 2 != 0))
     forest = RandomForestRegressor(
-        labelCol="psal", featuresCol="features", numTrees=20, maxDepth=8, seed=seed, subsamplingRate=0.8
+        labelCol="psal", featuresCol="features", numTrees=40, maxDepth=10, seed=seed
     ).fit(train)
     return forest.transform(test).select(
         "platformNumber", "cycleNumber", "dateUpdate", "level", F.col("prediction").alias("psal_pred")
@@ -87,7 +88,7 @@ def profile_outliers(current_rows: DataFrame, cell_degrees: int = 10, min_neighb
     of a cell is the mean and standard deviation at each pressure over its
     profiles; a profile's score is the root mean square of its z-scores over
     the pressures it reaches. Cells with fewer than ``min_neighbours``
-    profiles get no score."""
+    profiles have no model; their profiles stay, without a score."""
     located = current_rows.where(valid_position(F.col("latitude"), F.col("longitude"))).select(
         "path",
         "platformNumber",
@@ -102,7 +103,7 @@ def profile_outliers(current_rows: DataFrame, cell_degrees: int = 10, min_neighb
     for p in SHAPE_PRESSURES:
         aggs += [F.avg(f"t{p}").alias(f"m{p}"), F.stddev_pop(f"t{p}").alias(f"s{p}")]
     model = base.groupBy("cell_lat", "cell_lon").agg(*aggs).where(F.col("n_neighbours") >= min_neighbours)
-    scored = join_small(base, model, ["cell_lat", "cell_lon"], "inner", salt_source=F.col("path"))
+    scored = join_small(base, model, ["cell_lat", "cell_lon"], "left", salt_source=F.col("path"))
     zs = [
         F.when(F.col(f"s{p}") > 0, (F.col(f"t{p}") - F.col(f"m{p}")) / F.col(f"s{p}")) for p in SHAPE_PRESSURES
     ]

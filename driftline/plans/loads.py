@@ -16,6 +16,7 @@ batch into the same partition.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ from driftline.operators.joins import materialize
 from driftline.sources import index, netcdf
 from driftline.sources.netcdf import VariableRequest
 
+# Files of a month's decoded versions.
+MONTH_FILES = 8
 REJECT_COLUMNS = ("index_path", "line_no", "path", "date_update", "reason")
 # The twelve required variables of a profile row, with the rank of one profile.
 REQUIRED = tuple(P.Var(n, s, 1 if n in ("PRES", "TEMP", "PSAL") else 0) for n, s in P.REQUIRED_VARIABLES)
@@ -61,13 +64,9 @@ class Store:
         return f"{self.root}/current/v={version:06d}"
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition: str = "load") -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+def _write_partition(df: DataFrame, path: str, load: str) -> None:
+    """Replace what ``load`` wrote before, also when it has no rows any more."""
+    df.write.mode("overwrite").parquet(f"{path}/load={load}")
 
 
 _EMPTY_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -95,20 +94,21 @@ def load_cursor(spark: SparkSession, store: Store) -> str:
     return incremental.cursor_value(incremental.read_cursor_table(spark, store.cursor))
 
 
-def stage_decoded(spark: SparkSession, nc_files: DataFrame, store: Store, extra=()) -> DataFrame:
-    """Decode every file version once (profile 0, the required variables) and
-    write it partitioned by stamp month. Range partitioning on (version, url)
-    keeps copies of a version together for de-duplication, keeps each task's
-    months contiguous, and balances a month that holds a burst of re-processed
-    files."""
-    variables = P._variables_of(P.PROFILE_FIELDS, extra)
+def stage_decoded(spark: SparkSession, nc_files: DataFrame, store: Store, after: str, until: str | None = None) -> DataFrame:
+    """Decode every file version with a stamp after ``after``, up to ``until``,
+    once (profile 0, the required variables) and write it partitioned by stamp
+    month. The bounds reach the file scan, so versions loaded before aren't read."""
+    variables = P._variables_of(P.PROFILE_FIELDS, ())
     requests = [VariableRequest(v.name, v.spark_type(False)) for v in variables]
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    decoded = netcdf.decode(netcdf.file_versions(nc_files), requests, first_profile=True)
-    ranged = decoded.repartitionByRange(n_parts, "version", "url").dropDuplicates(["url", "version"])
-    staged = ranged.withColumn("month", F.substring("version", 1, 6))
+    pending = nc_files.where(F.col("version") > F.lit(after))
+    if until is not None:
+        pending = pending.where(F.col("version") <= F.lit(until))
+    decoded = netcdf.decode(netcdf.file_versions(pending), requests, first_profile=True)
+    staged = decoded.dropDuplicates(["url", "version"]).withColumn("month", F.substring("version", 1, 6))
+    # A busy month is split over several tasks and files.
+    staged = staged.repartition("month", F.pmod(F.xxhash64("url"), F.lit(MONTH_FILES)))
     staged.write.mode("overwrite").partitionBy("month").parquet(store.decoded)
-    return spark.read.parquet(store.decoded)
+    return spark.read.schema(staged.schema).parquet(store.decoded)
 
 
 def _decoded_for(decoded: DataFrame, lower: str | None, upper: str | None) -> DataFrame:
@@ -120,30 +120,13 @@ def _decoded_for(decoded: DataFrame, lower: str | None, upper: str | None) -> Da
     return decoded.where(cond).drop("month")
 
 
-def _write_load(attached: DataFrame, store: Store, load, keep: Sequence[str] = ()) -> None:
-    """Write a load's profile rows and rejects from one decoded, joined batch.
-    ``load`` is the partition name, or a column giving it per row."""
-    load_col = F.lit(load) if isinstance(load, str) else load
-    attached = attached.withColumn("_load", load_col).persist()
-    try:
-        rows = P.convert(attached, P.PROFILE_FIELDS, (*keep, "_load")).withColumnRenamed("_load", "load")
-        _dynamic_overwrite(rows, store.profiles)
-        rejected = attached.where(F.col("reason").isNotNull()).select(
-            *REJECT_COLUMNS, F.col("_load").alias("load")
-        )
-        _dynamic_overwrite(rejected, store.rejects)
-    finally:
-        attached.unpersist()
-
-
-def _batch_of(batches: Sequence[incremental.Batch]):
-    """Partition name of the batch each stamp falls in, as one CASE over the
-    (few) batch bounds of a group."""
-    expr = None
-    for b in batches:
-        cond = F.col("date_update") <= F.lit(b.upper)
-        expr = F.when(cond, F.lit(f"b{b.lower}")) if expr is None else expr.when(cond, F.lit(f"b{b.lower}"))
-    return expr
+def _write_load(attached: DataFrame, store: Store, load: str, keep: Sequence[str] = (), rows_of: DataFrame | None = None) -> None:
+    """Write a load's profile rows and rejects from its decoded, joined entries.
+    ``rows_of`` are the entries to take rows from, if not all."""
+    attached = materialize(attached)
+    rows = P.convert(attached if rows_of is None else rows_of, P.PROFILE_FIELDS, keep)
+    _write_partition(rows, store.profiles, load)
+    _write_partition(attached.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), store.rejects, load)
 
 
 def backfill(
@@ -155,16 +138,13 @@ def backfill(
     max_batches: int | None = None,
     decoded: DataFrame | None = None,
     keep: Sequence[str] = (),
-    batches_per_job: int = 8,
 ) -> list[incremental.Batch]:
     """Load the global index in batches ordered by stamp, from the store's cursor.
 
     Each batch's rows and rejects go to the partition named by its lower
-    stamp, and its upper stamp is saved as the cursor after it is written.
-    Up to ``batches_per_job`` consecutive batches are written by one Spark job
-    (each row to its own batch's partition) before their cursor rows are
-    appended; a stop in between replays the same partitions with the same
-    rows. ``max_batches`` stops early (a resumed run continues from the saved
+    stamp, and its upper stamp is saved as the cursor right after. A run that
+    starts between the two writes that partition anew, also if its batch has
+    other bounds now. ``max_batches`` stops early (a resumed run continues from the saved
     cursor). Returns the batches done in this run."""
     cursor = load_cursor(spark, store)
     checked = index.entries_with_checks(lines).where(~index.is_weekly(F.col("index_path")))
@@ -174,18 +154,17 @@ def backfill(
     if max_batches is not None:
         plan = plan[:max_batches]
     if plan and decoded is None:
-        decoded = stage_decoded(spark, nc_files, store)
-    for start in range(0, len(plan), batches_per_job):
-        group = plan[start : start + batches_per_job]
-        lower, upper = group[0].lower, group[-1].upper
-        in_group = loadable.where((F.col("date_update") > F.lit(lower)) & (F.col("date_update") <= F.lit(upper)))
-        attached = P.attach_decoded(in_group, _decoded_for(decoded, lower, upper), REQUIRED)
-        _write_load(attached, store, _batch_of(group), keep)
-        incremental.cursor_append(spark, store.cursor, [b.upper for b in group], current=lower)
+        decoded = stage_decoded(spark, nc_files, store, plan[0].lower, plan[-1].upper)
+    for batch in plan:
+        lower, upper = batch.lower, batch.upper
+        in_batch = loadable.where((F.col("date_update") > F.lit(lower)) & (F.col("date_update") <= F.lit(upper)))
+        attached = P.attach_decoded(in_batch, _decoded_for(decoded, lower, upper), REQUIRED)
+        _write_load(attached, store, f"b{lower}", keep)
+        incremental.cursor_append(spark, store.cursor, [upper], current=lower)
     if cursor == START_STAMP or plan:
         # Entries that can never load (bad lines) are recorded once per run.
         early = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-        _dynamic_overwrite(early.withColumn("load", F.lit("index-checks")), store.rejects)
+        _write_partition(early, store.rejects, "index-checks")
     return plan
 
 
@@ -193,6 +172,12 @@ def snapshot_name(index_path: str) -> str:
     return index_path.rstrip("/").rsplit("/", 1)[-1]
 
 
+def snapshot_load(index_path: str) -> str:
+    """Name of a snapshot's load. Snapshots of one name in different folders
+    are different loads; loading a path again replaces its rows."""
+    return f"w{snapshot_name(index_path)}-{hashlib.sha256(index_path.encode()).hexdigest()[:16]}"
+
+
 def weekly_load(
     spark: SparkSession,
     lines: DataFrame,
@@ -231,11 +216,11 @@ def weekly_load(
         months = checked.where(F.col("reason").isNull()).select(F.substring("date_update", 1, 6).alias("month"))
         files = files.join(months.distinct(), "month", "left_semi").drop("month")
     attached = P.attach_decoded(checked, files, REQUIRED)
-    load = f"w{snapshot_name(snapshot)}"
+    load = snapshot_load(snapshot)
     keep = ("path",) if skip_loaded else ()
-    if skip_loaded:
-        attached = _skip_loaded(spark, attached, store, load)
-    _write_load(attached, store, load, keep)
+    attached = materialize(attached)
+    new = _skip_loaded(spark, attached, store, load) if skip_loaded else None
+    _write_load(attached, store, load, keep, rows_of=new)
     incremental.cursor_save(spark, store.cursor, stamps["hi"])
     return read_profiles(spark, store, with_load=True).where(F.col("load") == load).drop("load")
 
@@ -253,7 +238,7 @@ def _skip_loaded(spark: SparkSession, attached: DataFrame, store: Store, load: s
     ok = attached.where(F.col("reason").isNull()).dropDuplicates(["path", "date_update"])
     if loaded is not None:
         ok = ok.join(loaded.distinct(), ["path", "date_update"], "left_anti")
-    return ok
+    return materialize(ok)
 
 
 def weekly_snapshots(lines: DataFrame) -> list[str]:

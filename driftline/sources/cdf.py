@@ -70,7 +70,7 @@ class Header:
     def dim(self, name: str) -> int | None:
         for dim_name, length in self.dimensions:
             if dim_name == name:
-                return length
+                return length or self.numrecs  # only the record dimension has length 0
         return None
 
 

@@ -86,9 +86,8 @@ def backfill_then_follow(
     checkpoint: str,
 ) -> None:
     """Finish the backfill of the global index, then follow new snapshots."""
-    decoded = loads.stage_decoded(spark, nc_files, store)
-    loads.backfill(spark, global_lines, nc_files, store, decoded=decoded)
-    follow(spark, pattern, nc_files, store, checkpoint, decoded=decoded)
+    loads.backfill(spark, global_lines, nc_files, store)
+    follow(spark, pattern, nc_files, store, checkpoint)
 
 
 def institution_counts(spark: SparkSession, pattern: str, output: str, checkpoint: str) -> None:

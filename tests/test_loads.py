@@ -147,22 +147,31 @@ def test_skip_loaded_replay_is_idempotent(spark, data_root, scratch):
     assert loads.read_profiles(spark, store).count() == first
 
 
-def test_grouped_batches_resume_like_single_batches(spark, data_root, scratch):
+def test_a_stop_before_the_cursor_is_saved_doubles_no_row(spark, data_root, scratch):
     tables_dir = os.path.join(data_root, "odd")
-    lines = archive.index_lines(spark, tables_dir)
     nc = archive.nc_files(spark, tables_dir)
-    one_by_one = loads.Store(os.path.join(scratch, "single"))
-    loads.backfill(spark, lines, nc, one_by_one, size=20, batches_per_job=1)
-    grouped = loads.Store(os.path.join(scratch, "grouped"))
-    done = loads.backfill(spark, lines, nc, grouped, size=20, batches_per_job=3, max_batches=4)
-    assert len(done) == 4
-    loads.backfill(spark, lines, nc, grouped, size=20, batches_per_job=3)
-    a = loads.read_profiles(spark, one_by_one, with_load=True)
-    b = loads.read_profiles(spark, grouped, with_load=True)
+    lines = archive.index_lines(spark, tables_dir)
+    whole = loads.Store(os.path.join(scratch, "whole"))
+    loads.backfill(spark, lines, nc, whole, size=60)
+    stopped = loads.Store(os.path.join(scratch, "stopped"), cursor_dir=os.path.join(scratch, "lost-cursor"))
+    loads.backfill(spark, lines, nc, stopped, size=50, max_batches=1)
+    resumed = loads.Store(stopped.root)
+    loads.backfill(spark, lines, nc, resumed, size=20)
+    a, b = (loads.read_profiles(spark, s) for s in (whole, resumed))
+    assert a.count() > 0
     assert _profile_rows(a) == _profile_rows(b)
-    assert sorted(r.load for r in a.select("load").distinct().collect()) == sorted(
-        r.load for r in b.select("load").distinct().collect()
-    )
-    cursors_a = sorted(r.date for r in incremental.read_cursor_table(spark, one_by_one.cursor).collect())
-    cursors_b = sorted(r.date for r in incremental.read_cursor_table(spark, grouped.cursor).collect())
-    assert cursors_a == cursors_b
+
+
+def test_snapshots_of_one_name_in_two_folders_are_two_loads(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "odd")
+    nc = archive.nc_files(spark, tables_dir)
+    lines = archive.index_lines(spark, tables_dir)
+    weekly = loads.weekly_snapshots(lines)
+    store = loads.Store(os.path.join(scratch, "same-name"))
+    one = lines.where(F.col("index_path").isin(weekly))
+    both = one.unionByName(one.withColumn("index_path", F.concat(F.lit("other/"), "index_path")))
+    n = sum(loads.weekly_load(spark, both, nc, store, p).count() for w in weekly[:3] for p in (w, f"other/{w}"))
+    assert n > 0
+    assert loads.read_profiles(spark, store).count() == n
+
+
