@@ -17,6 +17,8 @@ from driftline.llm.shingle_join import shingle_components
 from driftline.operators.joins import materialize
 
 MIN_WORDS = 20
+# MinHash bands for paragraphs: 99.8% of the pairs at the threshold share one.
+BANDS, BAND_ROWS = 12, 4
 
 
 def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -35,7 +37,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     with one ``doc_id`` count as one document."""
     named = paragraphs(docs, min_words).withColumn("id", F.xxhash64("text"))
     places = materialize(named.select("id", "doc_id", "paragraph", "n_words").distinct())
-    found = shingle_components(named.select("id", "text").distinct())
+    found = shingle_components(named.select("id", "text"), BANDS, BAND_ROWS)
     found = found.groupBy("id").agg(F.min("component").alias("component"))
     placed = materialize(places.join(found, "id").drop("id"))
     firsts = placed.groupBy("component").agg(

@@ -39,6 +39,8 @@ BANDS, BAND_ROWS = 50, 5
 # Shingles that one task joins at once, and the anchors' part of them.
 TASK_SHINGLES = 2_000_000
 ANCHORS = 20
+# Candidates (8 bytes each) up to which tasks get all their ids.
+BROADCAST_IDS = 1_000_000
 
 _RANDOM = np.random.default_rng(7_919)
 _MULTIPLIERS = _RANDOM.integers(0, 2**31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -46,23 +48,24 @@ _BAND_WEIGHTS = _RANDOM.integers(0, 2**63, (BANDS, BAND_ROWS), np.uint64) * np.u
 _BAND_SALT = _RANDOM.integers(0, 2**64, BANDS, np.uint64)
 
 
-def band_keys(items: np.ndarray) -> np.ndarray:
+def band_keys(items: np.ndarray, bands: int = BANDS, band_rows: int = BAND_ROWS) -> np.ndarray:
     """One key per band for a non-empty set of 64-bit hashes."""
     short = (items >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_MULTIPLIERS), 2**32 - 1, np.uint32)
+    multipliers = _MULTIPLIERS[: bands * band_rows]
+    least = np.full(len(multipliers), 2**32 - 1, np.uint32)
     for at in range(0, len(short), 1024):
-        np.minimum(least, (_MULTIPLIERS[:, None] * short[None, at : at + 1024]).min(axis=1), out=least)
-    rows = least.reshape(BANDS, BAND_ROWS).astype(np.uint64)
-    return mix((rows * _BAND_WEIGHTS).sum(axis=1, dtype=np.uint64) + _BAND_SALT).view(np.int64)
+        np.minimum(least, (multipliers[:, None] * short[None, at : at + 1024]).min(axis=1), out=least)
+    rows = least.reshape(bands, band_rows).astype(np.uint64)
+    return mix((rows * _BAND_WEIGHTS[:bands, :band_rows]).sum(axis=1, dtype=np.uint64) + _BAND_SALT[:bands]).view(np.int64)
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_batches(batches: Iterator[pa.RecordBatch], bands: int, band_rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, keys = [], [], []
         for items in shingle_sets(batch.column(1), SHINGLE_WORDS):
             sizes.append(len(items))
             digests.append((items.sum(dtype=np.uint64), mix(items).sum(dtype=np.uint64)))
-            keys.append(band_keys(items) if len(items) else np.zeros(0, np.int64))
+            keys.append(band_keys(items, bands, band_rows) if len(items) else np.zeros(0, np.int64))
         d = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
         ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         listed = pa.ListArray.from_arrays(ends, np.concatenate([*keys, np.zeros(0, np.int64)]))
@@ -131,18 +134,27 @@ def _large_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
     return components(edges).select(F.col("node").alias("id"), F.col("component").alias("root"))
 
 
-def shingle_components(texts: DataFrame) -> DataFrame:
+def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """One text for each id in ``members``. Few ids go to the texts; with many,
+    both sides are shuffled."""
+    ids = members.select("id")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
+
+
+def shingle_components(texts: DataFrame, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """Component of every row of ``texts`` (columns ``id`` long and ``text``).
 
     Returns ``id``, ``n_shingles`` (size of the row's shingle set) and
     ``component``, the smallest id reachable by links, one row per input row.
     A row without words (null, empty or blank text) links with nothing and is
-    its own component. Rows of one id count as one text for links. An empty
+    its own component. Fewer ``bands`` cost less and miss more links. Rows of one id count as one text for links. An empty
     table gives an empty table."""
     ship_package(texts.sparkSession)
     texts = texts.select(F.col("id").cast("long").alias("id"), "text")
     sketches = materialize(
-        texts.mapInArrow(_sketch_batches, "id long, n_shingles long, d1 long, d2 long, keys array<long>")
+        texts.mapInArrow(lambda b: _sketch_batches(b, bands, band_rows), "id long, n_shingles long, d1 long, d2 long, keys array<long>")
     )
     narrow = sketches.select("id", "n_shingles", "d1", "d2")
     class_of = materialize(narrow.where("n_shingles > 0").groupBy("d1", "d2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
@@ -156,6 +168,7 @@ def shingle_components(texts: DataFrame) -> DataFrame:
     if total is None:
         roots = members.select("id", F.col("id").alias("root"))
     else:
+        texts = _texts_of(texts, members)
         small, large = members.where(F.col("weight") <= TASK_SHINGLES), members.where(F.col("weight") > TASK_SHINGLES)
         tasks = F.pmod(F.xxhash64("group"), F.lit(-(-total // TASK_SHINGLES)))
         dealt = small.join(texts, "id")
