@@ -29,6 +29,9 @@ MAX_WORD_DISTANCE = 0.43
 
 #: Character classes as regular expressions; all other characters but white space are one more.
 CLASSES = {"lower": r"\p{Ll}", "upper": r"\p{Lu}", "digit": r"\p{Nd}", "mark": r"[.,;:!?'\"()-]"}
+BINS = (*CLASSES, "other")
+# Languages whose references every task gets; a row each.
+BROADCAST_LANGUAGES = 10_000
 
 
 def _n_matching(text: Column, pattern: str) -> Column:
@@ -93,50 +96,75 @@ def _term(p: Column, q: Column) -> Column:
     return (F.when(p > 0, p * F.log2(p / m)).otherwise(0.0) + F.when(q > 0, q * F.log2(q / m)).otherwise(0.0)) / 2
 
 
-def _class_distances(counts: DataFrame) -> DataFrame:
-    """Adds ``class_distance`` from the language's mean character classes."""
-    other = F.col("word_chars") - sum((F.col(c) for c in CLASSES), F.lit(0))
-    names = [*CLASSES, "other"]
-    shares = counts.withColumn("other", F.greatest(other, F.lit(0))).withColumns(
-        {f"p_{c}": F.coalesce(F.try_divide(F.col(c), F.col("word_chars")), F.lit(0.0)) for c in names}
-    )
-    usable = shares.where((F.col("n_words") >= MIN_WORDS) & ~base_failed())
-    means = usable.groupBy("lang").agg(*(F.avg(f"p_{c}").alias(f"q_{c}") for c in names)).withColumnRenamed("lang", "_lang")
-    total = sum((_term(F.col(f"p_{c}"), F.col(f"q_{c}")) for c in names), F.lit(0.0))
-    joined = shares.join(means, shares["lang"].eqNullSafe(means["_lang"]), "left")
-    return joined.select(*counts.columns, F.sqrt(F.greatest(total, F.lit(0.0))).alias("class_distance"))
-
-
-def _word_distances(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """``row`` and ``word_distance`` from the language's mean word shares."""
-    words = docs.select(
-        "row", "lang", F.explode(F.split(F.lower(F.coalesce("text", F.lit(""))), GAPS)).alias("word")
-    ).where("word != ''")
+def common_words(docs: DataFrame) -> DataFrame:
+    """``_lang`` and ``ranks`` of every language of ``docs`` (``lang``,
+    ``text``): a map from its ``COMMON_WORDS`` most frequent words to their rank."""
+    words = docs.select("lang", F.explode(F.split(F.lower("text"), GAPS)).alias("word")).where("word != ''")
     totals = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    common = materialize(totals.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).select("lang", "word"))
-    marked = common.select(F.col("lang").alias("_lang"), F.col("word").alias("common"))
-    found = words.join(F.broadcast(marked), words["lang"].eqNullSafe(marked["_lang"]) & (words["word"] == marked["common"]))
-    per_doc = materialize(found.groupBy("row", "lang", "word").agg(F.count(F.lit(1)).alias("n")))
-    usable = counts.where((F.col("n_words") >= MIN_WORDS) & ~base_failed())
-    sizes = usable.select("row", "n_words").groupBy("row").agg(F.sum("n_words").alias("n_words"))
-    shares = per_doc.join(sizes, "row").withColumn("p", F.col("n") / F.col("n_words"))
-    languages = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")).withColumnRenamed("lang", "_lang")
-    means = shares.groupBy("lang", "word").agg(F.sum("p").alias("p"))
-    means = means.join(languages, means["lang"].eqNullSafe(languages["_lang"])).select(
-        F.col("lang").alias("_lang"), F.col("word").alias("_word"), (F.col("p") / F.col("docs")).alias("q")
+    common = totals.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    ranks = F.map_from_entries(F.collect_list(F.struct("word", "rank"))).alias("ranks")
+    return common.groupBy(F.col("lang").alias("_lang")).agg(ranks)
+
+
+def _with_language(docs: DataFrame, languages: DataFrame) -> DataFrame:
+    """``docs`` with the columns of ``languages``, one row per ``_lang``, which
+    goes to every task while there are few of them."""
+    languages = materialize(languages)
+    if languages.count() <= BROADCAST_LANGUAGES:
+        languages = F.broadcast(languages)
+    return docs.join(languages, docs["lang"].eqNullSafe(languages["_lang"]), "left").drop("_lang")
+
+
+def _histograms(docs: DataFrame) -> DataFrame:
+    """Replaces ``ranks`` by ``common``: how often (``n``) the text has each of
+    its language's common words (``rank``), for those that it has."""
+    words = F.split(F.lower("text"), GAPS)
+    ranks = F.filter(F.transform(words, lambda w: F.try_element_at("ranks", w)), lambda r: r.isNotNull())
+    placed = docs.withColumn("ranks", F.sort_array(ranks))
+    # Equal ranks are neighbours; the places where they end give their numbers.
+    ends = F.filter(
+        F.transform("ranks", lambda r, i: F.struct(r.alias("rank"), (i + 1).alias("end"))),
+        lambda x: ~F.get("ranks", x["end"]).eqNullSafe(x["rank"]),
+    )
+    placed = placed.withColumn("ends", ends).drop("ranks")
+
+    def counted(x: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.get("ends", i - 1)["end"]).otherwise(0)
+        return F.struct(x["rank"].alias("rank"), (x["end"] - before).alias("n"))
+
+    return placed.withColumn("common", F.transform("ends", counted)).drop("ends")
+
+
+def _references(usable: DataFrame) -> DataFrame:
+    """Each language's mean shares: ``q_*`` by character class, ``q`` by rank of
+    common word, and their sum ``known``."""
+    classes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"), *(F.avg(f"p_{c}").alias(f"q_{c}") for c in BINS))
+    found = usable.select("lang", "n_words", F.explode("common").alias("c"))
+    words = found.groupBy("lang", "c.rank").agg(F.sum(F.col("c.n") / F.col("n_words")).alias("p"))
+    words = words.groupBy(F.col("lang").alias("_lang")).agg(
+        F.map_from_entries(F.collect_list(F.struct("rank", "p"))).alias("p"), F.sum("p").alias("known")
     )
-    means = materialize(means)
-    met = shares.join(F.broadcast(means), shares["lang"].eqNullSafe(means["_lang"]) & (shares["word"] == means["_word"]))
-    met = met.groupBy("row").agg(
-        F.sum(_term(F.col("p"), F.col("q"))).alias("terms"), F.sum("p").alias("p"), F.sum("q").alias("q")
+    joined = classes.join(words, classes["lang"].eqNullSafe(words["_lang"]), "left").drop("_lang")
+    return joined.select(
+        F.col("lang").alias("_lang"),
+        *(f"q_{c}" for c in BINS),
+        F.transform_values("p", lambda _, p: p / F.col("docs")).alias("q"),
+        F.coalesce(F.col("known") / F.col("docs"), F.lit(0.0)).alias("known"),
     )
-    known = means.groupBy("_lang").agg(F.sum("q").alias("known"))
-    every = usable.select("row", "lang").distinct()
-    joined = every.join(known, every["lang"].eqNullSafe(known["_lang"]), "left").join(met, "row", "left").fillna(0.0, ["terms", "p", "q", "known"])
-    # Common words that the text lacks add half their share each; all other words are one bin.
-    total = F.col("terms") + (F.col("known") - F.col("q")) / 2 + _term(1 - F.col("p"), 1 - F.col("known"))
-    return joined.select("row", F.sqrt(F.greatest(total, F.lit(0.0))).alias("word_distance"))
+
+
+def _word_divergence() -> Column:
+    """Common words that the text lacks add half their share each; all other
+    words are one bin."""
+    zero = F.struct(*(F.lit(0.0).alias(c) for c in ("terms", "p", "q")))
+
+    def add(a: Column, x: Column) -> Column:
+        p, q = x["n"] / F.col("n_words"), F.coalesce(F.try_element_at("q", x["rank"]), F.lit(0.0))
+        return F.struct((a["terms"] + _term(p, q)).alias("terms"), (a["p"] + p).alias("p"), (a["q"] + q).alias("q"))
+
+    known = F.col("known")
+    return F.aggregate("common", zero, add, lambda a: a["terms"] + (known - a["q"]) / 2 + _term(1 - a["p"], 1 - known))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -146,11 +174,22 @@ def judge(docs: DataFrame) -> DataFrame:
     Adds to ``text_counts``: ``base_failed``, ``class_distance``,
     ``word_distance`` (null for short or failed texts) and ``kept``. A null
     language is a language of its own. Repeated rows are judged alike."""
-    docs = docs.select("doc_id", "lang", "text", F.xxhash64("doc_id", "lang", "text").alias("row"))
-    counts = materialize(text_counts(docs, "lang", "row"))
-    distances = _word_distances(docs, counts.dropDuplicates(["row"]))
-    joined = _class_distances(counts).join(distances, "row", "left").withColumn("base_failed", base_failed())
+    docs = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    counts = text_counts(_histograms(_with_language(docs, common_words(docs))), "lang", "common")
+    counts = materialize(counts.withColumn("base_failed", base_failed()))
+    other = F.col("word_chars") - sum((F.col(c) for c in CLASSES), F.lit(0))
+    shares = counts.withColumn("other", F.greatest(other, F.lit(0))).withColumns(
+        {f"p_{c}": F.coalesce(F.try_divide(F.col(c), F.col("word_chars")), F.lit(0.0)) for c in BINS}
+    )
+    usable = (F.col("n_words") >= MIN_WORDS) & ~F.col("base_failed")
+    judged = _with_language(shares, _references(shares.where(usable)))
+    classes = sum((_term(F.col(f"p_{c}"), F.col(f"q_{c}")) for c in BINS), F.lit(0.0))
+    judged = judged.withColumns({
+        "class_distance": F.sqrt(F.greatest(classes, F.lit(0.0))),
+        "word_distance": F.when(usable, F.sqrt(F.greatest(_word_divergence(), F.lit(0.0)))),
+    })
     odd = (F.col("n_words") >= MIN_WORDS) & (
         (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
     )
-    return joined.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).drop("row")
+    judged = judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
+    return judged.select(*counts.drop("common").columns, "class_distance", "word_distance", "kept")
