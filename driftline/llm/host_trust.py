@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.operators.joins import materialize
+from driftline.operators.joins import join_small, materialize
 
 DAMPING = 0.85
 # The walk ends when a round moves less than this share of the seeds' weight.
@@ -103,7 +103,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     scored = hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
     scored = scored.join(distrust.withColumnRenamed("score", "distrust"), "host", "left").fillna(0.0)
     bad = (F.col("distrust") >= MIN_DISTRUST) & (F.col("distrust") > F.col("trust"))
-    judged = ruled.join(scored, "host", "left").withColumn("method", F.when(bad, "block").otherwise("allow"))
+    # Most hosts have no score, and one host may have most pages: only scored ones are joined.
+    scored = scored.where("trust > 0 or distrust > 0")
+    judged = join_small(ruled, scored, ["host"], salt_source=F.col("page_id")).fillna(0.0, ["trust", "distrust"])
+    judged = judged.withColumn("method", F.when(bad, "block").otherwise("allow"))
     return judged.select(
         "page_id", "host", "path", "rule", F.coalesce("ruling", "method").alias("verdict"), "trust", "distrust"
     )
