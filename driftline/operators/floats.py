@@ -23,7 +23,7 @@ from driftline.functions.geo import (
     valid_juld,
     valid_position,
 )
-from driftline.operators.joins import join_small
+from driftline.operators.joins import join_small, materialize
 from driftline.operators.levels import with_temperatures
 from driftline.operators.ordering import with_previous
 
@@ -84,8 +84,9 @@ def anomalies(current_rows: DataFrame, min_group: int = 5, sigmas: float = 3.0)
     """Profiles whose 100 dbar temperature is more than ``sigmas`` population
     standard deviations from their cell-month mean, in groups of ``min_group``
     or more. Group statistics are one row per occupied cell-month, joined back
-    by a size-checked broadcast (salted above the bound, as a cell can be hot)."""
-    points = temperature_100(current_rows).select("path", "cell_lat", "cell_lon", "month", "temp")
+    by a size-checked broadcast (salted above the bound, as a cell can be hot).
+    The points are written once, so that both passes share one decoding."""
+    points = materialize(temperature_100(current_rows).select("path", "cell_lat", "cell_lon", "month", "temp"))
     stats = (
         points.groupBy("cell_lat", "cell_lon", "month")
         .agg(F.count(F.lit(1)).alias("_n"), F.avg("temp").alias("_mean"), F.stddev_pop("temp").alias("_sd"))

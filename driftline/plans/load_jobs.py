@@ -41,8 +41,8 @@ def profile_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the profile table, append the same rows again, read the table back."""
     path = scratch_path(spark, "append") + "/profiles"
     rows = profile_jobs.profiles(spark, tables_dir)
-    rows.write.mode("overwrite").parquet(path)
-    rows.write.mode("append").parquet(path)
+    rows.write.parquet(path)
+    spark.read.parquet(path).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
