@@ -188,18 +188,25 @@ def _parse_header(buf: bytes, variable_attributes: bool) -> Header:
 
     header = Header(version, numrecs, dimensions, attributes, variables)
     record_vars = [v for v in variables.values() if v.is_record]
-    if record_vars and numrecs == _STREAMING:
-        raise NotClassicNetCDF("streaming record count is not supported")
     if len(record_vars) == 1:
         # A lone record variable is stored without padding.
         only = record_vars[0]
         header.record_size = _element_count(only.shape[1:]) * NC_TYPES[only.type_code][2]
     else:
         header.record_size = sum(_pad4(_slab_bytes(v)) for v in record_vars)
+    if numrecs == _STREAMING:
+        header.numrecs = _records_in(record_vars, header.record_size, size)
     _check_extent(header, size)
     return header
 
 
+def _records_in(record_vars: list[Variable], record_size: int, length: int) -> int:
+    """Whole records in a file whose writer left the record count open."""
+    if not record_size:
+        return 0
+    return max(0, min((length - v.begin - _slab_bytes(v)) // record_size + 1 for v in record_vars))
+
+
 def _element_count(shape: tuple[int, ...]) -> int:
     n = 1
     for s in shape:

@@ -71,6 +71,19 @@ def test_truncated_file_is_rejected():
         cdf.parse_header(raw[:16])
 
 
+@pytest.mark.parametrize("lone", [True, False])
+def test_an_open_record_count_comes_from_the_length(lone):
+    variables = [("t", "double", ("time",), np.array([1.5, 2.5, 3.5])), ("v", "short", ("time",), np.array([1, 2, 3]))]
+    raw = cdf_writer.write([("time", 0)], variables[: 1 if lone else 2], numrecs=3)
+    still_open = raw[:4] + b"\xff" * 4 + raw[8:]
+    header = cdf.parse_header(still_open)
+    assert header.dim("time") == 3
+    assert cdf.read_variable(still_open, header, "t").tolist() == [1.5, 2.5, 3.5]
+    # A last record that isn't whole doesn't count.
+    cut = still_open[:-8]
+    assert cdf.parse_header(cut).dim("time") == 2
+
+
 def test_record_variables_interleave():
     raw = cdf_writer.write(
         [("time", 0), ("x", 2)],
