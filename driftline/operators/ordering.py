@@ -7,9 +7,9 @@ partition, number rows locally, and add the row counts of all earlier
 partitions. Only one row per partition reaches the offset step, and the
 numbering stays in the JVM.
 
-``top_k_per_group`` keeps the k smallest rows per group in two rounds: first
-per (group, salt), which splits a hot group over many tasks, then per group
-over at most k x salts survivors.
+``top_k_per_group`` keeps the k smallest rows per group. Spark applies the limit
+within each partition before it shuffles, so a hot group sends at most k rows
+from each.
 """
 
 from __future__ import annotations
@@ -98,17 +98,7 @@ def top_k_per_group(
     group: Sequence[str],
     order: Sequence[Column],
     k: int,
-    salt_source: Column,
-    salt_buckets: int = 64,
 ) -> DataFrame:
     """The first ``k`` rows of each group under ``order``."""
-    salt = F.pmod(F.xxhash64(salt_source), F.lit(salt_buckets))
-    local = Window.partitionBy(*group, "_salt").orderBy(*order)
-    first_round = (
-        df.withColumn("_salt", salt)
-        .withColumn("_rank", F.row_number().over(local))
-        .where(F.col("_rank") <= k)
-        .drop("_rank", "_salt")
-    )
-    final = Window.partitionBy(*group).orderBy(*order)
-    return first_round.withColumn("_rank", F.row_number().over(final)).where(F.col("_rank") <= k).drop("_rank")
+    ranked = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(ranked)).where(F.col("_rank") <= k).drop("_rank")

@@ -42,7 +42,9 @@ def test_positions_with_heavy_ties(spark):
 def test_top_k_with_a_hot_group(spark):
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "key string, stamp string, path string, line_no int")
-    got = top_k_per_group(df, ["key"], [F.col("path"), F.col("line_no")], 3, F.col("line_no"), salt_buckets=8)
+    got = top_k_per_group(df, ["key"], [F.col("path"), F.col("line_no")], 3)
+    # The limit applies before the shuffle, so the hot group doesn't meet in one task.
+    assert "WindowGroupLimit" in got._jdf.queryExecution().executedPlan().toString()
     expected = []
     for key in {r[0] for r in rows}:
         group = sorted((r for r in rows if r[0] == key), key=lambda r: (r[2], r[3]))
