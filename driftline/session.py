@@ -10,6 +10,7 @@ test on one machine) is a directory of our own set.
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -32,7 +33,9 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a local one only when unset."""
+    """The session's checkpoint directory. Where it is unset, a session on one
+    machine gets a local one; on a cluster that is an error, as executors
+    couldn't share it."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -40,6 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="driftline-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
