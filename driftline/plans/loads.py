@@ -7,6 +7,7 @@ A store is a folder with
   replayed batch never duplicates rows.
 - ``rejects/``: ``index_path, line_no, path, date_update, reason`` per load.
 - ``cursor/``: the append-only cursor table ``(_id, date)``.
+- ``editions/``: the watched index files loaded so far, with their modification times.
 - ``decoded/``: file versions decoded once, partitioned by the month of their
   stamp, so each batch reads only the months it covers.
 
@@ -17,8 +18,9 @@ batch into the same partition.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,7 @@ from driftline.operators import incremental
 from driftline.operators import profiles as P
 from driftline.operators.floats import merge_current
 from driftline.operators.joins import materialize
-from driftline.sources import index, netcdf
+from driftline.sources import fetch, index, netcdf
 from driftline.sources.netcdf import VariableRequest
 
 # Files of a month's decoded versions.
@@ -56,6 +58,10 @@ class Store:
     def cursor(self) -> str:
         return self.cursor_dir or f"{self.root}/cursor"
 
+    @property
+    def editions(self) -> str:
+        return f"{self.root}/editions"
+
     @property
     def decoded(self) -> str:
         return f"{self.root}/decoded"
@@ -132,12 +138,13 @@ def _write_load(attached: DataFrame, store: Store, load: str, keep: Sequence[str
 def backfill(
     spark: SparkSession,
     lines: DataFrame,
-    nc_files: DataFrame,
+    nc_files: DataFrame | None,
     store: Store,
     size: int = incremental.DEFAULT_BATCH_SIZE,
     max_batches: int | None = None,
     decoded: DataFrame | None = None,
     keep: Sequence[str] = (),
+    fetch_options: Mapping[str, Any] | None = None,
 ) -> list[incremental.Batch]:
     """Load the global index in batches ordered by stamp, from the store's cursor.
 
@@ -145,7 +152,9 @@ def backfill(
     stamp, and its upper stamp is saved as the cursor right after. A run that
     starts between the two writes that partition anew, also if its batch has
     other bounds now. ``max_batches`` stops early (a resumed run continues from the saved
-    cursor). Returns the batches done in this run."""
+    cursor). Without a file table, each batch's files are fetched by their URLs
+    with ``fetch_options`` (see :func:`driftline.sources.fetch.fetch`). Returns
+    the batches done in this run."""
     cursor = load_cursor(spark, store)
     checked = index.entries_with_checks(lines).where(~index.is_weekly(F.col("index_path")))
     checked = materialize(checked)
@@ -153,13 +162,16 @@ def backfill(
     plan = incremental.plan_batches(loadable, cursor, size)
     if max_batches is not None:
         plan = plan[:max_batches]
-    if plan and decoded is None:
+    if plan and decoded is None and nc_files is not None:
         decoded = stage_decoded(spark, nc_files, store, plan[0].lower, plan[-1].upper)
     for batch in plan:
         lower, upper = batch.lower, batch.upper
         in_batch = loadable.where((F.col("date_update") > F.lit(lower)) & (F.col("date_update") <= F.lit(upper)))
-        attached = P.attach_decoded(in_batch, _decoded_for(decoded, lower, upper), REQUIRED)
-        _write_load(attached, store, f"b{lower}", keep)
+        if decoded is not None:
+            files = _decoded_for(decoded, lower, upper)
+        else:
+            files = P.decode_for(fetch.fetch_versions(in_batch, **(fetch_options or {})), REQUIRED)
+        _write_load(P.attach_decoded(in_batch, files, REQUIRED), store, f"b{lower}", keep)
         incremental.cursor_append(spark, store.cursor, [upper], current=lower)
     if cursor == START_STAMP or plan:
         # Entries that can never load (bad lines) are recorded once per run.
@@ -172,40 +184,50 @@ def snapshot_name(index_path: str) -> str:
     return index_path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def snapshot_load(index_path: str) -> str:
+def snapshot_load(index_path: str, edition: str = "") -> str:
     """Name of a snapshot's load. Snapshots of one name in different folders
-    are different loads; loading a path again replaces its rows."""
-    return f"w{snapshot_name(index_path)}-{hashlib.sha256(index_path.encode()).hexdigest()[:16]}"
+    are different loads, and so are editions of a file that is overwritten in
+    place; loading the same one again replaces its rows."""
+    key = f"{index_path}\n{edition}" if edition else index_path
+    return f"w{snapshot_name(index_path)}-{hashlib.sha256(key.encode()).hexdigest()[:16]}"
 
 
 def weekly_load(
     spark: SparkSession,
     lines: DataFrame,
-    nc_files: DataFrame,
+    nc_files: DataFrame | None,
     store: Store,
     snapshot: str,
     decoded: DataFrame | None = None,
     skip_loaded: bool = False,
+    edition: str = "",
+    fetch_options: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Load every entry of one weekly snapshot, whatever its stamp, then move
     the cursor to the snapshot's greatest valid stamp if that is newer.
 
     With ``skip_loaded``, an entry is appended only when no row with the same
     (path, dateUpdate) is in the store yet; the store then keeps ``path``.
-    Returns the rows appended."""
+    ``edition`` tells apart the contents that a file overwritten in place had.
+    Without a file table, the files are fetched by their URLs with
+    ``fetch_options``. Returns the rows appended."""
     checked = index.entries_with_checks(lines.where(F.col("index_path") == F.lit(snapshot)))
     checked = materialize(checked)
     # The snapshot's greatest valid stamp, whether or not its entries have a
     # root to load from; a snapshot with no valid stamp changes nothing.
-    stamps = checked.where(is_stamp(F.col("date_update"))).agg(F.max("date_update").alias("hi")).first()
+    stamps = checked.where(is_stamp(F.col("date_update"))).agg(F.min("date_update").alias("lo"), F.max("date_update").alias("hi")).first()
     if stamps is None or stamps["hi"] is None:
         return spark.createDataFrame([], P.profile_schema())
     if decoded is not None:
         files = decoded
+    elif nc_files is None:
+        loadable = checked.where(F.col("reason").isNull())
+        files = P.decode_for(fetch.fetch_versions(loadable, **(fetch_options or {})), REQUIRED)
     else:
-        # Decode only this snapshot's file versions: its (url, version) keys are
-        # bounded by the snapshot's size and reach the file scan as a
-        # size-checked broadcast semi-join.
+        # Decode only this snapshot's file versions: their range of stamps
+        # reaches the file scan, and their (url, version) keys, bounded by the
+        # snapshot's size, follow as a size-checked broadcast semi-join.
+        nc_files = nc_files.where(F.col("version").between(stamps["lo"], stamps["hi"]))
         keys = (
             checked.where(F.col("reason").isNull())
             .select(F.col("path").alias("url"), F.col("date_update").alias("version"))
@@ -216,7 +238,7 @@ def weekly_load(
         months = checked.where(F.col("reason").isNull()).select(F.substring("date_update", 1, 6).alias("month"))
         files = files.join(months.distinct(), "month", "left_semi").drop("month")
     attached = P.attach_decoded(checked, files, REQUIRED)
-    load = snapshot_load(snapshot)
+    load = snapshot_load(snapshot, edition)
     keep = ("path",) if skip_loaded else ()
     attached = materialize(attached)
     new = _skip_loaded(spark, attached, store, load) if skip_loaded else None
@@ -225,6 +247,35 @@ def weekly_load(
     return read_profiles(spark, store, with_load=True).where(F.col("load") == load).drop("load")
 
 
+def load_changed(
+    spark: SparkSession, pattern: str, nc_files: DataFrame | None, store: Store, fetch_options: Mapping[str, Any] | None = None
+) -> list[str]:
+    """Load each index file matching ``pattern`` that is new or was overwritten
+    since its last load, as :func:`weekly_load` does. Returns their paths.
+
+    Call it as often as the files should be looked at. Rows from what a file
+    held before stay. A file whose load was stopped is loaded again, in place of
+    what the stopped load wrote."""
+    files = spark.read.format("binaryFile").load(pattern)
+    found = files.select(
+        F.col("_metadata.file_path").alias("index_path"), F.unix_micros("_metadata.file_modification_time").alias("modified")
+    )
+    seen = spark.createDataFrame([], found.schema)
+    try:
+        seen = spark.read.schema(found.schema).parquet(store.editions)
+    except AnalysisException as err:
+        if err.getCondition() not in _EMPTY_TABLE:
+            raise
+    # One short row per watched file.
+    changed = found.join(seen, ["index_path", "modified"], "left_anti").orderBy("modified", "index_path").collect()
+    lines = index.read_index_files(spark, pattern)
+    for row in changed:
+        edition = str(row["modified"])
+        weekly_load(spark, lines, nc_files, store, row["index_path"], edition=edition, fetch_options=fetch_options)
+        spark.createDataFrame([row], found.schema).coalesce(1).write.mode("append").parquet(store.editions)
+    return [row["index_path"] for row in changed]
+
+
 def _skip_loaded(spark: SparkSession, attached: DataFrame, store: Store, load: str) -> DataFrame:
     """Converting entries whose (path, stamp) is not in the store yet, once
     each. Rows of this same load do not count, so a replay writes it again

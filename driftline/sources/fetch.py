@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.session import ship_package
@@ -118,3 +119,13 @@ def fetch(
             )
 
     return manifest.repartition(n).mapInArrow(run, schema)
+
+
+def fetch_versions(entries: DataFrame, **options) -> DataFrame:
+    """The files that index entries (``path``, ``date_update``) name, as a file
+    table (``url, version, content``). Absent files have no row; a file that
+    fails in another way after all retries has null content. ``options`` are
+    those of :func:`fetch`."""
+    named = entries.select(F.col("path").alias("url"), F.col("date_update").alias("version")).distinct()
+    fetched = fetch(named, "url", **options)
+    return fetched.where(~F.col("error").eqNullSafe(ABSENT)).select("url", "version", "content")

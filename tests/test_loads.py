@@ -175,3 +175,45 @@ def test_snapshots_of_one_name_in_two_folders_are_two_loads(spark, data_root, sc
     assert loads.read_profiles(spark, store).count() == n
 
 
+def test_loading_by_url_equals_loading_from_a_file_table(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "odd")
+    lines = archive.index_lines(spark, tables_dir)
+    stored = archive.nc_files(spark, tables_dir).where("url like 'ftp://%' and content is not null").orderBy("version")
+    contents = {r.url: bytes(r.content) for r in stored.collect()}
+    mirror = os.path.join(scratch, "mirror/")
+    for url, content in contents.items():
+        path = mirror + url.removeprefix("ftp://")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(content)
+    # A URL gives the same file whatever the stamp it is listed under.
+    named = index.loadable_entries(lines).select(F.col("path").alias("url"), F.col("date_update").alias("version")).distinct()
+    table = named.join(spark.createDataFrame(list(contents.items()), "url string, content binary"), "url")
+    options = {"root": "ftp://", "mirror": mirror, "retries": 0}
+    by_table, by_url = (loads.Store(os.path.join(scratch, n)) for n in ("by-table", "by-url"))
+    snapshot = loads.weekly_snapshots(lines)[0]
+    for store, files in ((by_table, table), (by_url, None)):
+        loads.backfill(spark, lines, files, store, size=200, fetch_options=options)
+        assert loads.weekly_load(spark, lines, files, store, snapshot, fetch_options=options).count() > 0
+    rows = _profile_rows(loads.read_profiles(spark, by_url))
+    assert rows and rows == _profile_rows(loads.read_profiles(spark, by_table))
+
+
+def test_an_index_overwritten_in_place_is_loaded_once_per_change(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "odd")
+    lines = archive.index_lines(spark, tables_dir)
+    nc = archive.nc_files(spark, tables_dir)
+    snapshot = lines.where(F.col("index_path") == loads.weekly_snapshots(lines)[0]).orderBy("line_no")
+    watched = os.path.join(scratch, "this_week.txt")
+    store = loads.Store(os.path.join(scratch, "store"))
+    counts = []
+    for day in (1, 2):
+        with open(watched, "w", newline="") as f:
+            f.write("\n".join(r.line for r in snapshot.collect()))
+        os.utime(watched, (day * 86_400, day * 86_400))
+        assert len(loads.load_changed(spark, watched, nc, store)) == 1
+        assert loads.load_changed(spark, watched, nc, store) == []
+        counts.append(loads.read_profiles(spark, store).count())
+    assert counts[0] > 0 and counts[1] == 2 * counts[0]
+
+
