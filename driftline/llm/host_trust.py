@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from driftline.operators.joins import join_small, materialize
 
 DAMPING = 0.85
-# The walk ends when a round moves less than this share of the seeds' weight.
-TOLERANCE = 0.001
+# The walk ends when later rounds can't add more than this to any host's score.
+TOLERANCE = 0.0001
 # Distrust from which a host can be blocked; a seed starts a round with 0.15.
 MIN_DISTRUST = 0.01
 
@@ -70,15 +70,17 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     degrees = edges.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     steps = materialize(edges.join(degrees, "source").select("source", "target", (DAMPING / F.col("n")).alias("share")))
     scores, moving = seeds.withColumnRenamed("restart", "score"), seeds.withColumnRenamed("restart", "score")
-    total = seeds.count()
     while True:
         # What arrived in the last round moves on; the scores are the sum of all rounds.
         moving = moving.join(steps, F.col("host") == F.col("source")).groupBy("target").agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         moving = materialize(moving.withColumnRenamed("target", "host"))
-        left = moving.agg(F.sum("score")).first()[0] or 0.0
-        if left <= TOLERANCE * total:
+        left = moving.agg(F.sum("score")).first()[0]
+        if left is None:
             return scores
         scores = materialize(scores.unionByName(moving).groupBy("host").agg(F.sum("score").alias("score")))
+        # All that still moves could meet at one host, in each later round.
+        if left * DAMPING / (1 - DAMPING) <= TOLERANCE:
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
