@@ -3,13 +3,14 @@
 Rules block or allow a host with its subdomains below a path. Where no rule
 fits, the host's place in the link graph decides. Trust spreads from allowed
 hosts along links (personalised PageRank); distrust spreads from blocked hosts
-against links, to those that point at them. A host is blocked when its distrust
-is both noticeable and larger than its trust.
+against links, to those that point at them. What a host gets is the share of its
+own links that lead there, however many other hosts link to the same place. A
+host is blocked when its distrust is both noticeable and larger than its trust.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -63,22 +64,30 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.select("source", target.alias("target")).where("source != target and source != '' and target != ''").distinct()
 
 
-def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``host`` and ``score`` of the hosts that ``seeds`` reach over ``edges``
-    (``source``, ``target``): random walks that restart at the seeds."""
-    seeds = materialize(seeds.select("host").distinct().withColumn("restart", F.lit(1 - DAMPING)))
-    degrees = edges.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    steps = materialize(edges.join(degrees, "source").select("source", "target", (DAMPING / F.col("n")).alias("share")))
-    scores, moving = seeds.withColumnRenamed("restart", "score"), seeds.withColumnRenamed("restart", "score")
+def link_shares(links: DataFrame) -> DataFrame:
+    """``links`` with the ``share`` of a score that each passes on, either way:
+    its source's links have equal parts."""
+    degrees = links.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
+    return links.join(degrees, "source").select("source", "target", (DAMPING / F.col("n")).alias("share"))
+
+
+def spread(steps: DataFrame, seeds: DataFrame, meeting: Callable[[str], Column]) -> DataFrame:
+    """``host`` and ``score`` of the hosts that ``seeds`` reach over ``steps``
+    (``source``, ``target``, ``share``): random walks that restart at the seeds.
+
+    ``meeting`` aggregates moving scores to the most that can meet at one host:
+    their sum, or their maximum where the shares that a host gets add up to
+    ``DAMPING`` at most."""
+    scores = materialize(seeds.select("host").distinct().withColumn("score", F.lit(1 - DAMPING)))
+    moving = scores
     while True:
         # What arrived in the last round moves on; the scores are the sum of all rounds.
         moving = moving.join(steps, F.col("host") == F.col("source")).groupBy("target").agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         moving = materialize(moving.withColumnRenamed("target", "host"))
-        left = moving.agg(F.sum("score")).first()[0]
+        left = moving.agg(meeting("score")).first()[0]
         if left is None:
             return scores
         scores = materialize(scores.unionByName(moving).groupBy("host").agg(F.sum("score").alias("score")))
-        # All that still moves could meet at one host, in each later round.
         if left * DAMPING / (1 - DAMPING) <= TOLERANCE:
             return scores
 
@@ -98,10 +107,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("ruling") == "allow").alias("allowed"), F.count_if(F.col("ruling") == "block").alias("blocked")
         )
     )
-    links = materialize(host_links(pages))
-    trust = spread(links, hosts.where("allowed > 0 and blocked = 0"))
-    against = links.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    distrust = spread(against, hosts.where("2 * blocked > n"))
+    steps = materialize(link_shares(materialize(host_links(pages))))
+    trust = spread(steps, hosts.where("allowed > 0 and blocked = 0"), F.sum)
+    against = steps.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
+    distrust = spread(against, hosts.where("2 * blocked > n"), F.max)
     scored = hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
     scored = scored.join(distrust.withColumnRenamed("score", "distrust"), "host", "left").fillna(0.0)
     bad = (F.col("distrust") >= MIN_DISTRUST) & (F.col("distrust") > F.col("trust"))
