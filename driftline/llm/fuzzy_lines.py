@@ -1,7 +1,7 @@
 """Near-duplicate lines by MinHash, with SQL functions only.
 
-A line's shingles are the ``SHINGLE_CHARS`` characters from each word's start
-on. The eight smallest shingle hashes are its signature, and each two neighbours
+A line's shingles are the ``SHINGLE_CHARS`` characters from each of its
+characters on. The eight smallest shingle hashes are its signature, and each two neighbours
 among them a band key: two lines at the threshold share a key with a chance of
 over 99%, and hardly ever if little of them is alike. Each line is compared exactly with
 the smallest line of its keys; links make components, of which one line stays.
@@ -21,13 +21,16 @@ PERCENT = 80
 # Candidate lines (8 bytes each) up to which tasks get them all; beyond, the lines are shuffled.
 BROADCAST_IDS = 1_000_000
 
-_SHINGLE = rf"(?s)(?<![^\x20\x09-\x0D])(?=([^\x20\x09-\x0D].{{0,{SHINGLE_CHARS - 1}}}))"
-
 
 def shingles(line: Column) -> Column:
-    """Sorted distinct hashes of a line's shingles."""
-    found = F.regexp_extract_all(line, F.lit(_SHINGLE), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
+    """Sorted distinct hashes of a line's shingles; a shorter line is one shingle."""
+    starts = F.sequence(F.lit(0), F.greatest(F.char_length(line) - SHINGLE_CHARS, F.lit(0)))
+    # With four bytes for each character, a shingle is found without reading what is before it.
+    found = F.transform(
+        F.array(F.encode(line, "UTF-32")),
+        lambda wide: F.transform(starts, lambda i: F.xxhash64(F.substring(wide, 4 * i + 1, F.lit(4 * SHINGLE_CHARS)))),
+    )
+    return F.sort_array(F.array_distinct(F.get(found, F.lit(0))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
