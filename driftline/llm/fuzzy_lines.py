@@ -1,36 +1,54 @@
 """Near-duplicate lines by MinHash, with SQL functions only.
 
 A line's shingles are the ``SHINGLE_CHARS`` characters from each of its
-characters on. The eight smallest shingle hashes are its signature, and each two neighbours
-among them a band key: two lines at the threshold share a key with a chance of
-over 99%, and hardly ever if little of them is alike. Each line is compared exactly with
-the smallest line of its keys; links make components, of which one line stays.
+characters on. Each band key is made of the minima of ``BAND_ROWS`` independent
+hash functions: 99.8% of the pairs at the threshold share a key, and lines with
+little in common hardly ever do. All lines of a key are compared exactly unless
+links connect them already. Of each component of links one line stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from random import Random
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.llm.components import components
 from driftline.operators.joins import materialize
 
 SHINGLE_CHARS = 8
-SIGNATURE = 8
+BANDS, BAND_ROWS = 12, 4
 PERCENT = 80
+# Lines of a key that are compared with its others in the first round, and their growth by round.
+HEADS, MORE_HEADS = 1, 8
 # Candidate lines (8 bytes each) up to which tasks get them all; beyond, the lines are shuffled.
 BROADCAST_IDS = 1_000_000
 
+_RANDOM = Random(7_919)
+_NUMBERS = [_RANDOM.getrandbits(64) - 2**63 for _ in range(BANDS * BAND_ROWS)]
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often it's used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _starts(line: Column) -> Column:
+    """Where a line's shingles start; a shorter line is one shingle."""
+    return F.sequence(F.lit(0), F.greatest(F.char_length(line) - SHINGLE_CHARS, F.lit(0)))
+
+
+def _shingle_at(wide: Column, at: Column) -> Column:
+    """A shingle's hash. ``wide`` has four bytes for each character, so that a
+    shingle is found without reading what is before it."""
+    return F.xxhash64(F.substring(wide, 4 * at + 1, F.lit(4 * SHINGLE_CHARS)))
+
 
 def shingles(line: Column) -> Column:
-    """Sorted distinct hashes of a line's shingles; a shorter line is one shingle."""
-    starts = F.sequence(F.lit(0), F.greatest(F.char_length(line) - SHINGLE_CHARS, F.lit(0)))
-    # With four bytes for each character, a shingle is found without reading what is before it.
-    found = F.transform(
-        F.array(F.encode(line, "UTF-32")),
-        lambda wide: F.transform(starts, lambda i: F.xxhash64(F.substring(wide, 4 * i + 1, F.lit(4 * SHINGLE_CHARS)))),
-    )
-    return F.sort_array(F.array_distinct(F.get(found, F.lit(0))))
+    """Distinct hashes of a line's shingles."""
+    return F.array_distinct(_let(F.encode(line, "UTF-32"), lambda wide: F.transform(_starts(line), lambda at: _shingle_at(wide, at))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -38,41 +56,57 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
 
 
-def _band_keys() -> Column:
-    """A key per two neighbours in the signature; a single hash is its own key."""
-    pairs = F.transform(
-        F.slice("signature", F.lit(1), F.size("signature") - 1), lambda a, i: F.xxhash64(a, F.get("signature", i + 1))
-    )
-    return F.when(F.size("signature") > 1, pairs).otherwise(F.col("signature"))
-
-
 def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of lines that share a band key and, as all but very
-    few pairs at the threshold do, three eighths of their signatures."""
-    # Half the bytes of full hashes do for a signature; links are checked exactly.
-    short = F.transform(F.slice(shingles(F.col("line")), 1, SIGNATURE), lambda h: F.hash(h))
-    signed = materialize(lines.select("id", short.alias("signature")).distinct())
-    keyed = signed.select("id", F.explode(_band_keys()).alias("key"))
-    heads = keyed.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last").drop("last")
-    pairs = keyed.join(heads, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
-    left, right = (signed.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
-    shared = F.size(F.array_intersect("signature_a", "signature_b"))
-    close = 8 * shared >= 3 * F.least(F.size("signature_a"), F.size("signature_b"))
-    return materialize(pairs.join(left, "a").join(right, "b").where(close).select("a", "b"))
-
-
-def line_links(lines: DataFrame) -> DataFrame:
-    """Verified links (``a``, ``b``) between the lines in ``id`` and ``line``."""
-    pairs = _candidates(lines)
-    ids = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    texts = lines.join(ids, "id", "left_semi").distinct()
-    texts = materialize(texts.select("id", shingles(F.col("line")).alias("set")))
-    left, right = (texts.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
-    both = pairs.join(left, "a").join(right, "b").withColumn("n", F.size(F.array_intersect("set_a", "set_b")))
-    union = F.size("set_a") + F.size("set_b") - F.col("n")
-    return both.where(100 * F.col("n") >= PERCENT * union).select("a", "b")
+    """``key`` and ``id`` of the lines that share a band key with another."""
+    # One row for each shingle, because generated code handles rows faster than array elements.
+    wide = lines.distinct().repartition("id").select("id", _starts(F.col("line")).alias("starts"), F.encode("line", "UTF-32").alias("wide"))
+    hashed = wide.select("id", "wide", F.explode("starts").alias("at")).select("id", _shingle_at(F.col("wide"), F.col("at")).alias("hash"))
+    # Each function orders the hashes in another way, by their distance from its own number.
+    least = [F.min(F.col("hash").bitwiseXOR(F.lit(n))).alias(f"least{i}") for i, n in enumerate(_NUMBERS)]
+    signed = hashed.groupBy("id").agg(*least)
+    bands = (range(i, i + BAND_ROWS) for i in range(0, len(_NUMBERS), BAND_ROWS))
+    keyed = signed.select("id", F.explode(F.array(*(F.xxhash64(*(f"least{i}" for i in band)) for band in bands))).alias("key"))
+    same = Window.partitionBy("key")
+    keyed = keyed.select("key", "id", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last"))
+    return keyed.where("first != last").select("key", "id")
+
+
+def _alike(a: Column, b: Column) -> Column:
+    sets = F.struct(shingles(a).alias("a"), shingles(b).alias("b"))
+    shared = _let(sets, lambda s: F.struct(F.size(F.array_intersect(s["a"], s["b"])).alias("n"), (F.size(s["a"]) + F.size(s["b"])).alias("both")))
+    return _let(shared, lambda s: 100 * s["n"] >= PERCENT * (s["both"] - s["n"]))
+
+
+def line_components(lines: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the lines (``id``, ``line``) that link with
+    another.
+
+    In each round, some lines of every key are compared with all lines of the
+    key that aren't in their component, and then leave the key. It ends when
+    the lines left in each key are in one component."""
+    open_lines = materialize(_candidates(lines).withColumn("label", F.col("id")))
+    ids = materialize(open_lines.select("id").distinct())
+    found = ids.select(F.col("id").alias("node"), F.col("id").alias("component")).where("false")
+    texts = materialize(lines.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi").distinct())
+    left, right = (texts.select(F.col("id").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
+    heads = HEADS
+    while True:
+        sizes = open_lines.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+        largest = sizes.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"))
+        others = open_lines.join(largest.where("labels > 1"), "key").where("label != largest")
+        rank = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+        chosen = others.select("key", "id", "label", rank.alias("rank")).where(F.col("rank") <= heads)
+        chosen = materialize(chosen.select("key", F.col("id").alias("head"), F.col("label").alias("head_label")))
+        if chosen.isEmpty():
+            return found
+        pairs = open_lines.join(chosen, "key").where("label != head_label")
+        pairs = pairs.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
+        links = pairs.join(left, "a").join(right, "b").where(_alike(F.col("line_a"), F.col("line_b"))).select("a", "b")
+        found = materialize(components(found.union(links)))
+        done = chosen.select("key", F.col("head").alias("id"))
+        open_lines = open_lines.drop("label").join(done, ["key", "id"], "left_anti").join(found.withColumnRenamed("node", "id"), "id", "left")
+        open_lines = materialize(open_lines.select("key", "id", F.coalesce("component", "id").alias("label")))
+        heads *= MORE_HEADS
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -82,7 +116,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     (the component's first line, which stays) and ``n_alike``. Null texts and
     blank lines have none. Rows repeated with one ``doc_id`` count as one."""
     lines = _lines(docs)
-    found = components(line_links(lines.select("id", "line"))).withColumnRenamed("node", "id")
+    found = line_components(lines.select("id", "line")).withColumnRenamed("node", "id")
     placed = lines.select("doc_id", "line_no", "id").distinct().join(found, "id", "left")
     placed = materialize(placed.select("doc_id", "line_no", F.coalesce("component", "id").alias("component")))
     firsts = placed.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n_alike"))
