@@ -59,7 +59,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _candidates(lines: DataFrame) -> DataFrame:
     """``key`` and ``id`` of the lines that share a band key with another."""
     # One row for each shingle, because generated code handles rows faster than array elements.
-    wide = lines.distinct().repartition("id").select("id", _starts(F.col("line")).alias("starts"), F.encode("line", "UTF-32").alias("wide"))
+    wide = lines.groupBy("id").agg(F.first("line").alias("line")).select("id", _starts(F.col("line")).alias("starts"), F.encode("line", "UTF-32").alias("wide"))
     hashed = wide.select("id", "wide", F.explode("starts").alias("at")).select("id", _shingle_at(F.col("wide"), F.col("at")).alias("hash"))
     # Each function orders the hashes in another way, by their distance from its own number.
     least = [F.min(F.col("hash").bitwiseXOR(F.lit(n))).alias(f"least{i}") for i, n in enumerate(_NUMBERS)]
