@@ -1,8 +1,8 @@
 """Near-duplicate lines by MinHash, with SQL functions only.
 
 A line's shingles are the ``SHINGLE_CHARS`` characters from each of its
-characters on. Each band key is made of the minima of ``BAND_ROWS`` independent
-hash functions: 99.8% of the pairs at the threshold share a key, and lines with
+characters on. Each band key is made of the minima of ``BAND_ROWS`` hash
+functions: over 99% of the pairs at the threshold share a key, and lines with
 little in common hardly ever do. All lines of a key are compared exactly unless
 links connect them already. Of each component of links one line stays.
 """
