@@ -2,22 +2,25 @@
 
 Each job takes ``(spark, tables_dir)`` and returns the result for every row of
 its table: ``documents`` (``doc_id, text, lang, source, n_chars``), ``labels``
-(``doc_id, quality, toxic``) or ``pages`` (``page_id, url, html``).
+(``doc_id, quality, toxic``), ``pages`` (``page_id, url, html``) or
+``embeddings`` (``vec_id, embedding``).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.llm import (
+    centroids,
     divergence,
     exact,
     fuzzy_lines,
     host_trust,
     kneser_ney,
+    license_scan,
     mixing,
     packing,
     passages,
@@ -106,3 +109,38 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     found = shingle_join.shingle_components(docs)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster, with the clusters' inertia and a digest of their centroids."""
+    found, last = centroids.cluster_vectors(table(spark, tables_dir, "embeddings"))
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per cluster.
+    sums = sums.crossJoin(F.broadcast(sums.agg(F.sum("cluster_inertia").alias("inertia"))))
+    named = spark.createDataFrame([(k, ",".join(map(str, c))) for k, c in enumerate(last.tolist())], "cluster int, components string")
+    named = named.select("cluster", F.sha2("components", 256).alias("centroid_sha256"))
+    return found.join(F.broadcast(sums.join(named, "cluster")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's licence phrases, the labels of all notices found, and how
+    much of the best one was."""
+    found = license_scan.find_licenses(table(spark, tables_dir, "documents"))
+    phrases = F.filter("spans", lambda s: s["phrase"])
+    starts = F.transform(phrases, lambda s: s["first_word"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        joined(phrases).alias("base_labels"),
+        joined(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["coverage"])), F.lit(0.0)).alias("score"),
+    )
