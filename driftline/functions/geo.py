@@ -24,6 +24,11 @@ def valid_position(lat: Column, lon: Column) -> Column:
     )
 
 
+def on_earth(lat: Column, lon: Column) -> Column:
+    """Whether a position lies in the ranges of latitude and longitude."""
+    return F.coalesce(lat.between(-90, 90) & lon.between(-180, 180), F.lit(False))
+
+
 def valid_juld(juld: Column) -> Column:
     return (
         juld.isNotNull()

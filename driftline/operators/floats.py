@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.geo import (
     EARTH_RADIUS_KM,
+    FILL_VALUE,
     JULD_FILL,
     haversine_km,
     juld_month,
@@ -245,3 +246,27 @@ def colocated(current_rows: DataFrame, max_km: float = 50.0, max_days: float = 1
         )
         .where((F.col("km") <= max_km) & (F.col("days") <= max_days))
     )
+
+
+def cycle_gaps(current_rows: DataFrame, cycles_per_bucket: int = CYCLES_PER_BUCKET) -> DataFrame:
+    """Floats that lack cycle numbers between their first and last one.
+
+    Returns ``platformNumber``, ``first_cycle``, ``last_cycle``, ``n_missing``
+    and ``gaps`` (``first_missing``, ``last_missing``). A gap is the space between
+    two cycles that follow each other, so its length costs nothing."""
+    cycles = current_rows.where(F.col("cycleNumber") != F.lit(int(FILL_VALUE))).select("platformNumber", "cycleNumber").distinct()
+    cycles = materialize(cycles)
+    bucket = F.floor(F.col("cycleNumber") / cycles_per_bucket)
+    paired = with_previous(cycles, ["platformNumber"], ["cycleNumber"], bucket, ["cycleNumber"], "before")
+    before, cycle = F.col("before.cycleNumber").cast("long"), F.col("cycleNumber").cast("long")
+    gap = F.struct((before + 1).cast("int").alias("first_missing"), (cycle - 1).cast("int").alias("last_missing"))
+    return (
+        paired.groupBy("platformNumber")
+        .agg(
+            F.min("cycleNumber").alias("first_cycle"),
+            F.max("cycleNumber").alias("last_cycle"),
+            F.sum(cycle - before - 1).alias("n_missing"),
+            F.sort_array(F.collect_list(F.when(cycle > before + 1, gap))).alias("gaps"),
+        )
+        .where("n_missing > 0")
+    )

@@ -100,14 +100,14 @@ def _indexed_levels() -> Column:
     )
 
 
-def summary(profiles: DataFrame) -> DataFrame:
+def summary(profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Valid level count, deepest valid pressure, and temperature and salinity
     at the shallowest valid level (first one on ties)."""
     valid = F.filter(
         _indexed_levels(),
         lambda x: _not_fill(x["p"]) & _not_fill(x["t"]) & _not_fill(x["s"]),
     )
-    with_valid = profiles.select(*KEY, valid.alias("_valid"))
+    with_valid = profiles.select(*KEY, *keep, valid.alias("_valid"))
     surface = F.array_min(F.col("_valid"))
     return with_valid.select(
         *KEY,
@@ -115,6 +115,7 @@ def summary(profiles: DataFrame) -> DataFrame:
         F.array_max(F.transform("_valid", lambda x: x["p"])).alias("max_pres"),
         surface["t"].alias("surface_temp"),
         surface["s"].alias("surface_psal"),
+        *keep,
     )
 
 
@@ -142,8 +143,8 @@ def _interpolate(below: Column, above: Column, pressure: float) -> Column:
     )
 
 
-def valid_temperature_points() -> Column:
-    zipped = F.arrays_zip(F.col("PRES").alias("p"), F.col("TEMP").alias("t"))
+def valid_points(variable: str = "TEMP") -> Column:
+    zipped = F.arrays_zip(F.col("PRES").alias("p"), F.col(variable).alias("t"))
     indexed = F.transform(zipped, lambda x, i: F.struct(x["p"].alias("p"), i.alias("i"), x["t"].alias("t")))
     return F.filter(
         indexed,
@@ -151,15 +152,30 @@ def valid_temperature_points() -> Column:
     )
 
 
-def with_temperatures(df: DataFrame, pressures: Sequence[int], prefix: str = "t") -> DataFrame:
-    """Add ``<prefix><p>``: TEMP interpolated linearly in PRES at each pressure
-    from valid points (PRES and TEMP not the fill value); exact at a measured
+def finite(value: Column) -> Column:
+    """Whether a level's value was measured: not null, the fill value, NaN or infinite."""
+    return F.coalesce((value != FILL_VALUE) & ~F.isnan(value) & (F.abs(value) < float("inf")), F.lit(False))
+
+
+def with_curve(df: DataFrame, name: str = "curve", variable: str = "TEMP") -> DataFrame:
+    """Add ``name``: the profile's measured levels as structs ``p`` (pressure),
+    ``i`` (level) and ``t`` (value) by rising pressure; of levels at one pressure
+    only the first."""
+    points = F.array_sort(F.filter(valid_points(variable), lambda x: finite(x["p"]) & finite(x["t"])))
+    ordered = df.withColumn(name, points)
+    first = F.filter(name, lambda x, i: (i == 0) | (F.get(F.col(name), i - 1)["p"] != x["p"]))
+    return ordered.withColumn(name, first)
+
+
+def with_temperatures(df: DataFrame, pressures: Sequence[int], prefix: str = "t", variable: str = "TEMP") -> DataFrame:
+    """Add ``<prefix><p>``: TEMP (or another ``variable``) interpolated linearly in PRES at each pressure
+    from valid points (neither value is the fill value); exact at a measured
     pressure, null outside the measured range.
 
     Points and bracketing levels are separate projections, so each is computed
     once per profile rather than once per use."""
     keep = df.columns
-    staged = df.withColumn("_pts", valid_temperature_points())
+    staged = df.withColumn("_pts", valid_points(variable))
     brackets = {}
     for p in pressures:
         below, above = _bracket(F.col("_pts"), p)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.text import empty_to_null
-from driftline.operators import floats, levels
+from driftline.operators import floats, levels, regions, tiles, versions
 from driftline.operators import profiles as P
+from driftline.operators.joins import materialize
 from driftline.plans import profile_jobs
-from driftline.sources import index
+from driftline.sources import archive, index
 
 QC_VARIABLES = tuple(P.Var(name, "char", 0) for name in ("PRES_QC", "TEMP_QC", "PSAL_QC"))
 DATA_MODE = P.Var("DATA_MODE", "char", 0)
@@ -21,6 +22,10 @@ POSITION_FIELDS = profile_jobs.profile_fields(
 TEMPERATURE_FIELDS = profile_jobs.profile_fields(
     "juld", "cycleNumber", "PRES", "TEMP", "longitude", "latitude", "platformNumber", "dateUpdate"
 )
+SALINITY_FIELDS = profile_jobs.profile_fields(
+    "juld", "PRES", "PSAL", "longitude", "latitude", "platformNumber", "dateUpdate"
+)
+CYCLE_FIELDS = profile_jobs.profile_fields("cycleNumber", "platformNumber", "dateUpdate")
 
 
 def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,3 +149,33 @@ def qc_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grid_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature climatology at standard pressures per 5-degree cell and calendar month."""
     return floats.climatology(current_temperatures(spark, tables_dir))
+
+
+def float_cycle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Floats that lack cycles between their first and last one, with the missing ranges."""
+    return floats.cycle_gaps(current_profiles(spark, tables_dir, fields=CYCLE_FIELDS))
+
+
+def upper_ocean_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warming of the upper 700 dbar per 10-degree cell, without the season."""
+    return regions.layer_trends(current_temperatures(spark, tables_dir))
+
+
+def salinity_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each float's salinity at 1000 dbar is from other floats', and its drift."""
+    return regions.salinity_drift(materialize(current_profiles(spark, tables_dir, fields=SALINITY_FIELDS)))
+
+
+def mixed_layer_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median depth of the mixed surface layer per 10-degree cell and calendar month."""
+    return regions.mixed_layer_seasons(current_temperatures(spark, tables_dir))
+
+
+def map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current profiles per web-map tile at zoom levels 0 to 8."""
+    return tiles.map_tiles(current_profiles(spark, tables_dir))
+
+
+def reissue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each re-issued file changed against the version before it."""
+    return versions.reissue_changes(archive.nc_files(spark, tables_dir))
