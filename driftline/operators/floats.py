@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.geo import (
@@ -42,12 +42,11 @@ def current(profiles_with_path: DataFrame) -> DataFrame:
     return profiles_with_path.groupBy("path").agg(latest.alias("_row")).select(*[F.col(f"_row.{c}") for c in cols], "path")
 
 
-def merge_current(current_rows: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge new profile rows into a current table by path (newest stamp wins).
-
-    Merging is associative and commutative, so snapshots merged one at a time
-    in any order give the same table."""
-    return current(current_rows.unionByName(incoming.select(*current_rows.columns)))
+def versions(profiles_with_path: DataFrame) -> DataFrame:
+    """Every version of each path once, with ``valid_to``: the stamp of the next
+    one, null for the newest. A version was current from its own stamp to that."""
+    rows = profiles_with_path.drop("valid_to").dropDuplicates(["path", "dateUpdate"])
+    return rows.withColumn("valid_to", F.lead("dateUpdate").over(Window.partitionBy("path").orderBy("dateUpdate")))
 
 
 def cell_month(df: DataFrame, cell_degrees: int = 5) -> DataFrame:

@@ -9,8 +9,12 @@ a stamp and resuming with ``date_update > cursor`` is exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,7 @@ from pyspark.sql import types as T
 from driftline.functions.stamps import START_STAMP
 from driftline.operators.joins import materialize
 from driftline.operators.ordering import positions
+from driftline.session import ship_package
 from driftline.sources import index
 
 CURSOR_ID = 0
@@ -106,10 +111,6 @@ class Batch:
     entries: int
 
 
-def _stamp_counts(pending: DataFrame) -> DataFrame:
-    return materialize(pending.groupBy("date_update").agg(F.count(F.lit(1)).alias("n")))
-
-
 def next_batch(entries: DataFrame, cursor: str, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The next backfill batch after ``cursor``: every pending entry with a
     stamp up to that of the ``size + 1``-th oldest one; empty when none is pending."""
@@ -126,49 +127,65 @@ def next_batch(entries: DataFrame, cursor: str, size: int = DEFAULT_BATCH_SIZE)
     return pending.where(F.col("date_update") <= F.lit(hi))
 
 
-def plan_batches(
-    entries: DataFrame, cursor: str, size: int = DEFAULT_BATCH_SIZE, batches_per_fetch: int = 16
-) -> list[Batch]:
-    """Every batch from ``cursor`` to the end, as (batch, lower, upper, entries).
-
-    Works on per-stamp counts. Each batch needs at most ``size + 1`` distinct
-    stamps (every stamp holds at least one entry), so fetching the next
-    ``batches_per_fetch * (size + 1)`` stamps in order always plans that many
-    batches; only those small rows reach the driver, one fetch at a time."""
-    stamps = _stamp_counts(since(entries, cursor))
-    batches: list[Batch] = []
-    lower = cursor
-    fetch = batches_per_fetch * (size + 1)
-    while True:
-        head = (
-            stamps.where(F.col("date_update") > F.lit(lower)).orderBy("date_update").limit(fetch).collect()
-        )
-        if not head:
-            return batches
-        i = 0
-        while i < len(head):
-            total, j = 0, i
-            while j < len(head) and total < size + 1:
-                total += head[j]["n"]
-                j += 1
-            if total < size + 1 and len(head) == fetch:
-                break  # the batch may continue past this fetch
-            upper = head[j - 1]["date_update"]
-            batches.append(Batch(len(batches) + 1, lower, upper, total))
-            lower, i = upper, j
-        if len(head) < fetch:
-            return batches
-
-
-BATCH_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.IntegerType(), False),
-        T.StructField("lower", T.StringType(), False),
-        T.StructField("upper", T.StringType(), False),
-        T.StructField("entries", T.LongType(), False),
-    ]
-)
-
-
-def batches_frame(spark: SparkSession, batches: list[Batch]) -> DataFrame:
-    return spark.createDataFrame([(b.batch, b.lower, b.upper, b.entries) for b in batches], BATCH_SCHEMA)
+BATCH_SCHEMA = "batch int, lower string, upper string, entries long"
+
+
+def batches(entries: DataFrame, cursor: str, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Every batch from ``cursor`` to the end: ``batch`` (from 1), ``lower``,
+    ``upper`` and ``entries``.
+
+    The number of entries per stamp is sorted into range partitions. Where the
+    batches end in one depends only on how many entries the open batch holds at
+    its start, 0 to ``size``. So each partition first works out what it leaves to
+    the next for every such number; the driver chains these short maps, and each
+    partition then gives its batches."""
+    spark = entries.sparkSession
+    ship_package(spark)
+    counts = since(entries, cursor).groupBy("date_update").agg(F.count(F.lit(1)).alias("n"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(counts.repartitionByRange(parts, "date_update").sortWithinPartitions("date_update"))
+
+    def carry(stamps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, closed = np.arange(size + 1), np.zeros(size + 1, np.int64)
+        uppers, last = np.full(size + 1, None, object), None
+        for part in stamps:
+            for last, n in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                held += n
+                full = held > size
+                closed[full] += 1
+                uppers[full] = last
+                held[full] = 0
+        if last is not None:
+            row = [TaskContext.get().partitionId(), held.tolist(), closed.tolist(), uppers.tolist()]
+            kinds = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.string())]
+            yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], ["part", "held", "closed", "uppers"])
+
+    maps = sorted(ranged.mapInArrow(carry, "part int, held array<long>, closed array<long>, uppers array<string>").collect())
+    starts, held, number, lower = {}, 0, 1, cursor
+    for part, out, closed, uppers in maps:
+        starts[part] = (held, number, lower)
+        number, lower, held = number + closed[held], uppers[held] or lower, out[held]
+    ending = maps[-1]["part"] if maps else None
+
+    def cut(stamps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        held, number, lower = starts.get(part, (0, 0, ""))
+        rows, last = [], None
+        for batch in stamps:
+            for last, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                held += n
+                if held > size:
+                    rows.append((number, lower, last, held))
+                    held, number, lower = 0, number + 1, last
+        if part == ending and held:
+            rows.append((number, lower, last, held))
+        columns = list(zip(*rows)) or [[]] * 4
+        kinds = [pa.int32(), pa.string(), pa.string(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["batch", "lower", "upper", "entries"])
+
+    return ranged.mapInArrow(cut, BATCH_SCHEMA)
+
+
+def plan_batches(entries: DataFrame, cursor: str, size: int = DEFAULT_BATCH_SIZE) -> list[Batch]:
+    """The rows of :func:`batches` in order, for a loop over them."""
+    return [Batch(*row) for row in batches(entries, cursor, size).orderBy("batch").collect()]

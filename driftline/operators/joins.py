@@ -22,6 +22,8 @@ from driftline.session import checkpoint_dir
 # tables stay far below this; the bound keeps a broadcast from growing with data.
 DEFAULT_BROADCAST_ROWS = 50_000
 DEFAULT_SALT_BUCKETS = 64
+# Places that keys can take in the bitmaps of ``keep_listed``.
+FILTER_BITS = 1 << 25
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -54,3 +56,19 @@ def join_small(
     salted_big = big.withColumn("_salt", salt)
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
+
+
+def keep_listed(big: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``big`` whose key columns ``on`` are in ``keys``, and hardly any
+    others, without a shuffle of ``big``.
+
+    The keys' hashes are set in bitmaps of ``FILTER_BITS`` bits together, 4 MB for
+    any number of keys. With a million of them, 3% of the other rows pass; a later
+    join on the keys drops these."""
+    place = F.pmod(F.xxhash64(*on), F.lit(FILTER_BITS)) + 1
+    bits = keys.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit"))
+    bitmaps = materialize(bits.groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    marked = big.withColumns({"_bucket": F.bitmap_bucket_number(place), "_bit": F.bitmap_bit_position(place)})
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(F.col("_bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    joined = marked.join(F.broadcast(bitmaps), "_bucket").where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+    return joined.select(*big.columns)

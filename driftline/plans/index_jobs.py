@@ -133,8 +133,7 @@ def next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every backfill batch from the saved cursor to the end of the global index."""
     cursor = _cursor(spark, tables_dir)
-    plan = incremental.plan_batches(_global_entries(spark, tables_dir), cursor, incremental.DEFAULT_BATCH_SIZE)
-    return incremental.batches_frame(spark, plan)
+    return incremental.batches(_global_entries(spark, tables_dir), cursor)
 
 
 def late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.operators import incremental, index_reports
+from driftline.operators import floats, incremental, index_reports
+from driftline.operators.joins import materialize
 from driftline.operators.profiles import profile_schema
 from driftline.plans import loads, profile_jobs
 from driftline.session import scratch_path
@@ -56,11 +57,29 @@ def export_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.export_text(profile_jobs.profiles(spark, tables_dir), scratch_path(spark, "text"))
 
 
+def _merge_each_index(spark: SparkSession, tables_dir: str, table: loads.Merged) -> DataFrame:
+    """The table after the profiles of every index file were merged into it, one
+    file after another. Files are decoded once."""
+    rows = materialize(profile_jobs.profiles_with(spark, tables_dir, keep=("path", "index_path")))
+    # One short row per index file.
+    for name in [r[0] for r in rows.select("index_path").distinct().orderBy("index_path").collect()]:
+        table.merge(rows.where(F.col("index_path") == name).drop("index_path"))
+    found = table.read()
+    return rows.drop("index_path").limit(0) if found is None else found
+
+
 def profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current table: one row per path, from the newest listed version."""
     store = loads.Store(scratch_path(spark, "upsert"))
-    incoming = profile_jobs.profiles_with(spark, tables_dir, keep=("path",))
-    return spark.read.parquet(loads.upsert(spark, store, incoming, 0))
+    return _merge_each_index(spark, tables_dir, loads.Merged(spark, store.merged("current")))
+
+
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed version of each profile with the stamp at which the next one
+    replaced it."""
+    store = loads.Store(scratch_path(spark, "history"))
+    found = _merge_each_index(spark, tables_dir, loads.Merged(spark, store.merged("history"), floats.versions))
+    return found if "valid_to" in found.columns else floats.versions(found)
 
 
 def backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,13 +109,13 @@ def _written(spark: SparkSession, store: loads.Store) -> DataFrame:
 
 
 def weekly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the newest weekly snapshot (greatest path) whatever the cursor says."""
+    """Load the newest weekly snapshot with loadable entries, whatever the cursor says."""
     store = _store(spark, tables_dir, "weekly")
     lines = archive.index_lines(spark, tables_dir)
-    snapshots = loads.weekly_snapshots(lines)
-    if not snapshots:
+    snapshot = loads.newest_snapshot(lines)
+    if snapshot is None:
         return spark.createDataFrame([], profile_schema())
-    return loads.weekly_load(spark, lines, archive.nc_files(spark, tables_dir), store, snapshots[-1])
+    return loads.weekly_load(spark, lines, archive.nc_files(spark, tables_dir), store, snapshot)
 
 
 def weekly_load_skip_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:

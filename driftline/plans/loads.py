@@ -7,7 +7,9 @@ A store is a folder with
   replayed batch never duplicates rows.
 - ``rejects/``: ``index_path, line_no, path, date_update, reason`` per load.
 - ``cursor/``: the append-only cursor table ``(_id, date)``.
-- ``editions/``: the watched index files loaded so far, with their modification times.
+- ``editions/``: loads of index files that are overwritten in place, with the
+  modification times they had.
+- ``merged/``: tables kept current by merging (see :class:`Merged`).
 - ``decoded/``: file versions decoded once, partitioned by the month of their
   stamp, so each batch reads only the months it covers.
 
@@ -18,7 +20,8 @@ batch into the same partition.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -26,10 +29,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.stamps import START_STAMP, is_stamp
+from driftline.functions.stamps import START_STAMP
 from driftline.operators import incremental
 from driftline.operators import profiles as P
-from driftline.operators.floats import merge_current
+from driftline.operators.floats import current
 from driftline.operators.joins import materialize
 from driftline.sources import fetch, index, netcdf
 from driftline.sources.netcdf import VariableRequest
@@ -66,8 +69,8 @@ class Store:
     def decoded(self) -> str:
         return f"{self.root}/decoded"
 
-    def current(self, version: int) -> str:
-        return f"{self.root}/current/v={version:06d}"
+    def merged(self, name: str) -> str:
+        return f"{self.root}/merged/{name}"
 
 
 def _write_partition(df: DataFrame, path: str, load: str) -> None:
@@ -126,7 +129,7 @@ def _decoded_for(decoded: DataFrame, lower: str | None, upper: str | None) -> Da
     return decoded.where(cond).drop("month")
 
 
-def _write_load(attached: DataFrame, store: Store, load: str, keep: Sequence[str] = (), rows_of: DataFrame | None = None) -> None:
+def write_load(attached: DataFrame, store: Store, load: str, keep: Sequence[str] = (), rows_of: DataFrame | None = None) -> None:
     """Write a load's profile rows and rejects from its decoded, joined entries.
     ``rows_of`` are the entries to take rows from, if not all."""
     attached = materialize(attached)
@@ -171,7 +174,7 @@ def backfill(
             files = _decoded_for(decoded, lower, upper)
         else:
             files = P.decode_for(fetch.fetch_versions(in_batch, **(fetch_options or {})), REQUIRED)
-        _write_load(P.attach_decoded(in_batch, files, REQUIRED), store, f"b{lower}", keep)
+        write_load(P.attach_decoded(in_batch, files, REQUIRED), store, f"b{lower}", keep)
         incremental.cursor_append(spark, store.cursor, [upper], current=lower)
     if cursor == START_STAMP or plan:
         # Entries that can never load (bad lines) are recorded once per run.
@@ -184,12 +187,31 @@ def snapshot_name(index_path: str) -> str:
     return index_path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def snapshot_load(index_path: str, edition: str = "") -> str:
-    """Name of a snapshot's load. Snapshots of one name in different folders
-    are different loads, and so are editions of a file that is overwritten in
-    place; loading the same one again replaces its rows."""
-    key = f"{index_path}\n{edition}" if edition else index_path
-    return f"w{snapshot_name(index_path)}-{hashlib.sha256(key.encode()).hexdigest()[:16]}"
+def snapshot_load(index_path: str, load_id: str) -> str:
+    """Name of one load of a snapshot. Snapshots of one name in different folders
+    are different loads."""
+    digest = hashlib.sha256(f"{index_path}\n{load_id}".encode()).hexdigest()
+    return f"w{snapshot_name(index_path)}-{digest[:16]}"
+
+
+def files_for(
+    checked: DataFrame, nc_files: DataFrame | None, decoded: DataFrame | None = None, fetch_options: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """The decoded files that checked entries name: from a table of files decoded
+    before, from the file table, or fetched by URL."""
+    loadable = checked.where(F.col("reason").isNull())
+    if decoded is not None:
+        if "month" not in decoded.columns:
+            return decoded
+        months = loadable.select(F.substring("date_update", 1, 6).alias("month")).distinct()
+        return decoded.join(months, "month", "left_semi").drop("month")
+    if nc_files is None:
+        return P.decode_for(fetch.fetch_versions(loadable, **(fetch_options or {})), REQUIRED)
+    # The range of stamps reaches the file scan.
+    stamps = loadable.agg(F.min("date_update").alias("lo"), F.max("date_update").alias("hi")).first()
+    nc_files = nc_files.where(F.col("version").between(stamps["lo"] or "", stamps["hi"] or ""))
+    keys = loadable.select(F.col("path").alias("url"), F.col("date_update").alias("version")).distinct()
+    return P.decode_for(nc_files, REQUIRED, keys=keys)
 
 
 def weekly_load(
@@ -200,58 +222,36 @@ def weekly_load(
     snapshot: str,
     decoded: DataFrame | None = None,
     skip_loaded: bool = False,
-    edition: str = "",
+    load_id: str | None = None,
     fetch_options: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Load every entry of one weekly snapshot, whatever its stamp, then move
     the cursor to the snapshot's greatest valid stamp if that is newer.
 
+    Each call appends, also for a snapshot loaded before. To repeat a load that
+    was stopped, give it the same ``load_id``: it then replaces what it wrote.
     With ``skip_loaded``, an entry is appended only when no row with the same
     (path, dateUpdate) is in the store yet; the store then keeps ``path``.
-    ``edition`` tells apart the contents that a file overwritten in place had.
     Without a file table, the files are fetched by their URLs with
     ``fetch_options``. Returns the rows appended."""
-    checked = index.entries_with_checks(lines.where(F.col("index_path") == F.lit(snapshot)))
-    checked = materialize(checked)
-    # The snapshot's greatest valid stamp, whether or not its entries have a
-    # root to load from; a snapshot with no valid stamp changes nothing.
-    stamps = checked.where(is_stamp(F.col("date_update"))).agg(F.min("date_update").alias("lo"), F.max("date_update").alias("hi")).first()
-    if stamps is None or stamps["hi"] is None:
+    checked = materialize(index.entries_with_checks(lines.where(F.col("index_path") == F.lit(snapshot))))
+    latest = checked.where(F.col("reason").isNull()).agg(F.max("date_update")).first()[0]
+    if latest is None:
         return spark.createDataFrame([], P.profile_schema())
-    if decoded is not None:
-        files = decoded
-    elif nc_files is None:
-        loadable = checked.where(F.col("reason").isNull())
-        files = P.decode_for(fetch.fetch_versions(loadable, **(fetch_options or {})), REQUIRED)
-    else:
-        # Decode only this snapshot's file versions: their range of stamps
-        # reaches the file scan, and their (url, version) keys, bounded by the
-        # snapshot's size, follow as a size-checked broadcast semi-join.
-        nc_files = nc_files.where(F.col("version").between(stamps["lo"], stamps["hi"]))
-        keys = (
-            checked.where(F.col("reason").isNull())
-            .select(F.col("path").alias("url"), F.col("date_update").alias("version"))
-            .distinct()
-        )
-        files = P.decode_for(nc_files, REQUIRED, keys=keys)
-    if "month" in files.columns:
-        months = checked.where(F.col("reason").isNull()).select(F.substring("date_update", 1, 6).alias("month"))
-        files = files.join(months.distinct(), "month", "left_semi").drop("month")
-    attached = P.attach_decoded(checked, files, REQUIRED)
-    load = snapshot_load(snapshot, edition)
-    keep = ("path",) if skip_loaded else ()
-    attached = materialize(attached)
+    attached = materialize(P.attach_decoded(checked, files_for(checked, nc_files, decoded, fetch_options), REQUIRED))
+    load = snapshot_load(snapshot, load_id or uuid.uuid4().hex)
     new = _skip_loaded(spark, attached, store, load) if skip_loaded else None
-    _write_load(attached, store, load, keep, rows_of=new)
-    incremental.cursor_save(spark, store.cursor, stamps["hi"])
+    write_load(attached, store, load, ("path",) if skip_loaded else (), rows_of=new)
+    incremental.cursor_save(spark, store.cursor, latest)
     return read_profiles(spark, store, with_load=True).where(F.col("load") == load).drop("load")
 
 
 def load_changed(
     spark: SparkSession, pattern: str, nc_files: DataFrame | None, store: Store, fetch_options: Mapping[str, Any] | None = None
 ) -> list[str]:
-    """Load each index file matching ``pattern`` that is new or was overwritten
-    since its last load, as :func:`weekly_load` does. Returns their paths.
+    """Load each index file matching ``pattern`` whose modification time differs
+    from that of its last load, older times included, as :func:`weekly_load`
+    does. Returns their paths.
 
     Call it as often as the files should be looked at. Rows from what a file
     held before stay. A file whose load was stopped is loaded again, in place of
@@ -260,20 +260,27 @@ def load_changed(
     found = files.select(
         F.col("_metadata.file_path").alias("index_path"), F.unix_micros("_metadata.file_modification_time").alias("modified")
     )
-    seen = spark.createDataFrame([], found.schema)
+    schema = "index_path string, modified long, number int"
+    last = _read_or_empty(spark, store.editions, schema).groupBy("index_path").agg(F.max(F.struct("number", "modified")).alias("last"))
+    changed = found.join(last, "index_path", "left").where(~F.col("modified").eqNullSafe(F.col("last.modified")))
+    # One short row per watched file.
+    changed = changed.select("index_path", "modified", (F.coalesce("last.number", F.lit(0)) + 1).alias("number"))
+    lines = index.read_index_files(spark, pattern)
+    loaded = changed.orderBy("modified", "index_path").collect()
+    for row in loaded:
+        weekly_load(spark, lines, nc_files, store, row["index_path"], load_id=str(row["number"]), fetch_options=fetch_options)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(store.editions)
+    return [row["index_path"] for row in loaded]
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of the store; empty where nothing was written yet."""
     try:
-        seen = spark.read.schema(found.schema).parquet(store.editions)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if err.getCondition() not in _EMPTY_TABLE:
             raise
-    # One short row per watched file.
-    changed = found.join(seen, ["index_path", "modified"], "left_anti").orderBy("modified", "index_path").collect()
-    lines = index.read_index_files(spark, pattern)
-    for row in changed:
-        edition = str(row["modified"])
-        weekly_load(spark, lines, nc_files, store, row["index_path"], edition=edition, fetch_options=fetch_options)
-        spark.createDataFrame([row], found.schema).coalesce(1).write.mode("append").parquet(store.editions)
-    return [row["index_path"] for row in changed]
+        return spark.createDataFrame([], schema)
 
 
 def _skip_loaded(spark: SparkSession, attached: DataFrame, store: Store, load: str) -> DataFrame:
@@ -300,16 +307,57 @@ def weekly_snapshots(lines: DataFrame) -> list[str]:
     return [r["index_path"] for r in rows]
 
 
-def upsert(spark: SparkSession, store: Store, incoming: DataFrame, version: int) -> str:
-    """Merge profile rows (with ``path``) into the current table, keeping the
-    newest stamp per path, and write it as a new version. Returns its path."""
-    target = store.current(version)
-    if version > 0:
-        merged = merge_current(spark.read.parquet(store.current(version - 1)), incoming)
-    else:
-        merged = merge_current(incoming.limit(0), incoming)
-    merged.write.mode("overwrite").parquet(target)
-    return target
+def newest_snapshot(lines: DataFrame) -> str | None:
+    """The weekly snapshot with the greatest path of those with a loadable entry."""
+    weekly = index.loadable_entries(lines.where(index.is_weekly(F.col("index_path"))))
+    return weekly.agg(F.max("index_path")).first()[0]
+
+
+class Merged:
+    """A table kept current by merging rows into it, in a folder of its own.
+
+    Paths are dealt over ``BUCKETS`` buckets by their hash. A merge rewrites only
+    the buckets it has rows for, under a new number, and then lists these in
+    ``merges``; readers take each bucket as last listed. So a merge that was
+    stopped leaves no trace, and readers never see half of one.
+
+    ``combine`` gives the merged rows of old and new ones, grouped by path. It
+    must not depend on the order of merges, nor on rows that come twice."""
+
+    BUCKETS, BUCKET_FILES = 64, 4
+
+    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame] = current):
+        self.spark, self.folder, self.combine = spark, folder, combine
+
+    def _last_merges(self) -> list[tuple[int, int]]:
+        """Each bucket and its last merge: one short row per bucket."""
+        merges = _read_or_empty(self.spark, f"{self.folder}/merges", "bucket int, merge int")
+        return [tuple(r) for r in merges.groupBy("bucket").agg(F.max("merge")).collect()]
+
+    def _read(self, parts: list[tuple[int, int]]) -> DataFrame:
+        paths = [f"{self.folder}/rows/merge={m}/bucket={b}" for b, m in parts]
+        return self.spark.read.parquet(*paths)
+
+    def read(self) -> DataFrame | None:
+        """The table; None before the first merge."""
+        parts = self._last_merges()
+        return self._read(parts) if parts else None
+
+    def merge(self, incoming: DataFrame) -> None:
+        bucket = F.pmod(F.xxhash64("path"), F.lit(self.BUCKETS)).cast("int")
+        incoming = materialize(incoming)
+        touched = {r[0] for r in incoming.select(bucket).distinct().collect()}
+        if not touched:
+            return
+        before = self._last_merges()
+        number = max((m for _, m in before), default=0) + 1
+        if old := [(b, m) for b, m in before if b in touched]:
+            incoming = self._read(old).select(*incoming.columns).unionByName(incoming)
+        merged = self.combine(incoming).withColumn("bucket", bucket)
+        merged = merged.repartition("bucket", F.pmod(F.xxhash64("path", F.lit(1)), F.lit(self.BUCKET_FILES)))
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/rows/merge={number}")
+        done = self.spark.createDataFrame([(b, number) for b in sorted(touched)], "bucket int, merge int")
+        done.coalesce(1).write.mode("append").parquet(f"{self.folder}/merges")
 
 
 def export_json(profiles: DataFrame, path: str) -> DataFrame:

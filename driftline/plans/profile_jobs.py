@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from driftline.functions.text import empty_to_null, trim_chars, trim_chars_array
 from driftline.operators import profiles as P
+from driftline.operators.joins import keep_listed
 from driftline.sources import archive, index, netcdf
 from driftline.sources.netcdf import VariableRequest
 
@@ -150,9 +151,11 @@ def custom_extractor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of the file version each entry names; ``error = 'absent'`` when
-    no version is stored. Stored copies count once."""
+    no version is stored. Stored copies count once, and only the bytes of listed
+    versions are shuffled."""
     entries = index.entries(_lines(spark, tables_dir)).where(F.col("path").isNotNull())
-    stored = _files(spark, tables_dir).select("url", "version", "content").dropDuplicates(["url", "version"])
+    listed = entries.select(F.col("path").alias("url"), F.col("date_update").alias("version"))
+    stored = keep_listed(netcdf.file_versions(_files(spark, tables_dir)), listed, ["url", "version"]).dropDuplicates(["url", "version"])
     joined = entries.join(
         stored, (entries["path"] == stored["url"]) & (entries["date_update"] == stored["version"]), "left"
     )

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.operators.joins import join_small
+from driftline.operators.joins import keep_listed
 from driftline.session import ship_package
 from driftline.sources import cdf
 
@@ -300,11 +300,11 @@ def decode_versions(
     Stored copies are removed after decoding, on the smaller decoded rows: the
     de-duplication leaves rows hash-partitioned and sorted on (url, version),
     which a join to entries on those keys then reuses. ``keys`` (``url,
-    version``) restricts decoding to those versions, through a size-checked
-    broadcast semi-join."""
+    version``) restricts decoding to those versions and a few others (see
+    :func:`keep_listed`), where the scan put them."""
     files = nc_files
     if keys is not None:
-        files = join_small(files, keys, ["url", "version"], "left_semi", salt_source=F.col("url"))
+        files = keep_listed(files, keys, ["url", "version"])
     return distinct_versions(decode(file_versions(files), variables, **options))
 
 

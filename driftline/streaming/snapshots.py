@@ -4,8 +4,8 @@ Each snapshot is a new file. A file stream reads each one whole (one row per
 file, with its path from the file metadata), splits it into numbered lines,
 and ``foreachBatch`` loads the batch's snapshots one at a time, in path order,
 exactly as a weekly load does: every entry converts whatever its stamp, the
-rows go to the store partition named after the snapshot (so a replayed batch
-replaces, never duplicates), and the cursor only advances. The stream's
+rows go to a store partition named after the snapshot, the stream and its batch
+(so a replayed batch replaces, never duplicates), and the cursor only advances. The stream's
 checkpoint records which files are done, so a restart loads only new ones.
 """
 
@@ -62,7 +62,9 @@ def follow(
         try:
             names = [r["index_path"] for r in lines.select("index_path").distinct().orderBy("index_path").collect()]
             for name in names:
-                loads.weekly_load(spark, lines, nc_files, store, name, decoded=decoded, skip_loaded=skip_loaded)
+                loads.weekly_load(
+                    spark, lines, nc_files, store, name, decoded=decoded, skip_loaded=skip_loaded, load_id=f"{checkpoint} {batch_id}"
+                )
         finally:
             lines.unpersist()
 

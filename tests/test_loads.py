@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftline.functions.stamps import START_STAMP
-from driftline.operators import incremental
+from driftline.operators import floats, incremental
 from driftline.plans import index_jobs, loads, profile_jobs
 from driftline.sources import archive, index
 
@@ -122,17 +122,35 @@ def test_upsert_is_order_independent(spark, data_root, scratch):
     tables_dir = os.path.join(data_root, "odd")
     rows = profile_jobs.profiles_with(spark, tables_dir, keep=("path", "index_path"))
     paths = sorted(r.index_path for r in rows.select("index_path").distinct().collect())
-    forward = loads.Store(os.path.join(scratch, "forward"))
-    backward = loads.Store(os.path.join(scratch, "backward"))
-    for version, p in enumerate(paths):
-        loads.upsert(spark, forward, rows.where(F.col("index_path") == p).drop("index_path"), version)
-    for version, p in enumerate(reversed(paths)):
-        loads.upsert(spark, backward, rows.where(F.col("index_path") == p).drop("index_path"), version)
-    last = len(paths) - 1
-    a = spark.read.parquet(forward.current(last))
-    b = spark.read.parquet(backward.current(last))
-    assert _profile_rows(a) == _profile_rows(b)
-    assert a.count() == a.select("path").distinct().count()
+    rows = rows.cache()
+    for combine in (floats.current, floats.versions):
+        forward, backward = (loads.Merged(spark, os.path.join(scratch, combine.__name__, n), combine) for n in "ab")
+        assert forward.read() is None
+        for p in paths:
+            forward.merge(rows.where(F.col("index_path") == p).drop("index_path"))
+        for p in [*reversed(paths), paths[0]]:
+            backward.merge(rows.where(F.col("index_path") == p).drop("index_path"))
+        got = _profile_rows(forward.read())
+        assert got == _profile_rows(backward.read()) == _profile_rows(combine(rows.drop("index_path")))
+
+
+def test_a_stopped_merge_leaves_no_trace(spark, scratch):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "dateUpdate string, path string")
+
+    table = loads.Merged(spark, os.path.join(scratch, "table"), floats.versions)
+    table.merge(rows(*((f"2020{i % 3}", f"p{i}") for i in range(200))))
+    before = _profile_rows(table.read())
+    # Stopped after its rows were written, before they were listed.
+    stopped = loads.Merged(spark, table.folder, floats.versions)
+    stopped.spark = None
+    with pytest.raises(AttributeError):
+        stopped.merge(rows(("2021", "p1")))
+    assert _profile_rows(table.read()) == before
+    table.merge(rows(("2019", "p3"), ("2021", "p3"), ("2021", "p3")))
+    history = {(r.dateUpdate, r.valid_to) for r in table.read().where("path = 'p3'").collect()}
+    assert history == {("2019", "20200"), ("20200", "2021"), ("2021", None)}
+    assert table.read().count() == 202
 
 
 def test_skip_loaded_replay_is_idempotent(spark, data_root, scratch):
@@ -141,12 +159,25 @@ def test_skip_loaded_replay_is_idempotent(spark, data_root, scratch):
     nc = archive.nc_files(spark, tables_dir)
     store = loads.Store(os.path.join(scratch, "skip"))
     snapshot = loads.weekly_snapshots(lines)[0]
-    first = loads.weekly_load(spark, lines, nc, store, snapshot, skip_loaded=True).count()
-    again = loads.weekly_load(spark, lines, nc, store, snapshot, skip_loaded=True).count()
+    first = loads.weekly_load(spark, lines, nc, store, snapshot, skip_loaded=True, load_id="one").count()
+    again = loads.weekly_load(spark, lines, nc, store, snapshot, skip_loaded=True, load_id="one").count()
     assert first == again > 0
+    assert loads.weekly_load(spark, lines, nc, store, snapshot, skip_loaded=True).count() == 0
     assert loads.read_profiles(spark, store).count() == first
 
 
+def test_a_repeated_load_appends_and_a_replayed_one_does_not(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "odd")
+    lines, nc = archive.index_lines(spark, tables_dir), archive.nc_files(spark, tables_dir)
+    store = loads.Store(os.path.join(scratch, "repeat"))
+    snapshot = loads.newest_snapshot(lines)
+    n = loads.weekly_load(spark, lines, nc, store, snapshot).count()
+    assert loads.weekly_load(spark, lines, nc, store, snapshot, load_id="again").count() == n > 0
+    assert loads.read_profiles(spark, store).count() == 2 * n
+    loads.weekly_load(spark, lines, nc, store, snapshot, load_id="again")
+    assert loads.read_profiles(spark, store).count() == 2 * n
+
+
 def test_a_stop_before_the_cursor_is_saved_doubles_no_row(spark, data_root, scratch):
     tables_dir = os.path.join(data_root, "odd")
     nc = archive.nc_files(spark, tables_dir)
@@ -207,13 +238,11 @@ def test_an_index_overwritten_in_place_is_loaded_once_per_change(spark, data_roo
     watched = os.path.join(scratch, "this_week.txt")
     store = loads.Store(os.path.join(scratch, "store"))
     counts = []
-    for day in (1, 2):
+    for day in (2, 3, 2):
         with open(watched, "w", newline="") as f:
             f.write("\n".join(r.line for r in snapshot.collect()))
         os.utime(watched, (day * 86_400, day * 86_400))
         assert len(loads.load_changed(spark, watched, nc, store)) == 1
         assert loads.load_changed(spark, watched, nc, store) == []
         counts.append(loads.read_profiles(spark, store).count())
-    assert counts[0] > 0 and counts[1] == 2 * counts[0]
-
-
+    assert counts[0] > 0 and counts == [counts[0], 2 * counts[0], 3 * counts[0]]

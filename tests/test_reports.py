@@ -130,18 +130,17 @@ def _python_plan(stamps, cursor, size):
     stamps=st.lists(st.integers(min_value=0, max_value=30), min_size=0, max_size=60),
     size=st.integers(min_value=1, max_value=12),
     cursor=st.integers(min_value=-1, max_value=30),
-    per_fetch=st.integers(min_value=1, max_value=3),
 )
-def test_batch_plan_property(spark, stamps, size, cursor, per_fetch):
+def test_batch_plan_property(spark, stamps, size, cursor):
     """For any stamps, batch size and cursor the plan follows the rule, and
     resuming from any batch's upper stamp plans the rest identically."""
     text = [f"2020{s:010d}" for s in stamps]
     cur = f"2020{cursor:010d}" if cursor >= 0 else "00000000000000"
     entries = spark.createDataFrame([(t,) for t in text], "date_update string")
-    plan = incremental.plan_batches(entries, cur, size, batches_per_fetch=per_fetch)
+    plan = incremental.plan_batches(entries, cur, size)
     assert [(b.lower, b.upper, b.entries) for b in plan] == _python_plan(text, cur, size)
     if len(plan) > 1:
-        resumed = incremental.plan_batches(entries, plan[0].upper, size, batches_per_fetch=per_fetch)
+        resumed = incremental.plan_batches(entries, plan[0].upper, size)
         assert [(b.lower, b.upper, b.entries) for b in resumed] == [(b.lower, b.upper, b.entries) for b in plan[1:]]
 
 
