@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Paragraphs to remove because another document has them too."""
+    """Passages to remove because another document has them too."""
     return passages.repeated_passages(table(spark, tables_dir, "documents"))
 
 

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.operators.joins import materialize
+from driftline.operators.joins import free_name, materialize
 from driftline.operators.ordering import positions
 
 WORD_GAPS = r"[\x20\x09-\x0D]+"
@@ -103,7 +103,7 @@ def copies(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGHTS, m
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed documents: every row of ``docs`` as often as the mix takes it,
     with its columns unchanged. ``doc_id`` must be a key."""
-    taken = copies(docs, seed).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    joined = docs.join(taken, docs["doc_id"] == taken["_id"])
-    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.drop("_id", "_copies", "_copy")
+    key, times, copy = (free_name(docs, name) for name in ("of", "times", "copy"))
+    taken = copies(docs, seed).where("copies > 0").select(F.col("doc_id").alias(key), F.col("copies").cast("int").alias(times))
+    joined = docs.join(taken, docs["doc_id"] == taken[key])
+    return joined.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(docs.columns)

@@ -1,60 +1,189 @@
-"""Passages that repeat across documents, found by paragraph.
+"""Passages that repeat across documents, wherever they stand in them.
 
-A paragraph is a line with at least ``MIN_WORDS`` words. Equal paragraphs count
-once; the others are banded by MinHash of their word shingles, colliding ones
-are compared exactly, and links make connected components. Of each component
-the first paragraph stays, in order of document and place, and all others are
-to be removed.
+Texts are cut into paragraphs by their words alone: a paragraph starts where the
+hash of three words is the smallest around. So a passage is cut alike in every
+text that has it, whatever stands before it and however its lines are broken, and
+one of 50 words holds several whole paragraphs. Paragraphs of nearly equal words
+share a MinHash key; those that do are compared exactly, and links make
+components. The document with a component's first paragraph keeps it. In all
+others, neighbouring paragraphs that repeat one document make a passage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from driftline.llm.mixing import n_words
-from driftline.llm.shingle_join import shingle_components
-from driftline.operators.joins import materialize
+from driftline.llm.shingle_join import SHINGLE_WORDS, shingle_components
+from driftline.llm.words import CHUNK_BYTES, mix, shingle_hashes, text_buffer, word_hashes
+from driftline.operators.joins import free_name, keep_listed, materialize
+from driftline.session import ship_package
 
+# Words of the shortest passage that counts.
 MIN_WORDS = 20
-# MinHash bands for paragraphs: 99.8% of the pairs at the threshold share one.
-BANDS, BAND_ROWS = 12, 4
+# Words on either side among which a paragraph's start has the smallest hash, and its most words.
+REACH, MOST_WORDS = 5, 64
+# Keys of one hash function each: 99% of the paragraphs at the threshold share one.
+KEYS = 3
+# Places of candidates in the bitmap that tasks get, 4 MB for any number of them.
+PLACES = 1 << 25
+
+_RANDOM = np.random.default_rng(104_729)
+_MULTIPLIERS = _RANDOM.integers(0, 2**31, KEYS, np.uint32) * np.uint32(2) + np.uint32(1)
+_SALTS = _RANDOM.integers(0, 2**63, KEYS, np.uint64)
+_NO_SHINGLE = np.uint32(2**32 - 1)
+
+
+def paragraph_starts(words: np.ndarray) -> np.ndarray:
+    """Where the paragraphs of a text start, given its words' hashes."""
+    around = np.full(len(words) + 2 * REACH, 2**64 - 1, np.uint64)
+    own = shingle_hashes(words, 3)
+    around[REACH : REACH + len(own)] = own
+    here = around[REACH : REACH + len(words)]
+    smallest = here < 2**64 - 1
+    for k in range(1, REACH + 1):
+        smallest &= (here < around[REACH - k : REACH - k + len(words)]) & (here <= around[REACH + k : REACH + k + len(words)])
+    starts = np.union1d([0], np.flatnonzero(smallest))
+    gaps = np.diff(starts, append=len(words))
+    if gaps.max() > MOST_WORDS:
+        starts = np.concatenate([np.arange(a, a + n, MOST_WORDS) for a, n in zip(starts, gaps)])
+    return starts
+
+
+def _paragraphs(words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, number of words, identifier and keys of a text's paragraphs."""
+    starts = paragraph_starts(words)
+    sizes = np.diff(starts, append=len(words))
+    places = np.arange(len(words)) - np.repeat(starts, sizes)
+    ids = mix(np.add.reduceat(mix(words + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), starts))
+    short = np.full(len(words), 0, np.uint32)
+    shingles = shingle_hashes(words, SHINGLE_WORDS)
+    short[: len(shingles)] = shingles >> np.uint64(32)
+    whole = places + SHINGLE_WORDS <= np.repeat(sizes, sizes)
+    keys = np.empty((len(starts), KEYS), np.uint64)
+    for k in range(KEYS):
+        least = np.minimum.reduceat(np.where(whole, short * _MULTIPLIERS[k], _NO_SHINGLE), starts)
+        # Paragraphs shorter than a shingle only equal themselves.
+        keys[:, k] = np.where(sizes >= SHINGLE_WORDS, mix(least.astype(np.uint64) + _SALTS[k]), ids)
+    return starts, sizes, ids.view(np.int64), keys.view(np.int64)
+
+
+def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """The number and word hashes of every row with words."""
+    data, offsets = text_buffer(column)
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
+        part = offsets[first : last + 1]
+        words, bounds = word_hashes(data[part[0] : part[-1]], part - part[0], True)
+        for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()), first):
+            if b > a:
+                yield row, words[a:b]
+        first = last
+
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [(row, *_paragraphs(words)) for row, words in _texts(batch.column(1))]
+        if not found:
+            continue
+        rows = np.repeat([r for r, *_ in found], [len(s) for _, s, *_ in found])
+        starts, sizes, ids, keys = (np.concatenate([f[i] for f in found]) for i in range(1, 5))
+        listed = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, KEYS, dtype=np.int32)), pa.array(keys.ravel()))
+        columns = [batch.column(0).take(pa.array(rows)), pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(ids), listed]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first_word", "n_words", "id", "keys"])
 
-def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``paragraph`` (its number among the text's lines, from 0),
-    ``text`` and ``n_words`` of the lines with at least ``min_words`` words."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    return lines.withColumn("n_words", n_words(F.col("text"))).where(F.col("n_words") >= min_words)
+
+def _candidate_texts(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """``id`` and ``text`` of the paragraphs that share a key with another one."""
+    keyed = paragraphs.select("id", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    shared = materialize(shared.select("key"))
+    near = keep_listed(keyed, shared, ["key"]).join(shared, "key", "left_semi")
+    place = F.col("id").bitwiseAND(F.lit(PLACES - 1)) + 1
+    bits = near.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    wanted = np.zeros(PLACES // 8, np.uint8)
+    for bucket, bitmap in bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit")).collect():
+        wanted[(bucket - 1) * len(bitmap) : bucket * len(bitmap)] = np.frombuffer(bitmap, np.uint8)
+    shared_bits = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = shared_bits.value
+        for batch in batches:
+            out: dict[int, bytes] = {}
+            for row, words in _texts(batch.column(1)):
+                starts, sizes, ids, _ = _paragraphs(words)
+                at = ids & (PLACES - 1)
+                chosen = np.flatnonzero(bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).tolist()
+                if chosen:
+                    text = batch.column(1)[row].as_py().encode().split()
+                    out |= {int(ids[k]): b" ".join(text[starts[k] : starts[k] + sizes[k]]) for k in chosen}
+            columns = [pa.array(out.keys(), pa.int64()), pa.array(out.values(), pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(pick, "id long, text string").dropDuplicates(["id"])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The paragraphs of ``docs`` (``doc_id``, ``text``) to remove as repeats.
-
-    Returns ``doc_id``, ``paragraph``, ``n_words``, ``kept_doc_id`` and
-    ``kept_paragraph`` (which stays for it) and ``n_alike`` (all alike, itself
-    included). Null, empty and short texts have no paragraphs. Rows repeated
-    with one ``doc_id`` count as one document."""
-    named = paragraphs(docs, min_words).withColumn("id", F.xxhash64("text"))
-    places = materialize(named.select("id", "doc_id", "paragraph", "n_words").distinct())
-    found = shingle_components(named.select("id", "text"), BANDS, BAND_ROWS)
-    found = found.groupBy("id").agg(F.min("component").alias("component"))
-    placed = materialize(places.join(found, "id").drop("id"))
-    firsts = placed.groupBy("component").agg(
-        F.min(F.struct("doc_id", "paragraph")).alias("first"), F.count(F.lit(1)).alias("n_alike")
+    """The passages of ``docs`` (``doc_id``, ``text``) that repeat another document's.
+
+    Returns ``doc_id``, ``first_word`` (from 0), ``n_words``, ``kept_doc_id`` and
+    ``kept_first_word`` (where the passage stays). Passages begin and end with
+    paragraphs, so a few equal words around them aren't part of them. Upper and
+    lower case are alike. Null, empty and shorter texts have no passages, texts may
+    have any length, and rows repeated with one ``doc_id`` count as one document."""
+    ship_package(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    paragraphs = materialize(docs.mapInArrow(_cut, "doc_id long, first_word int, n_words int, id long, keys array<long>"))
+    similar = shingle_components(_candidate_texts(docs, paragraphs)).where("id != component").select("id", "component")
+    placed = paragraphs.select("doc_id", "first_word", "n_words", "id").join(materialize(similar), "id", "left")
+    placed = materialize(placed.select("doc_id", "first_word", "n_words", F.coalesce("component", "id").alias("component")))
+    firsts = placed.groupBy("component").agg(F.min(F.struct("doc_id", "first_word")).alias("kept"), F.max("doc_id").alias("last"))
+    firsts = materialize(firsts.where("kept.doc_id != last").drop("last"))
+    repeated = keep_listed(placed, firsts, ["component"]).join(firsts, "component").where("doc_id != kept.doc_id").distinct()
+    # Neighbours that repeat the same document have one number of breaks before them.
+    order = Window.partitionBy("doc_id").orderBy("first_word")
+    follows = (F.lag(F.col("first_word") + F.col("n_words")).over(order) == F.col("first_word")) & (
+        F.lag("kept.doc_id").over(order) == F.col("kept.doc_id")
+    )
+    broken = repeated.withColumn("broken", F.when(follows, 0).otherwise(1))
+    runs = broken.withColumn("run", F.sum("broken").over(order)).groupBy("doc_id", "run").agg(
+        F.min("first_word").alias("first_word"), F.sum("n_words").cast("int").alias("n_words"), F.min("kept").alias("kept")
     )
-    repeated = placed.join(firsts.where("n_alike > 1"), "component")
-    return repeated.where(F.struct("doc_id", "paragraph") != F.col("first")).select(
-        "doc_id", "paragraph", "n_words",
-        F.col("first.doc_id").alias("kept_doc_id"), F.col("first.paragraph").alias("kept_paragraph"), "n_alike",
+    return runs.where(F.col("n_words") >= min_words).select(
+        "doc_id", "first_word", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.first_word").alias("kept_first_word")
     )
 
 
+@F.pandas_udf(T.StringType())
+def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the words in ``gone`` (first and number), nor the white
+    space after them."""
+
+    def cut(text: str | None, spans: np.ndarray | None) -> str | None:
+        if text is None or spans is None:
+            return text
+        starts = [m.start() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)] + [len(text)]
+        at, out = 0, []
+        for span in sorted((s["first_word"], s["n_words"]) for s in spans):
+            out.append(text[at : starts[span[0]]])
+            at = starts[sum(span)]
+        return "".join(out) + text[at:]
+
+    return pd.Series([cut(t, g) for t, g in zip(text, gone)])
+
+
 def remove_passages(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-    """``docs`` without the paragraphs listed in ``repeats``; every row stays,
+    """``docs`` without the passages listed in ``repeats``; every row stays,
     though its text may become empty."""
-    gone = repeats.groupBy("doc_id").agg(F.collect_set("paragraph").alias("_gone"))
-    joined = docs.join(gone, "doc_id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn("text", text).select(docs.columns)
+    name, key = free_name(docs, "gone"), free_name(docs, "of")
+    gone = repeats.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("first_word", "n_words")).alias(name))
+    joined = docs.join(gone, docs["doc_id"] == gone[key], "left")
+    return joined.withColumn("text", _without("text", name)).select(docs.columns)

@@ -1,17 +1,17 @@
 """Byte-level BPE tokens of whole texts, encoding each distinct word once.
 
-The vocabulary comes from a tokenizer's JSON file. Where a text's words are
-divided by single spaces and line breaks, a word with the space before it is
-split on its own by the tokenizer's pattern, so its tokens don't depend on its
-neighbours: they are computed once and looked up afterwards. A text with other
-white space is encoded whole. Special strings in a text are their special
-tokens, as is the default of the tokenizer file's own library.
+The vocabulary comes from a tokenizer's JSON file. Its pattern never joins words
+across white space, so a word with the space before it, and the white space
+between two words, are units whose tokens don't depend on their neighbours: they
+are computed once and looked up afterwards. Special strings in a text are their
+special tokens, as is the default of the tokenizer file's own library.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +21,7 @@ import tiktoken
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Distinct words that a process remembers; further ones are encoded each time.
-REMEMBERED = 700_000
+REMEMBERED, LONGEST = 700_000, 100
 
 
 def _bytes_of_letters() -> dict[str, int]:
@@ -33,8 +33,9 @@ def _bytes_of_letters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Callable[[str], list[int]]:
-    """A function from a text to its token ids under the JSON file at ``path``.
+def encoder(path: str) -> tuple[Callable[[str], list[int]], tuple[str, ...]]:
+    """A function from a unit to its token ids under the JSON file at ``path``,
+    and the file's special strings.
 
     Raises ValueError for a file of another kind, whose ids it couldn't give."""
     with open(path, encoding="utf-8") as f:
@@ -48,7 +49,35 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     letters = _bytes_of_letters()
     ranks = {bytes(letters[c] for c in t): i for t, i in model["vocab"].items() if t not in special}
     made = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: made.encode(text, allowed_special="all")
+    # The pattern looks ahead from every place of a run of white space, which takes too much memory for a long one.
+    gaps = tiktoken.Encoding("gaps", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+    encode = lambda unit: gaps.encode_ordinary(unit) if _GAP.fullmatch(unit) else made.encode(unit, allowed_special="all")
+    return encode, tuple(special)
+
+
+# White space as the pattern has it.
+_GAP = re.compile("([\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+)")
+
+
+def units(text: str, special: tuple[str, ...]) -> Iterator[str]:
+    """The units of a text, in order: words, with the space before them if any,
+    and the other white space. ``special`` strings never take a space."""
+    parts = _GAP.split(text)
+    if parts[0]:
+        yield parts[0]
+    for gap, word in zip(parts[1::2], parts[2::2]):
+        if not word or word.startswith(special):
+            yield gap
+            if word:
+                yield word
+            continue
+        if len(gap) > 1:
+            yield gap[:-1]
+        if gap[-1] == " ":
+            yield " " + word
+        else:
+            yield gap[-1]
+            yield word
 
 
 def _single_gaps(text: str) -> bool:
@@ -61,18 +90,18 @@ class Counter(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.encode = encoder(path)
+        self.encode, self.special = encoder(path)
         self.line_break = len(self.encode("\n"))
 
     def __missing__(self, word: str) -> int:
         n = len(self.encode(word))
-        if len(self) < REMEMBERED:
+        if len(self) < REMEMBERED and len(word) <= LONGEST:
             self[word] = n
         return n
 
     def count(self, text: str) -> int:
         if not _single_gaps(text):
-            return len(self.encode(text))
+            return sum(map(self.__getitem__, units(text, self.special)))
         lines = text.split("\n")
         total = self.line_break * (len(lines) - 1)
         for line in lines:
@@ -86,7 +115,7 @@ class Ids(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.encode = encoder(path)
+        self.encode, self.special = encoder(path)
         self.line_break = self._packed("\n")
 
     def _packed(self, text: str) -> bytes:
@@ -94,13 +123,13 @@ class Ids(dict):
 
     def __missing__(self, word: str) -> bytes:
         packed = self._packed(word)
-        if len(self) < REMEMBERED:
+        if len(self) < REMEMBERED and len(word) <= LONGEST:
             self[word] = packed
         return packed
 
     def of(self, text: str) -> bytes:
         if not _single_gaps(text):
-            return self._packed(text)
+            return b"".join(map(self.__getitem__, units(text, self.special)))
         out = []
         for line in text.split("\n"):
             first, *rest = line.split(" ")
