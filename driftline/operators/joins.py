@@ -58,6 +58,14 @@ def join_small(
     return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_listed(big: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``big`` whose key columns ``on`` are in ``keys``, and hardly any
     others, without a shuffle of ``big``.
