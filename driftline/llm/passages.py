@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from driftline.llm.shingle_join import SHINGLE_WORDS, shingle_components
 from driftline.llm.words import CHUNK_BYTES, mix, shingle_hashes, text_buffer, word_hashes
-from driftline.operators.joins import free_name, keep_listed, materialize
+from driftline.operators.joins import free_name, materialize
 from driftline.session import ship_package
 
 # Words of the shortest passage that counts.
@@ -32,8 +32,10 @@ MIN_WORDS = 20
 REACH, MOST_WORDS = 5, 64
 # Keys of one hash function each: 99% of the paragraphs at the threshold share one.
 KEYS = 3
-# Places of candidates in the bitmap that tasks get, 4 MB for any number of them.
-PLACES = 1 << 25
+# Places of shared keys in the bitmap that tasks get: 32 MB for any number of them.
+PLACES = 1 << 28
+# MinHash bands of the exact comparison: 99.8% of the pairs at the threshold share one.
+BANDS, BAND_ROWS = 12, 4
 
 _RANDOM = np.random.default_rng(104_729)
 _MULTIPLIERS = _RANDOM.integers(0, 2**31, KEYS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -89,46 +91,52 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         first = last
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every paragraph's keys, each with a hash of the paragraph and its document."""
     for batch in batches:
-        found = [(row, *_paragraphs(words)) for row, words in _texts(batch.column(1))]
-        if not found:
-            continue
-        rows = np.repeat([r for r, *_ in found], [len(s) for _, s, *_ in found])
-        starts, sizes, ids, keys = (np.concatenate([f[i] for f in found]) for i in range(1, 5))
-        listed = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, KEYS, dtype=np.int32)), pa.array(keys.ravel()))
-        columns = [batch.column(0).take(pa.array(rows)), pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(ids), listed]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first_word", "n_words", "id", "keys"])
-
-
-def _candidate_texts(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
-    """``id`` and ``text`` of the paragraphs that share a key with another one."""
-    keyed = paragraphs.select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    shared = materialize(shared.select("key"))
-    near = keep_listed(keyed, shared, ["key"]).join(shared, "key", "left_semi")
-    place = F.col("id").bitwiseAND(F.lit(PLACES - 1)) + 1
-    bits = near.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
-    wanted = np.zeros(PLACES // 8, np.uint8)
-    for bucket, bitmap in bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit")).collect():
-        wanted[(bucket - 1) * len(bitmap) : bucket * len(bitmap)] = np.frombuffer(bitmap, np.uint8)
-    shared_bits = docs.sparkSession.sparkContext.broadcast(wanted)
+        docs = np.asarray(batch.column(0)).astype(np.uint64)
+        keys, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for row, words in _texts(batch.column(1)):
+            _, _, ids, found = _paragraphs(words)
+            keys.append(found.ravel())
+            owners.append(np.repeat((mix(ids.view(np.uint64) + mix(docs[row : row + 1])) >> np.uint64(33)).astype(np.int32), KEYS))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(owners))], ["key", "owner"])
+
+
+def _shared_keys(docs: DataFrame) -> np.ndarray:
+    """A bitmap of the keys that different paragraphs have, or one in different
+    documents. Two keys may have one place, which only makes more candidates."""
+    keyed = docs.mapInArrow(_keys, "key long, owner int").groupBy("key").agg(F.min("owner").alias("a"), F.max("owner").alias("b"))
+    place = F.col("key").bitwiseAND(F.lit(PLACES - 1)) + 1
+    bits = keyed.where("a != b").select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    bitmap = np.zeros(PLACES // 8, np.uint8)
+    for bucket, part in bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit")).toLocalIterator():
+        bitmap[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return bitmap
+
+
+def _candidates(docs: DataFrame) -> DataFrame:
+    """The paragraphs that share a key: ``doc_id``, ``first_word``, ``n_words``,
+    ``id`` (equal for equal words) and ``text``."""
+    shared = docs.sparkSession.sparkContext.broadcast(_shared_keys(docs))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared_bits.value
+        bitmap = shared.value
         for batch in batches:
-            out: dict[int, bytes] = {}
+            rows = []
             for row, words in _texts(batch.column(1)):
-                starts, sizes, ids, _ = _paragraphs(words)
-                at = ids & (PLACES - 1)
-                chosen = np.flatnonzero(bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).tolist()
+                starts, sizes, ids, keys = _paragraphs(words)
+                at = keys & (PLACES - 1)
+                chosen = np.flatnonzero((bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).any(axis=1)).tolist()
                 if chosen:
-                    text = batch.column(1)[row].as_py().encode().split()
-                    out |= {int(ids[k]): b" ".join(text[starts[k] : starts[k] + sizes[k]]) for k in chosen}
-            columns = [pa.array(out.keys(), pa.int64()), pa.array(out.values(), pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "text"])
+                    doc, text = batch.column(0)[row].as_py(), batch.column(1)[row].as_py().encode().split()
+                    rows += [(doc, a, n, i, b" ".join(text[a : a + n]).decode()) for a, n, i in zip(*(x[chosen].tolist() for x in (starts, sizes, ids)))]
+            columns = list(zip(*rows)) or [[]] * 5
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string()]
+            names = ["doc_id", "first_word", "n_words", "id", "text"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return docs.select("doc_id", "text").mapInArrow(pick, "id long, text string").dropDuplicates(["id"])
+    return docs.mapInArrow(pick, "doc_id long, first_word int, n_words int, id long, text string")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -141,13 +149,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     have any length, and rows repeated with one ``doc_id`` count as one document."""
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    paragraphs = materialize(docs.mapInArrow(_cut, "doc_id long, first_word int, n_words int, id long, keys array<long>"))
-    similar = shingle_components(_candidate_texts(docs, paragraphs)).where("id != component").select("id", "component")
-    placed = paragraphs.select("doc_id", "first_word", "n_words", "id").join(materialize(similar), "id", "left")
-    placed = materialize(placed.select("doc_id", "first_word", "n_words", F.coalesce("component", "id").alias("component")))
+    found = materialize(_candidates(docs))
+    similar = shingle_components(found.select("id", "text").dropDuplicates(["id"]), BANDS, BAND_ROWS)
+    similar = materialize(similar.where("id != component").select("id", "component"))
+    placed = found.drop("text").join(similar, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("id")
     firsts = placed.groupBy("component").agg(F.min(F.struct("doc_id", "first_word")).alias("kept"), F.max("doc_id").alias("last"))
-    firsts = materialize(firsts.where("kept.doc_id != last").drop("last"))
-    repeated = keep_listed(placed, firsts, ["component"]).join(firsts, "component").where("doc_id != kept.doc_id").distinct()
+    repeated = placed.join(firsts.where("kept.doc_id != last").drop("last"), "component").where("doc_id != kept.doc_id").distinct()
     # Neighbours that repeat the same document have one number of breaks before them.
     order = Window.partitionBy("doc_id").orderBy("first_word")
     follows = (F.lag(F.col("first_word") + F.col("n_words")).over(order) == F.col("first_word")) & (
