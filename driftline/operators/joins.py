@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.session import checkpoint_dir
+from driftline.session import checkpoint_dir, scratch_path
 
 # Rows a small side may have to be broadcast. Per-index-file and per-cell
 # tables stay far below this; the bound keeps a broadcast from growing with data.
@@ -32,6 +32,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table next to the checkpoints and read it
+    back. Takes less disk than a checkpoint, but keeps neither order nor partitions."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
