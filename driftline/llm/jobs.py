@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftline.llm import (
@@ -115,8 +115,8 @@ def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vector's cluster, with the clusters' inertia and a digest of their centroids."""
     found, last = centroids.cluster_vectors(table(spark, tables_dir, "embeddings"))
     sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    # One row per cluster.
-    sums = sums.crossJoin(F.broadcast(sums.agg(F.sum("cluster_inertia").alias("inertia"))))
+    # One row per cluster, so one task can hold them all.
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
     named = spark.createDataFrame([(k, ",".join(map(str, c))) for k, c in enumerate(last.tolist())], "cluster int, components string")
     named = named.select("cluster", F.sha2("components", 256).alias("centroid_sha256"))
     return found.join(F.broadcast(sums.join(named, "cluster")), "cluster").select(

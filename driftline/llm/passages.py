@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from driftline.llm.shingle_join import SHINGLE_WORDS, shingle_components
 from driftline.llm.words import CHUNK_BYTES, mix, shingle_hashes, text_buffer, word_hashes
-from driftline.operators.joins import free_name, materialize
+from driftline.operators.joins import free_name, materialize, stored
 from driftline.session import ship_package
 
 # Words of the shortest passage that counts.
@@ -149,7 +149,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     have any length, and rows repeated with one ``doc_id`` count as one document."""
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    found = materialize(_candidates(docs))
+    found = stored(_candidates(docs), "paragraphs")
     similar = shingle_components(found.select("id", "text").dropDuplicates(["id"]), BANDS, BAND_ROWS)
     similar = materialize(similar.where("id != component").select("id", "component"))
     placed = found.drop("text").join(similar, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("id")
