@@ -61,7 +61,8 @@ def layer_trends(current_rows: DataFrame, depth: float = 700.0) -> DataFrame:
     ``mean_temp`` and ``trend``, the anomalies' least-squares slope over time."""
     curves = with_curve(located(current_rows))
     layers = curves.select("cell_lat", "cell_lon", _month().alias("month"), "juld", layer_mean(F.col("curve"), depth).alias("layer"))
-    layers = materialize(layers.where("layer is not null"))
+    # Filtered once written: pushed below, the filter would work out the curve anew for every level.
+    layers = materialize(layers).where("layer is not null")
     # At most twelve rows for each cell of the globe.
     months = layers.groupBy("cell_lat", "cell_lon", "month").agg(F.avg("layer").alias("usual"))
     joined = join_small(layers, months, ["cell_lat", "cell_lon", "month"], "inner", salt_source=F.col("juld"))
