@@ -1,22 +1,28 @@
-"""Near-duplicate lines by MinHash, with SQL functions only.
+"""Near-duplicate lines by MinHash.
 
 A line's shingles are the ``SHINGLE_CHARS`` characters from each of its
 characters on. Each band key is made of the minima of ``BAND_ROWS`` hash
 functions: over 99% of the pairs at the threshold share a key, and lines with
 little in common hardly ever do. All lines of a key are compared exactly unless
 links connect them already. Of each component of links one line stays.
+
+Spark splits, shuffles and joins the lines; numpy works out the shingles of a
+batch of lines at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from random import Random
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.llm.components import components
-from driftline.operators.joins import materialize
+from driftline.llm.words import CHUNK_BYTES, char_shingles, mix, text_buffer
+from driftline.operators.joins import materialize, stored
+from driftline.session import ship_package
 
 SHINGLE_CHARS = 8
 BANDS, BAND_ROWS = 12, 4
@@ -25,30 +31,10 @@ PERCENT = 80
 HEADS, MORE_HEADS = 1, 8
 # Candidate lines (8 bytes each) up to which tasks get them all; beyond, the lines are shuffled.
 BROADCAST_IDS = 1_000_000
+# Pairs of lines compared at once: their number takes 16 bits beside a shingle's 48.
+MOST_PAIRS = 1 << 16
 
-_RANDOM = Random(7_919)
-_NUMBERS = [_RANDOM.getrandbits(64) - 2**63 for _ in range(BANDS * BAND_ROWS)]
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often it's used."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def _starts(line: Column) -> Column:
-    """Where a line's shingles start; a shorter line is one shingle."""
-    return F.sequence(F.lit(0), F.greatest(F.char_length(line) - SHINGLE_CHARS, F.lit(0)))
-
-
-def _shingle_at(wide: Column, at: Column) -> Column:
-    """A shingle's hash. ``wide`` has four bytes for each character, so that a
-    shingle is found without reading what is before it."""
-    return F.xxhash64(F.substring(wide, 4 * at + 1, F.lit(4 * SHINGLE_CHARS)))
-
-
-def shingles(line: Column) -> Column:
-    """Distinct hashes of a line's shingles."""
-    return F.array_distinct(_let(F.encode(line, "UTF-32"), lambda wide: F.transform(_starts(line), lambda at: _shingle_at(wide, at))))
+_MULTIPLIERS = np.random.default_rng(7_919).integers(0, 2**31, (BANDS, BAND_ROWS), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -56,25 +42,63 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
 
 
+def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last + 1 of consecutive rows that are worked on at once, given
+    the n + 1 offsets of their bytes."""
+    first = 0
+    while first < len(ends) - 1:
+        last = int(np.searchsorted(ends, ends[first] + CHUNK_BYTES, "right")) - 1
+        last = min(max(first + 1, last), first + MOST_PAIRS)
+        yield first, last
+        first = last
+
+
+def _shingles(data: np.ndarray, offsets: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+    part = offsets[first : last + 1]
+    return char_shingles(data[part[0] : part[-1]], part - part[0], SHINGLE_CHARS)
+
+
+def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id`` and ``keys`` of the different lines of each batch; none is empty."""
+    for batch in batches:
+        ids, chosen = np.unique(batch.column(0).to_numpy(), return_index=True)
+        data, offsets = text_buffer(batch.column(1).take(pa.array(chosen)))
+        keys = np.empty((len(ids), BANDS), np.uint64)
+        for first, last in _slices(offsets):
+            hashes, bounds = _shingles(data, offsets, first, last)
+            short = (hashes >> np.uint64(32)).astype(np.uint32)
+            for band, multipliers in enumerate(_MULTIPLIERS):
+                key = np.full(last - first, band, np.uint64)
+                for m in multipliers:
+                    key = mix(key + np.minimum.reduceat(short * m, bounds[:-1]))
+                keys[first:last, band] = key
+        listed = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, np.int32), keys.ravel().view(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(ids), listed], ["id", "keys"])
+
+
 def _candidates(lines: DataFrame) -> DataFrame:
     """``key`` and ``id`` of the lines that share a band key with another."""
-    # One row for each shingle, because generated code handles rows faster than array elements.
-    wide = lines.groupBy("id").agg(F.first("line").alias("line")).select("id", _starts(F.col("line")).alias("starts"), F.encode("line", "UTF-32").alias("wide"))
-    hashed = wide.select("id", "wide", F.explode("starts").alias("at")).select("id", _shingle_at(F.col("wide"), F.col("at")).alias("hash"))
-    # Each function orders the hashes in another way, by their distance from its own number.
-    least = [F.min(F.col("hash").bitwiseXOR(F.lit(n))).alias(f"least{i}") for i, n in enumerate(_NUMBERS)]
-    signed = hashed.groupBy("id").agg(*least)
-    bands = (range(i, i + BAND_ROWS) for i in range(0, len(_NUMBERS), BAND_ROWS))
-    keyed = signed.select("id", F.explode(F.array(*(F.xxhash64(*(f"least{i}" for i in band)) for band in bands))).alias("key"))
+    keyed = lines.select("id", "line").mapInArrow(_band_keys, "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
     same = Window.partitionBy("key")
     keyed = keyed.select("key", "id", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last"))
-    return keyed.where("first != last").select("key", "id")
-
-
-def _alike(a: Column, b: Column) -> Column:
-    sets = F.struct(shingles(a).alias("a"), shingles(b).alias("b"))
-    shared = _let(sets, lambda s: F.struct(F.size(F.array_intersect(s["a"], s["b"])).alias("n"), (F.size(s["a"]) + F.size(s["b"])).alias("both")))
-    return _let(shared, lambda s: 100 * s["n"] >= PERCENT * (s["both"] - s["n"]))
+    return keyed.where("first != last").select("key", "id").distinct()
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (``a``, ``b``, ``line_a``, ``line_b``) whose lines are similar."""
+    for batch in batches:
+        texts = [text_buffer(batch.column(c)) for c in (2, 3)]
+        linked = np.zeros(len(batch), bool)
+        for first, last in _slices(texts[0][1] + texts[1][1]):
+            sets = []
+            for data, offsets in texts:
+                hashes, bounds = _shingles(data, offsets, first, last)
+                pair = np.repeat(np.arange(last - first, dtype=np.uint64), np.diff(bounds))
+                sets.append(np.unique(pair << np.uint64(48) | hashes >> np.uint64(16)))
+            sets.append(np.intersect1d(*sets, assume_unique=True))
+            a, b, both = (np.bincount((s >> np.uint64(48)).astype(np.int64), minlength=last - first) for s in sets)
+            linked[first:last] = 100 * both >= PERCENT * (a + b - both)
+        yield batch.select(["a", "b"]).filter(pa.array(linked))
 
 
 def line_components(lines: DataFrame) -> DataFrame:
@@ -84,10 +108,12 @@ def line_components(lines: DataFrame) -> DataFrame:
     In each round, some lines of every key are compared with all lines of the
     key that aren't in their component, and then leave the key. It ends when
     the lines left in each key are in one component."""
+    ship_package(lines.sparkSession)
     open_lines = materialize(_candidates(lines).withColumn("label", F.col("id")))
     ids = materialize(open_lines.select("id").distinct())
     found = ids.select(F.col("id").alias("node"), F.col("id").alias("component")).where("false")
-    texts = materialize(lines.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi").distinct())
+    texts = lines.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+    texts = stored(texts.dropDuplicates(["id"]), "lines")
     left, right = (texts.select(F.col("id").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
     heads = HEADS
     while True:
@@ -101,7 +127,7 @@ def line_components(lines: DataFrame) -> DataFrame:
             return found
         pairs = open_lines.join(chosen, "key").where("label != head_label")
         pairs = pairs.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
-        links = pairs.join(left, "a").join(right, "b").where(_alike(F.col("line_a"), F.col("line_b"))).select("a", "b")
+        links = pairs.join(left, "a").join(right, "b").select("a", "b", "line_a", "line_b").mapInArrow(_alike, "a long, b long")
         found = materialize(components(found.union(links)))
         done = chosen.select("key", F.col("head").alias("id"))
         open_lines = open_lines.drop("label").join(done, ["key", "id"], "left_anti").join(found.withColumnRenamed("node", "id"), "id", "left")

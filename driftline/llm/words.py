@@ -89,6 +89,27 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> t
     return mix((total[ends] - until) * inverse[starts]), np.searchsorted(starts, offsets)
 
 
+def char_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``width`` characters from each character of the rows on, and
+    the n + 1 offsets of the rows in them. A shorter row is one shingle."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    first = (data & 0xC0) != 0x80
+    first[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(first)
+    rows = np.searchsorted(starts, offsets)
+    last = np.repeat(rows[1:], np.diff(rows))
+    at = np.arange(len(starts))
+    whole = at + width <= last
+    whole[rows[:-1][np.diff(rows) > 0]] = True
+    at = np.flatnonzero(whole)
+    ends = np.append(starts, len(data))[np.minimum(at + width, last[at])]
+    power, inverse = _powers(len(data))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], dtype=np.uint64, out=total[1:])
+    return mix((total[ends] - total[starts[at]]) * inverse[starts[at]]), np.searchsorted(at, rows)
+
+
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """The hash of every window of ``width`` consecutive words."""
     n = len(words) - width + 1
