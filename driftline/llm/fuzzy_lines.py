@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.llm.components import components
-from driftline.llm.words import CHUNK_BYTES, char_shingles, mix, text_buffer
+from driftline.llm.words import char_shingles, mix, text_buffer
 from driftline.operators.joins import materialize, stored
 from driftline.session import ship_package
 
@@ -31,8 +31,11 @@ PERCENT = 80
 HEADS, MORE_HEADS = 1, 8
 # Candidate lines (8 bytes each) up to which tasks get them all; beyond, the lines are shuffled.
 BROADCAST_IDS = 1_000_000
-# Pairs of lines compared at once: their number takes 16 bits beside a shingle's 48.
-MOST_PAIRS = 1 << 16
+# Bytes of lines worked on at once, which fit a core's cache, and the most lines: their
+# number takes 16 bits beside a shingle's 48.
+SLICE_BYTES, SLICE_LINES = 1 << 17, 1 << 16
+# Pairs that one task compares.
+TASK_PAIRS = 4_000
 
 _MULTIPLIERS = np.random.default_rng(7_919).integers(0, 2**31, (BANDS, BAND_ROWS), np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -47,8 +50,8 @@ def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
     the n + 1 offsets of their bytes."""
     first = 0
     while first < len(ends) - 1:
-        last = int(np.searchsorted(ends, ends[first] + CHUNK_BYTES, "right")) - 1
-        last = min(max(first + 1, last), first + MOST_PAIRS)
+        last = int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1
+        last = min(max(first + 1, last), first + SLICE_LINES)
         yield first, last
         first = last
 
@@ -84,6 +87,11 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return keyed.where("first != last").select("key", "id").distinct()
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs (``a``, ``b``, ``line_a``, ``line_b``) whose lines are similar."""
     for batch in batches:
@@ -94,7 +102,7 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for data, offsets in texts:
                 hashes, bounds = _shingles(data, offsets, first, last)
                 pair = np.repeat(np.arange(last - first, dtype=np.uint64), np.diff(bounds))
-                sets.append(np.unique(pair << np.uint64(48) | hashes >> np.uint64(16)))
+                sets.append(_distinct(pair << np.uint64(48) | hashes >> np.uint64(16)))
             sets.append(np.intersect1d(*sets, assume_unique=True))
             a, b, both = (np.bincount((s >> np.uint64(48)).astype(np.int64), minlength=last - first) for s in sets)
             linked[first:last] = 100 * both >= PERCENT * (a + b - both)
@@ -127,6 +135,9 @@ def line_components(lines: DataFrame) -> DataFrame:
             return found
         pairs = open_lines.join(chosen, "key").where("label != head_label")
         pairs = pairs.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
+        # Pairs are small but take long, so they are dealt by number, not by size.
+        pairs = materialize(pairs)
+        pairs = pairs.repartition(1 + pairs.count() // TASK_PAIRS, "a", "b")
         links = pairs.join(left, "a").join(right, "b").select("a", "b", "line_a", "line_b").mapInArrow(_alike, "a long, b long")
         found = materialize(components(found.union(links)))
         done = chosen.select("key", F.col("head").alias("id"))
