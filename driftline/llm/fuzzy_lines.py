@@ -85,17 +85,18 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(keyed: DataFrame) -> DataFrame:
-    """The rows (``key``, ``id``, ``size``, ``rest``) whose key another id has too."""
+    """The distinct rows whose ``key`` another ``id`` has too."""
     same = Window.partitionBy("key")
     keyed = keyed.withColumns({"first": F.min("id").over(same), "last": F.max("id").over(same)})
-    return keyed.where("first != last").select("key", "id", "size", "rest").distinct()
+    return keyed.where("first != last").drop("first", "last").distinct()
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
     """``key`` and ``id`` of the lines that share a band key with another. Their
     ``size`` and ``rest`` are 0, which rules out no pair."""
     keyed = lines.select("id", "line").mapInArrow(_band_keys, "id long, keys array<long>")
-    return _shared(keyed.select("id", F.explode("keys").alias("key"), F.lit(0).alias("size"), F.lit(0).alias("rest")))
+    keyed = _shared(keyed.select("id", F.explode("keys").alias("key")))
+    return keyed.withColumns({"size": F.lit(0), "rest": F.lit(0)})
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -171,6 +172,15 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked))
 
 
+def _unfinished(open_lines: DataFrame) -> DataFrame:
+    """The lines of the keys whose lines have several labels, but for those whose
+    ``rest`` is too small even for the key's shortest line."""
+    same = Window.partitionBy("key")
+    ends = {"first": F.min("label").over(same), "last": F.max("label").over(same), "least": F.min("size").over(same)}
+    enough = (100 + PERCENT) * F.col("rest") >= PERCENT * (F.col("size") + F.col("least"))
+    return open_lines.withColumns(ends).where("first != last").where(enough).drop(*ends)
+
+
 def _with_ids(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
 
@@ -210,13 +220,16 @@ def line_components(lines: DataFrame) -> DataFrame:
         found = materialize(components(found.union(links)))
         done = chosen.select("key", F.col("head_id").alias("id"))
         labels = found.withColumnRenamed("node", "id")
-        open_lines = open_lines.drop("label").join(done, ["key", "id"], "left_anti")
+
+        def labelled(keyed: DataFrame) -> DataFrame:
+            label = F.coalesce("component", "id").alias("label")
+            return _unfinished(keyed.join(labels, "id", "left").select("key", "id", "size", "rest", label))
+
+        open_lines = labelled(open_lines.drop("label").join(done, ["key", "id"], "left_anti"))
         if heads == HEADS:
-            unlike = open_lines.join(labels, "id", "left").groupBy("key").agg(F.count_distinct(F.coalesce("component", "id")).alias("labels"))
-            left_over = materialize(open_lines.join(unlike.where("labels > 1"), "key").select("id").distinct())
-            open_lines = _rare_candidates(_with_ids(texts, left_over))
-        open_lines = open_lines.join(labels, "id", "left")
-        open_lines = materialize(open_lines.select("key", "id", "size", "rest", F.coalesce("component", "id").alias("label")))
+            left_over = materialize(open_lines.select("id").distinct())
+            open_lines = labelled(_rare_candidates(_with_ids(texts, left_over)))
+        open_lines = stored(open_lines, "open_lines")
         heads *= MORE_HEADS
 
 
