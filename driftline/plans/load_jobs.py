@@ -125,7 +125,6 @@ def weekly_load_skip_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = archive.index_lines(spark, tables_dir)
     nc = archive.nc_files(spark, tables_dir)
     loads.backfill(spark, lines, nc, store, keep=("path",))
-    for snapshot in loads.weekly_snapshots(lines):
-        loads.weekly_load(spark, lines, nc, store, snapshot, skip_loaded=True)
+    loads.weekly_load(spark, lines, nc, store, loads.weekly_snapshots(lines), skip_loaded=True)
     rows = loads.read_profiles(spark, store, with_load=True)
     return rows.where(F.col("load").startswith("w")).drop("load")

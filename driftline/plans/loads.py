@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.stamps import START_STAMP
@@ -39,6 +39,8 @@ from driftline.sources.netcdf import VariableRequest
 
 # Files of a month's decoded versions.
 MONTH_FILES = 8
+# A backfill writes at least so many batches at once, and all in at most so many jobs.
+JOB_BATCHES, MOST_JOBS = 8, 16
 REJECT_COLUMNS = ("index_path", "line_no", "path", "date_update", "reason")
 # The twelve required variables of a profile row, with the rank of one profile.
 REQUIRED = tuple(P.Var(n, s, 1 if n in ("PRES", "TEMP", "PSAL") else 0) for n, s in P.REQUIRED_VARIABLES)
@@ -81,6 +83,27 @@ def _write_partition(df: DataFrame, path: str, load: str) -> None:
 _EMPTY_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+def _append_partitions(df: DataFrame, path: str) -> None:
+    """Add rows to the partitions that their ``load`` names. Large loads are
+    split over several tasks, small ones get one file."""
+    df.hint("rebalance", F.col("load")).write.mode("append").partitionBy("load").parquet(path)
+
+
+def _clear(spark: SparkSession, store: Store, stopped: Column) -> None:
+    """Empty the partitions of the loads that ``stopped`` chooses, which a run
+    wrote that didn't finish."""
+    for path in (store.profiles, store.rejects):
+        try:
+            table = spark.read.parquet(path)
+        except AnalysisException as err:
+            if err.getCondition() not in _EMPTY_TABLE:
+                raise
+            continue
+        nothing = spark.createDataFrame([], table.drop("load").schema)
+        for row in table.where(stopped).select("load").distinct().collect():
+            _write_partition(nothing, path, row["load"])
+
+
 def read_profiles(spark: SparkSession, store: Store, with_load: bool = False) -> DataFrame:
     """The store's profile rows; an empty table when no rows were written yet."""
     try:
@@ -138,6 +161,14 @@ def write_load(attached: DataFrame, store: Store, load: str, keep: Sequence[str]
     _write_partition(attached.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), store.rejects, load)
 
 
+def write_loads(attached: DataFrame, store: Store, keep: Sequence[str] = (), rows_of: DataFrame | None = None) -> None:
+    """As :func:`write_load` for several loads at once: each entry's ``load`` names
+    its own. Adds to what these loads have."""
+    attached = materialize(attached)
+    _append_partitions(P.convert(attached if rows_of is None else rows_of, P.PROFILE_FIELDS, [*keep, "load"]), store.profiles)
+    _append_partitions(attached.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, "load"), store.rejects)
+
+
 def backfill(
     spark: SparkSession,
     lines: DataFrame,
@@ -152,9 +183,10 @@ def backfill(
     """Load the global index in batches ordered by stamp, from the store's cursor.
 
     Each batch's rows and rejects go to the partition named by its lower
-    stamp, and its upper stamp is saved as the cursor right after. A run that
-    starts between the two writes that partition anew, also if its batch has
-    other bounds now. ``max_batches`` stops early (a resumed run continues from the saved
+    stamp, and its upper stamp is saved as the cursor after that. One job writes
+    several consecutive batches, more of them the more there are, as each job
+    reads the index anew. A run that starts before their cursors were saved
+    writes them again, also if they have other bounds now. ``max_batches`` stops early (a resumed run continues from the saved
     cursor). Without a file table, each batch's files are fetched by their URLs
     with ``fetch_options`` (see :func:`driftline.sources.fetch.fetch`). Returns
     the batches done in this run."""
@@ -167,15 +199,20 @@ def backfill(
         plan = plan[:max_batches]
     if plan and decoded is None and nc_files is not None:
         decoded = stage_decoded(spark, nc_files, store, plan[0].lower, plan[-1].upper)
-    for batch in plan:
-        lower, upper = batch.lower, batch.upper
-        in_batch = loadable.where((F.col("date_update") > F.lit(lower)) & (F.col("date_update") <= F.lit(upper)))
+    if plan:
+        _clear(spark, store, F.col("load").startswith("b") & (F.col("load") >= F.lit(f"b{cursor}")))
+    step = max(JOB_BATCHES, -(-len(plan) // MOST_JOBS))
+    for part in (plan[at : at + step] for at in range(0, len(plan), step)):
+        lower, upper = part[0].lower, part[-1].upper
+        in_part = loadable.where((F.col("date_update") > F.lit(lower)) & (F.col("date_update") <= F.lit(upper)))
         if decoded is not None:
             files = _decoded_for(decoded, lower, upper)
         else:
-            files = P.decode_for(fetch.fetch_versions(in_batch, **(fetch_options or {})), REQUIRED)
-        write_load(P.attach_decoded(in_batch, files, REQUIRED), store, f"b{lower}", keep)
-        incremental.cursor_append(spark, store.cursor, [upper], current=lower)
+            files = P.decode_for(fetch.fetch_versions(in_part, **(fetch_options or {})), REQUIRED)
+        lowers = F.array(*[F.lit(b.lower) for b in part])
+        batch = F.array_max(F.filter(lowers, lambda b: b < F.col("date_update")))
+        write_loads(P.attach_decoded(in_part, files, REQUIRED).withColumn("load", F.concat(F.lit("b"), batch)), store, keep)
+        incremental.cursor_append(spark, store.cursor, [b.upper for b in part], current=lower)
     if cursor == START_STAMP or plan:
         # Entries that can never load (bad lines) are recorded once per run.
         early = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
@@ -219,14 +256,16 @@ def weekly_load(
     lines: DataFrame,
     nc_files: DataFrame | None,
     store: Store,
-    snapshot: str,
+    snapshot: str | Sequence[str],
     decoded: DataFrame | None = None,
     skip_loaded: bool = False,
     load_id: str | None = None,
     fetch_options: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Load every entry of one weekly snapshot, whatever its stamp, then move
-    the cursor to the snapshot's greatest valid stamp if that is newer.
+    """Load every entry of a weekly snapshot, whatever its stamp, then move
+    the cursor to the snapshot's greatest valid stamp if that is newer. Several
+    snapshots are loaded at once, with the rows that one after another in order
+    of path would give.
 
     Each call appends, also for a snapshot loaded before. To repeat a load that
     was stopped, give it the same ``load_id``: it then replaces what it wrote.
@@ -234,16 +273,21 @@ def weekly_load(
     (path, dateUpdate) is in the store yet; the store then keeps ``path``.
     Without a file table, the files are fetched by their URLs with
     ``fetch_options``. Returns the rows appended."""
-    checked = materialize(index.entries_with_checks(lines.where(F.col("index_path") == F.lit(snapshot))))
+    names = [snapshot] if isinstance(snapshot, str) else list(snapshot)
+    named = [(name, snapshot_load(name, load_id or uuid.uuid4().hex)) for name in names]
+    these = F.col("load").isin([load for _, load in named])
+    checked = index.entries_with_checks(lines.where(F.col("index_path").isin(names)))
+    checked = materialize(checked.join(F.broadcast(spark.createDataFrame(named, "index_path string, load string")), "index_path"))
     latest = checked.where(F.col("reason").isNull()).agg(F.max("date_update")).first()[0]
     if latest is None:
         return spark.createDataFrame([], P.profile_schema())
     attached = materialize(P.attach_decoded(checked, files_for(checked, nc_files, decoded, fetch_options), REQUIRED))
-    load = snapshot_load(snapshot, load_id or uuid.uuid4().hex)
-    new = _skip_loaded(spark, attached, store, load) if skip_loaded else None
-    write_load(attached, store, load, ("path",) if skip_loaded else (), rows_of=new)
+    if load_id is not None:
+        _clear(spark, store, these)
+    new = _skip_loaded(spark, attached, store) if skip_loaded else None
+    write_loads(attached, store, ("path",) if skip_loaded else (), rows_of=new)
     incremental.cursor_save(spark, store.cursor, latest)
-    return read_profiles(spark, store, with_load=True).where(F.col("load") == load).drop("load")
+    return read_profiles(spark, store, with_load=True).where(these).drop("load")
 
 
 def load_changed(
@@ -283,20 +327,16 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _skip_loaded(spark: SparkSession, attached: DataFrame, store: Store, load: str) -> DataFrame:
+def _skip_loaded(spark: SparkSession, attached: DataFrame, store: Store) -> DataFrame:
     """Converting entries whose (path, stamp) is not in the store yet, once
-    each. Rows of this same load do not count, so a replay writes it again
-    whole instead of finding its own rows."""
-    stored = read_profiles(spark, store, with_load=True)
-    loaded = None
+    each: from the first snapshot that lists it."""
+    same = Window.partitionBy("path", "date_update").orderBy("index_path", "line_no")
+    new = attached.where(F.col("reason").isNull()).withColumn("_rank", F.row_number().over(same)).where("_rank = 1").drop("_rank")
+    stored = read_profiles(spark, store)
     if "path" in stored.columns:
-        loaded = stored.where(F.col("load") != F.lit(load)).select(
-            "path", F.col("dateUpdate").alias("date_update")
-        )
-    ok = attached.where(F.col("reason").isNull()).dropDuplicates(["path", "date_update"])
-    if loaded is not None:
-        ok = ok.join(loaded.distinct(), ["path", "date_update"], "left_anti")
-    return materialize(ok)
+        loaded = stored.select("path", F.col("dateUpdate").alias("date_update")).distinct()
+        new = new.join(loaded, ["path", "date_update"], "left_anti")
+    return materialize(new)
 
 
 def weekly_snapshots(lines: DataFrame) -> list[str]:

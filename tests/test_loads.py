@@ -193,6 +193,37 @@ def test_a_stop_before_the_cursor_is_saved_doubles_no_row(spark, data_root, scra
     assert _profile_rows(a) == _profile_rows(b)
 
 
+def test_many_batches_take_few_writes_and_survive_a_stop(spark, data_root, scratch, monkeypatch):
+    tables_dir = os.path.join(data_root, "odd")
+    lines, nc = archive.index_lines(spark, tables_dir), archive.nc_files(spark, tables_dir)
+    whole, stopped = (loads.Store(os.path.join(scratch, n)) for n in ("whole", "stopped"))
+    assert len(loads.backfill(spark, lines, nc, whole, size=5)) > 2 * loads.MOST_JOBS
+    assert sum(n.endswith(".parquet") for n in os.listdir(whole.cursor)) <= loads.MOST_JOBS
+    with monkeypatch.context() as m:
+        # Stopped after the rows of several batches were written, before their cursors.
+        m.setattr(incremental, "cursor_append", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.backfill(spark, lines, nc, stopped, size=30)
+    loads.backfill(spark, lines, nc, stopped, size=200)
+    assert _profile_rows(loads.read_profiles(spark, whole)) == _profile_rows(loads.read_profiles(spark, stopped))
+
+
+def test_snapshots_loaded_at_once_equal_those_loaded_in_turn(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "odd")
+    lines, nc = archive.index_lines(spark, tables_dir), archive.nc_files(spark, tables_dir)
+    weekly = loads.weekly_snapshots(lines)[:3]
+    # The second of these lists the first one's files again.
+    again = lines.where(F.col("index_path") == weekly[0]).withColumn("index_path", F.concat("index_path", F.lit("x")))
+    lines, weekly = lines.unionByName(again), sorted([*weekly, f"{weekly[0]}x"])
+    for skip in (False, True):
+        one, all_ = (loads.Store(os.path.join(scratch, f"{n}{skip}")) for n in ("one", "all"))
+        for snapshot in weekly:
+            loads.weekly_load(spark, lines, nc, one, snapshot, skip_loaded=skip)
+        assert loads.weekly_load(spark, lines, nc, all_, weekly, skip_loaded=skip).count() > 0
+        assert _profile_rows(loads.read_profiles(spark, one)) == _profile_rows(loads.read_profiles(spark, all_))
+        assert loads.load_cursor(spark, one) == loads.load_cursor(spark, all_)
+
+
 def test_snapshots_of_one_name_in_two_folders_are_two_loads(spark, data_root, scratch):
     tables_dir = os.path.join(data_root, "odd")
     nc = archive.nc_files(spark, tables_dir)
