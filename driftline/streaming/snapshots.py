@@ -2,8 +2,8 @@
 
 Each snapshot is a new file. A file stream reads each one whole (one row per
 file, with its path from the file metadata), splits it into numbered lines,
-and ``foreachBatch`` loads the batch's snapshots one at a time, in path order,
-exactly as a weekly load does: every entry converts whatever its stamp, the
+and ``foreachBatch`` loads the batch's snapshots exactly as weekly loads in path
+order do: every entry converts whatever its stamp, the
 rows go to a store partition named after the snapshot, the stream and its batch
 (so a replayed batch replaces, never duplicates), and the cursor only advances. The stream's
 checkpoint records which files are done, so a restart loads only new ones.
@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from driftline.plans import loads
 from driftline.sources import index
 
+# Snapshots that are loaded at once when several are there.
+FILES_PER_BATCH = 100
 
-def snapshot_files(spark: SparkSession, pattern: str, files_per_batch: int = 1) -> DataFrame:
+
+def snapshot_files(spark: SparkSession, pattern: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of ``index_path, value``: each new snapshot file as one text."""
     stream = (
         spark.readStream.format("text")
@@ -41,7 +44,7 @@ def follow(
     store: loads.Store,
     checkpoint: str,
     decoded: DataFrame | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     trigger: dict | None = None,
     skip_loaded: bool = False,
 ) -> None:
@@ -61,10 +64,9 @@ def follow(
         lines = _lines(batch).persist()
         try:
             names = [r["index_path"] for r in lines.select("index_path").distinct().orderBy("index_path").collect()]
-            for name in names:
-                loads.weekly_load(
-                    spark, lines, nc_files, store, name, decoded=decoded, skip_loaded=skip_loaded, load_id=f"{checkpoint} {batch_id}"
-                )
+            loads.weekly_load(
+                spark, lines, nc_files, store, names, decoded=decoded, skip_loaded=skip_loaded, load_id=f"{checkpoint} {batch_id}"
+            )
         finally:
             lines.unpersist()
 
