@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.operators import floats, incremental, index_reports
-from driftline.operators.joins import materialize
 from driftline.operators.profiles import profile_schema
 from driftline.plans import loads, profile_jobs
 from driftline.session import scratch_path
 from driftline.sources import archive, index
 
+# Folders that the profiles of all index files are dealt over before merging them.
+INDEX_FOLDERS = 1024
+
 
 def _store(spark: SparkSession, tables_dir: str, name: str) -> loads.Store:
     store = loads.Store(scratch_path(spark, name))
@@ -59,11 +61,17 @@ def export_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _merge_each_index(spark: SparkSession, tables_dir: str, table: loads.Merged) -> DataFrame:
     """The table after the profiles of every index file were merged into it, one
-    file after another. Files are decoded once."""
-    rows = materialize(profile_jobs.profiles_with(spark, tables_dir, keep=("path", "index_path")))
+    file after another. Files are decoded once, and their rows are stored by index
+    file, so that each merge reads only its own."""
+    rows = profile_jobs.profiles_with(spark, tables_dir, keep=("path", "index_path"))
+    folder = F.pmod(F.xxhash64("index_path"), F.lit(INDEX_FOLDERS)).cast("int").alias("folder")
+    path = scratch_path(spark, "by-index")
+    rows.select("*", folder).hint("rebalance", F.col("folder")).write.partitionBy("folder").parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
     # One short row per index file.
-    for name in [r[0] for r in rows.select("index_path").distinct().orderBy("index_path").collect()]:
-        table.merge(rows.where(F.col("index_path") == name).drop("index_path"))
+    for name, number in rows.select("index_path", folder).distinct().orderBy("index_path").collect():
+        one = spark.read.schema(rows.schema).parquet(f"{path}/folder={number}")
+        table.merge(one.where(F.col("index_path") == name).drop("index_path"))
     found = table.read()
     return rows.drop("index_path").limit(0) if found is None else found
 

@@ -356,48 +356,58 @@ def newest_snapshot(lines: DataFrame) -> str | None:
 class Merged:
     """A table kept current by merging rows into it, in a folder of its own.
 
-    Paths are dealt over ``BUCKETS`` buckets by their hash. A merge rewrites only
-    the buckets it has rows for, under a new number, and then lists these in
-    ``merges``; readers take each bucket as last listed. So a merge that was
-    stopped leaves no trace, and readers never see half of one.
+    A merge writes its rows as a new part and then lists that in ``parts``; so one
+    that was stopped leaves no trace, and readers never see half of one. Whenever
+    the last ``PARTS`` parts went through equally many rewrites, they become one.
+    So a row is rewritten only as often as the logarithm of the number of merges.
+    Readers combine what is left. Only one writer may merge at a time.
 
     ``combine`` gives the merged rows of old and new ones, grouped by path. It
-    must not depend on the order of merges, nor on rows that come twice."""
+    must not depend on the order of merges, nor on rows that come twice, and must
+    take its own result as old rows."""
 
-    BUCKETS, BUCKET_FILES = 64, 4
+    PARTS = 16
 
     def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame] = current):
         self.spark, self.folder, self.combine = spark, folder, combine
+        self._written: list[tuple[int, int, int]] | None = None
 
-    def _last_merges(self) -> list[tuple[int, int]]:
-        """Each bucket and its last merge: one short row per bucket."""
-        merges = _read_or_empty(self.spark, f"{self.folder}/merges", "bucket int, merge int")
-        return [tuple(r) for r in merges.groupBy("bucket").agg(F.max("merge")).collect()]
+    def _parts(self) -> list[tuple[int, int, int]]:
+        """Number, first replaced number and rewrites of the parts that count: a
+        few short rows per merge."""
+        listed = _read_or_empty(self.spark, f"{self.folder}/parts", "part int, first int, rewrites int")
+        found: list[tuple[int, int, int]] = []
+        for row in sorted(tuple(r) for r in listed.collect()):
+            found = [*(p for p in found if p[0] < row[1]), row]
+        return found
 
-    def _read(self, parts: list[tuple[int, int]]) -> DataFrame:
-        paths = [f"{self.folder}/rows/merge={m}/bucket={b}" for b, m in parts]
-        return self.spark.read.parquet(*paths)
+    def _read(self, parts: list[tuple[int, int, int]]) -> DataFrame:
+        rows = self.spark.read.parquet(*(f"{self.folder}/rows/part={p}" for p, _, _ in parts))
+        return self.combine(rows) if len(parts) > 1 else rows
 
     def read(self) -> DataFrame | None:
         """The table; None before the first merge."""
-        parts = self._last_merges()
+        parts = self._parts()
         return self._read(parts) if parts else None
 
+    def _add(self, rows: DataFrame, replaced: list[tuple[int, int, int]]) -> None:
+        """Write ``rows`` as a part in place of the last ones, ``replaced``."""
+        number = self._written[-1][0] + 1 if self._written else 1
+        part = (number, replaced[0][1], replaced[0][2] + 1) if replaced else (number, number, 0)
+        rows.write.mode("overwrite").parquet(f"{self.folder}/rows/part={number}")
+        listed = self.spark.createDataFrame([part], "part int, first int, rewrites int")
+        listed.coalesce(1).write.mode("append").parquet(f"{self.folder}/parts")
+        self._written = [*self._written[: len(self._written) - len(replaced)], part]
+
     def merge(self, incoming: DataFrame) -> None:
-        bucket = F.pmod(F.xxhash64("path"), F.lit(self.BUCKETS)).cast("int")
-        incoming = materialize(incoming)
-        touched = {r[0] for r in incoming.select(bucket).distinct().collect()}
-        if not touched:
+        if self._written is None:
+            self._written = self._parts()
+        incoming = materialize(self.combine(incoming))
+        if incoming.isEmpty():
             return
-        before = self._last_merges()
-        number = max((m for _, m in before), default=0) + 1
-        if old := [(b, m) for b, m in before if b in touched]:
-            incoming = self._read(old).select(*incoming.columns).unionByName(incoming)
-        merged = self.combine(incoming).withColumn("bucket", bucket)
-        merged = merged.repartition("bucket", F.pmod(F.xxhash64("path", F.lit(1)), F.lit(self.BUCKET_FILES)))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/rows/merge={number}")
-        done = self.spark.createDataFrame([(b, number) for b in sorted(touched)], "bucket int, merge int")
-        done.coalesce(1).write.mode("append").parquet(f"{self.folder}/merges")
+        self._add(incoming, [])
+        while len(last := self._written[-self.PARTS :]) == self.PARTS and last[0][2] == last[-1][2]:
+            self._add(self._read(last), last)
 
 
 def export_json(profiles: DataFrame, path: str) -> DataFrame:
