@@ -32,6 +32,8 @@ from driftline.session import ship_package
 from driftline.sources import cdf
 
 UNREADABLE = "unreadable"
+# Files whose values a task holds as Python objects at once.
+SLICE_FILES = 64
 PROFILE_DIM = "N_PROF"
 LEVEL_DIM = "N_LEVELS"
 
@@ -202,9 +204,8 @@ def _decode_one(content: bytes | None, opts: _Options) -> dict:
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], opts: _Options) -> Iterator[pa.RecordBatch]:
     schema = opts.out_schema
-    for batch in batches:
-        contents = batch.column("content").to_pylist()
-        rows = [_decode_one(c, opts) for c in contents]
+    for batch in (b.slice(at, SLICE_FILES) for b in batches for at in range(0, b.num_rows, SLICE_FILES)):
+        rows = [_decode_one(c.as_py(), opts) for c in batch.column("content")]
         arrays = []
         for f in schema:
             if f.name in opts.passthrough:

@@ -188,6 +188,20 @@ def test_trusted_text_scores_better_than_noise(spark):
     assert kneser_ney.classify(docs.limit(0), labels).count() == 0
 
 
+def test_every_trusted_document_trains_and_sets_the_threshold(spark):
+    # Made-up texts: each has a word of its own, which makes it as likely as the others.
+    docs = spark.createDataFrame([(i, "en", f"a b c d{i} " * 5) for i in range(40)], "doc_id long, lang string, text string")
+    model, bigrams = kneser_ney.train(docs.select("text"))
+    assert len(model.ids) == 43
+    scores = kneser_ney.score(docs, model, bigrams).collect()
+    assert len(scores) == 40 and all(r.without_own < r.log_probability < 0 for r in scores)
+    for trusted in ([3], range(40)):
+        labels = spark.createDataFrame([(i, 1, 0) for i in trusted], "doc_id long, quality int, toxic int")
+        found = {r.doc_id: r for r in kneser_ney.classify(docs, labels).collect()}
+        # Even a single trusted document is used for both.
+        assert all(found[i].kept and found[i].threshold < float("inf") for i in trusted)
+
+
 def test_repeated_lines(spark):
     rng = random.Random(2)
     def words(n):
