@@ -357,3 +357,8 @@ def test_similar_lines_equal_a_comparison_of_all_pairs(spark):
     docs = spark.createDataFrame([*enumerate(lines), (999, None)], "doc_id long, text string")
     found = {r.doc_id: r.kept_doc_id for r in fuzzy_lines.repeated_lines(docs).collect()}
     assert found == {i: f for i, f in enumerate(first) if i != f}
+
+
+def test_the_bitmap_of_shared_keys_grows_with_the_text():
+    sizes = [0, 2**31, 2**31 + 1, 6 * 2**30, 2**40]
+    assert [passages.places_for(n) for n in sizes] == [2**28, 2**28, 2**29, 2**30, 2**30]
