@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from driftline.sources import cdf
+from driftline.sources import cdf, netcdf
 from tests import cdf_writer
 
 # A 92-byte file: dimension dim = 5 and short vx(dim) = 3, 1, 4, 1, 5, laid out
@@ -97,3 +98,12 @@ def test_record_variables_interleave():
     assert cdf.read_variable(raw, header, "t").tolist() == [1.5, 2.5, 3.5]
     assert cdf.read_variable(raw, header, "v").tolist() == [[1, 2], [3, 4], [5, 6]]
     assert cdf.variable_shape(header, header.variables["v"]) == (3, 2)
+
+
+def test_a_task_decodes_a_few_files_at_a_time():
+    schema = pa.schema([("url", pa.string()), ("error", pa.string())])
+    options = netcdf._Options([], True, False, False, False, {"url"}, schema)
+    batch = pa.record_batch({"url": [str(i) for i in range(150)], "content": [b""] * 150})
+    found = list(netcdf._decode_batches(iter([batch]), options))
+    assert [b.num_rows for b in found] == [64, 64, 22]
+    assert [u for b in found for u in b["url"].to_pylist()] == batch["url"].to_pylist()
