@@ -67,10 +67,10 @@ def _merge_each_index(spark: SparkSession, tables_dir: str, table: loads.Merged)
     folder = F.pmod(F.xxhash64("index_path"), F.lit(INDEX_FOLDERS)).cast("int").alias("folder")
     path = scratch_path(spark, "by-index")
     rows.select("*", folder).hint("rebalance", F.col("folder")).write.partitionBy("folder").parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
+    schema, rows = rows.schema, spark.read.schema(rows.schema).parquet(path).drop("folder")
     # One short row per index file.
     for name, number in rows.select("index_path", folder).distinct().orderBy("index_path").collect():
-        one = spark.read.schema(rows.schema).parquet(f"{path}/folder={number}")
+        one = spark.read.schema(schema).parquet(f"{path}/folder={number}")
         table.merge(one.where(F.col("index_path") == name).drop("index_path"))
     found = table.read()
     return rows.drop("index_path").limit(0) if found is None else found

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from driftline.functions.stamps import START_STAMP
 from driftline.operators import floats, incremental
-from driftline.plans import index_jobs, loads, profile_jobs
+from driftline.operators.profiles import profile_schema
+from driftline.plans import index_jobs, load_jobs, loads, profile_jobs
 from driftline.sources import archive, index
 
 
@@ -153,6 +154,21 @@ def test_a_stopped_merge_leaves_no_trace(spark, scratch):
     assert table.read().count() == 202
 
 
+def test_many_merges_leave_few_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(loads.Merged, "PARTS", 3)
+    table = loads.Merged(spark, os.path.join(scratch, "table"))
+    for i in range(10):
+        table.merge(spark.createDataFrame([(f"{2000 + i}", "p"), ("1999", f"p{i}")], "dateUpdate string, path string"))
+    assert len(table._parts()) == 2
+    assert _profile_rows(table.read()) == sorted([("2009", "p"), *(("1999", f"p{i}") for i in range(10))])
+
+
+def test_merged_jobs_return_only_profile_columns(spark, small_dir):
+    found = load_jobs.profile_history(spark, small_dir)
+    assert set(found.columns) == {*profile_schema().names, "path", "valid_to"}
+    assert found.where("valid_to is null").count() == found.select("path").distinct().count() > 0
+
+
 def test_skip_loaded_replay_is_idempotent(spark, data_root, scratch):
     tables_dir = os.path.join(data_root, "odd")
     lines = archive.index_lines(spark, tables_dir)
