@@ -6,8 +6,10 @@ small model state (20 centres, per-cell statistics) is all that is broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -17,6 +19,11 @@ from pyspark.sql import functions as F
 from driftline.functions.geo import valid_position
 from driftline.operators.joins import join_small, materialize
 from driftline.operators.levels import with_temperatures
+from driftline.session import ship_package
+
+# How much further than in the last round centres may move before all points are looked at again,
+# which also happens once so much less would do. From so many degrees on, most points are near a border.
+REACH, LESS, WIDE = 32, 8, 40
 
 
 def _nearest(centres: Sequence[tuple[float, float]]):
@@ -31,27 +38,102 @@ def _nearest(centres: Sequence[tuple[float, float]]):
     return F.array_min(F.array(*candidates))["i"]
 
 
+def _distances(lat: np.ndarray, lon: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every point (row) to every centre."""
+    return (lat[:, None] - centres[:, 0]) ** 2 + (lon[:, None] - centres[:, 1]) ** 2
+
+
+def _sums(cluster: np.ndarray, columns: Sequence[np.ndarray], k: int) -> list[np.ndarray]:
+    return [np.bincount(cluster, column, k) for column in columns]
+
+
+# Points (cluster -1, n 1), and sums of n points that stay in a cluster.
+_NEAR = "cluster int, n double, latitude double, longitude double"
+
+
+def _near_borders(points: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
+    """The points that may change their cluster while no centre moves further
+    than ``reach``; the others only as sums, a row per cluster and batch."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lat, lon = (batch.column(c).to_numpy() for c in ("latitude", "longitude"))
+            squares = _distances(lat, lon, centres)
+            two = np.sqrt(np.sort(squares, axis=1)[:, :2])
+            # 1e-9: more than rounding can make of equal distances.
+            near = two[:, -1] - two[:, 0] <= 2 * reach + 1e-9
+            cluster = squares.argmin(axis=1)[~near]
+            n, *sums = _sums(cluster, (np.ones(len(cluster)), lat[~near], lon[~near]), len(centres))
+            used = np.flatnonzero(n)
+            columns = [
+                np.concatenate([np.full(near.sum(), -1), used]).astype(np.int32),
+                np.concatenate([np.ones(near.sum()), n[used]]),
+                *(np.concatenate([c[near], total[used]]) for c, total in zip((lat, lon), sums)),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["cluster", "n", "latitude", "longitude"])
+
+    return materialize(points.select("latitude", "longitude").mapInArrow(split, _NEAR))
+
+
+def _means(near: DataFrame, centres: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The mean of each centre's nearest points, and whether any point was
+    nearest to another one ``before``. A centre without points stays."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cluster, n, lat, lon = (c.to_numpy() for c in batch.columns)
+            cluster, free = cluster.copy(), cluster < 0
+            cluster[free] = _distances(lat[free], lon[free], centres).argmin(axis=1)
+            changed = np.zeros(len(cluster))
+            changed[free] = cluster[free] != _distances(lat[free], lon[free], before).argmin(axis=1)
+            sums = _sums(cluster, (n, lat, lon, changed), len(centres))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(centres), dtype=np.int32)), *map(pa.array, sums)], names)
+
+    names = ["cluster", "n", "latitude", "longitude", "changed"]
+    added = near.mapInArrow(add_up, f"{_NEAR}, changed double").groupBy("cluster").agg(*(F.sum(c) for c in names[1:]))
+    means, moved = centres.copy(), False
+    for cluster, n, lat, lon, changed in added.collect():
+        moved |= changed > 0
+        if n:
+            means[cluster] = lat / n, lon / n
+    return means, moved
+
+
 def kmeans_positions(points: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """Cluster ``path, latitude, longitude`` into ``k`` groups.
 
     Spark ML's k-means|| gives the starting centres; exact Lloyd rounds then
     run until no point changes its cluster, so every point's centre is its
-    nearest and every centre is the mean of its points."""
+    nearest and every centre is the mean of its points.
+
+    The more points there are, the more rounds it takes, and in the last ones
+    hardly any point changes. So a round looks only at the points near a border
+    between clusters; of the others, which can't change, it knows the sums. When
+    the centres have moved too far for that, all points are looked at again."""
+    ship_package(points.sparkSession)
     pts = materialize(
         points.where(valid_position(F.col("latitude"), F.col("longitude"))).select("path", "latitude", "longitude")
     )
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(features)
-    centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    centres = np.array(model.clusterCenters(), np.float64)
+
+    def furthest(others: np.ndarray) -> float:
+        return float(np.sqrt(((centres - others) ** 2).sum(axis=1)).max())
+
+    near = pts.select(F.lit(-1).alias("cluster"), F.lit(1.0).alias("n"), "latitude", "longitude")
+    before, centres = centres, _means(near, centres, centres)[0]
+    looked_at, reach = before, float("inf")
     while True:
-        assigned = pts.withColumn("cluster", _nearest(centres))
-        means = assigned.groupBy("cluster").agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"))
-        updated = list(centres)
-        for row in means.collect():
-            updated[row["cluster"]] = (row["lat"], row["lon"])
-        if pts.where(_nearest(centres) != _nearest(updated)).isEmpty():
+        enough = REACH * furthest(before)
+        if furthest(looked_at) > reach or LESS * enough < min(reach, WIDE):
+            looked_at, reach = centres, enough
+            near = _near_borders(pts, centres, reach)
+        means, changed = _means(near, centres, before)
+        if not changed:
             break
-        centres = updated
+        before, centres = centres, means
+    centres = [(float(lat), float(lon)) for lat, lon in centres]
     assigned = pts.withColumn("cluster", _nearest(centres))
     lat = F.element_at(F.array(*[F.lit(c[0]) for c in centres]), F.col("cluster") + 1)
     lon = F.element_at(F.array(*[F.lit(c[1]) for c in centres]), F.col("cluster") + 1)

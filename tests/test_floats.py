@@ -75,6 +75,18 @@ def test_kmeans_is_a_fixed_point(spark):
     assert np.allclose(means.values, centres.loc[means.index].values, atol=1e-6)
 
 
+def test_kmeans_ends_with_the_means_of_many_scattered_points(spark):
+    at = np.random.default_rng(3).uniform((-70, -180), (70, 180), (20_000, 2))
+    points = pd.DataFrame({"path": [f"p{i}" for i in range(len(at))], "latitude": at[:, 0], "longitude": at[:, 1]})
+    out = models.kmeans_positions(spark.createDataFrame(points)).toPandas().merge(points, on="path")
+    assert len(out) == len(points)
+    found = out.groupby("cluster")[["centre_lat", "centre_lon", "latitude", "longitude"]].mean()
+    centres = found[["centre_lat", "centre_lon"]].to_numpy()
+    assert np.allclose(centres, found[["latitude", "longitude"]], atol=1e-6)
+    squares = ((out[["latitude", "longitude"]].to_numpy()[:, None] - centres) ** 2).sum(axis=2)
+    assert (found.index.to_numpy()[squares.argmin(axis=1)] == out["cluster"]).all()
+
+
 def test_temperature_interpolation(spark):
     df = spark.createDataFrame(
         [("F", 1, "s", [5.0, 50.0, 50.0, 150.0, 99999.0], [20.0, 15.0, 14.0, 10.0, 99999.0], [35.0] * 5)],
