@@ -11,13 +11,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.geo import valid_position
-from driftline.operators.joins import join_small, materialize
+from driftline.operators.joins import join_small, materialize, stored
 from driftline.operators.levels import with_temperatures
 from driftline.session import ship_package
 
@@ -141,22 +141,45 @@ def kmeans_positions(points: DataFrame, k: int = 20, seed: int = 7) -> DataFrame
 
 
 FEATURES = ("pres", "temp", "latitude", "longitude")
+# Intervals of each feature, with about as many levels each. Trees split only between them.
+INTERVALS = 32
+
+
+def salinity_cells(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``levels`` with the ``cell`` of each, and the cells: a row per combination
+    of the features' intervals with its vector ``features``, its number ``n`` of
+    levels with an even cycle number and the mean ``psal`` of these.
+
+    Trees split between intervals and compare means weighted by levels, so the
+    cells tell them as much as all levels do. There are at most ``INTERVALS`` to the
+    power of the number of features, however many levels there are."""
+    even = F.col("cycleNumber") % 2 == 0
+    numbers = [f"_{c}" for c in FEATURES]
+    edges = QuantileDiscretizer(numBuckets=INTERVALS, inputCols=list(FEATURES), outputCols=numbers, handleInvalid="keep")
+    placed = edges.fit(levels.where(even)).transform(levels)
+    cell = sum(F.col(c).cast("long") * (INTERVALS + 1) ** i for i, c in enumerate(numbers))
+    placed = placed.withColumn("cell", cell)
+    cells = placed.groupBy("cell", *numbers).agg(F.count_if(even).cast("double").alias("n"), F.avg(F.when(even, F.col("psal"))).alias("psal"))
+    cells = VectorAssembler(inputCols=numbers, outputCol="features").transform(cells)
+    return placed.drop(*numbers), materialize(cells.drop(*numbers))
 
 
 def salinity_forest(levels: DataFrame, seed: int = 11) -> DataFrame:
     """Learn salinity from pressure, temperature and position on profiles with
-    an even cycle number; predict the levels of odd ones."""
-    complete = materialize(
-        levels.where(F.greatest(*[F.col(c).isNull() for c in (*FEATURES, "psal")]) == F.lit(False))
+    an even cycle number; predict the levels of odd ones.
+
+    All levels count, but the forest learns from and predicts their cells (see
+    :func:`salinity_cells`), whose number has a bound."""
+    complete = stored(
+        levels.where(F.greatest(*[F.col(c).isNull() for c in (*FEATURES, "psal")]) == F.lit(False)), "complete_levels"
     )
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    train = assembler.transform(complete.where(F.col("cycleNumber") % 2 == 0))
-    test = assembler.transform(complete.where(F.col("cycleNumber") % 2 != 0))
+    placed, cells = salinity_cells(complete)
     forest = RandomForestRegressor(
-        labelCol="psal", featuresCol="features", numTrees=40, maxDepth=10, seed=seed
-    ).fit(train)
-    return forest.transform(test).select(
-        "platformNumber", "cycleNumber", "dateUpdate", "level", F.col("prediction").alias("psal_pred")
+        labelCol="psal", featuresCol="features", weightCol="n", numTrees=40, maxDepth=10, maxBins=INTERVALS + 1, seed=seed
+    ).fit(cells.where("n > 0"))
+    predicted = materialize(forest.transform(cells).select("cell", F.col("prediction").alias("psal_pred")))
+    return placed.where(F.col("cycleNumber") % 2 != 0).join(F.broadcast(predicted), "cell").select(
+        "platformNumber", "cycleNumber", "dateUpdate", "level", "psal_pred"
     )
 
 

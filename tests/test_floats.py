@@ -115,6 +115,19 @@ def test_salinity_model_beats_the_mean(spark, data_root):
     assert rmse <= base / 2
 
 
+def test_salinity_cells_stop_growing_but_count_every_level(spark):
+    from driftline.operators import models
+
+    rows = spark.range(4_000).selectExpr("cast(id % 40 as double) pres", "cast(id % 50 as double) temp", "1D latitude", "2D longitude", "id % 7 + 30D psal", "2 cycleNumber")
+    _, once = models.salinity_cells(rows)
+    _, thrice = models.salinity_cells(rows.union(rows).union(rows))
+    (n, cells, total), (n3, cells3, total3) = (c.selectExpr("sum(n)", "count(*)", "sum(n * psal)").first() for c in (once, thrice))
+    assert (n, n3) == (4_000, 12_000)
+    assert cells == cells3 <= models.INTERVALS**2
+    expected = sum(i % 7 + 30 for i in range(4_000))
+    assert math.isclose(total, expected) and math.isclose(total3, 3 * expected)
+
+
 def test_current_keeps_newest(spark, data_root):
     current = analysis_jobs.current_profiles(spark, os.path.join(data_root, "odd"))
     assert current.count() == current.select("path").distinct().count()
