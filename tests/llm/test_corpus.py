@@ -362,3 +362,18 @@ def test_similar_lines_equal_a_comparison_of_all_pairs(spark):
 def test_the_bitmap_of_shared_keys_grows_with_the_text():
     sizes = [0, 2**31, 2**31 + 1, 6 * 2**30, 2**40]
     assert [passages.places_for(n) for n in sizes] == [2**28, 2**28, 2**29, 2**30, 2**30]
+
+
+def test_counting_repeated_bigrams_takes_little_memory():
+    import tracemalloc
+
+    keys = np.random.default_rng(3).integers(0, 50, 2_000_000).astype(np.uint32)
+    doc = np.repeat(np.arange(20_000, dtype=np.int32), 100)
+    tracemalloc.start()
+    repeats = kneser_ney._repeats(doc, keys)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    counts = np.zeros((20_000, 50), np.int64)
+    np.add.at(counts, (doc, keys), 1)
+    assert (repeats == counts[doc, keys]).all()
+    assert peak < 20 * len(keys)
