@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from driftline.operators.joins import materialize, stored
 from driftline.session import checkpoint_dir
 
 
@@ -15,3 +19,20 @@ def test_a_cluster_needs_a_shared_checkpoint_folder(master):
     session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: default))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_dir(session)
+
+
+@pytest.mark.parametrize("keep", [materialize, lambda df: stored(df, "numbers")], ids=["materialize", "stored"])
+def test_stored_results_leave_no_shuffle_files(spark, keep):
+    def shuffled():
+        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
+
+    before = shuffled()
+    numbers = spark.range(10_000).groupBy((F.col("id") % 5_000).alias("k")).agg(F.sum("id").alias("n"))
+    kept = keep(numbers)
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert kept.count() == numbers.count() == 5_000
+    # Later queries keep their shuffle files, as the session has it.
+    assert shuffled() - before
